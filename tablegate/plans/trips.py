@@ -138,10 +138,12 @@ def _rule_sql_or() -> str:
 # flag, ``valid`` the rows that break no rule. Clock times are read as UTC
 # (DuckDB timestamps are zone-less), and ``date_diff('second', ...)`` counts
 # whole-second boundaries like the silver duration does.
-def silver_sql(source: str = "trip_records", lineage: bool = False) -> str:
+def silver_sql(source: str = "trip_records", lineage: bool = False, prefix: str = "") -> str:
+    """CTEs ``{prefix}silver`` and ``{prefix}valid`` over the raw view ``source``."""
     lineage_cols = "ingest_timestamp, source_file," if lineage else ""
+    p = prefix
     return f"""
-conformed AS (
+{p}conformed AS (
   SELECT CAST(VendorID AS INTEGER) AS vendor_id,
          CAST(tpep_pickup_datetime AS TIMESTAMP) AS pickup_ts,
          CAST(tpep_dropoff_datetime AS TIMESTAMP) AS dropoff_ts,
@@ -160,20 +162,26 @@ conformed AS (
          CAST(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS DOUBLE) / 60e0
            AS trip_duration_minutes
   FROM {source}
-), derived AS (
+), {p}derived AS (
   SELECT *,
          CASE WHEN trip_duration_minutes / 60e0 > 0
               THEN trip_distance / (trip_duration_minutes / 60e0) END AS avg_speed_mph,
          CASE WHEN trip_distance > 0 THEN fare_amount / trip_distance END AS fare_per_mile
-  FROM conformed
-), silver AS (
+  FROM {p}conformed
+), {p}silver AS (
   SELECT *, ({_rule_sql_or()}) AS rejected
-  FROM derived
-), valid AS (
-  SELECT * EXCLUDE (rejected) FROM silver WHERE NOT rejected
+  FROM {p}derived
+), {p}valid AS (
+  SELECT * EXCLUDE (rejected) FROM {p}silver WHERE NOT rejected
 )"""
 
 
 def round_sql(expr: str, places: int = 2) -> str:
     """DuckDB form of :func:`tablegate.functions.columns.round_half_up`."""
     return f"CAST(round(CAST({expr} AS DECIMAL(38,8)), {places}) AS DOUBLE)"
+
+
+def reason_sql() -> str:
+    """DuckDB form of the rejection reason text: firing rules joined by '; '."""
+    parts = ", ".join(f"CASE WHEN coalesce({r.violated_when}, false) THEN '{r.reason}' END" for r in RULES)
+    return f"concat_ws('; ', {parts})"
