@@ -38,25 +38,27 @@ def _key(row):
                  for x in row)
 
 
-def _close(a, b, abs_tol):
+def _close(a, b, abs_tol, ts_tol_us=0):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
+        return abs((a - b) / dt.timedelta(microseconds=1)) <= ts_tol_us
     if isinstance(a, float) or isinstance(b, float):
         a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, abs_tol) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, abs_tol, ts_tol_us) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, abs_tol: float = 0.010001):
+def assert_same_rows(spark_rows, duck_rows, ordered: bool = False, abs_tol: float = 0.010001, ts_tol_us: int = 0):
     left = [tuple(_norm(x) for x in r) for r in spark_rows]
     right = [tuple(_norm(x) for x in r) for r in duck_rows]
     assert len(left) == len(right), f"row counts differ: spark {len(left)} duckdb {len(right)}"
     if not ordered:
         left = sorted(left, key=_key)
         right = sorted(right, key=_key)
-    bad = [(a, b) for a, b in zip(left, right) if not _close(a, b, abs_tol)]
+    bad = [(a, b) for a, b in zip(left, right) if not _close(a, b, abs_tol, ts_tol_us)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
