@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablegate.operators.rules import REASON_COLUMN
 from tablegate.plans import gold, refresh, trips
 from tablegate.plans.inputs import TRIP_RECORDS, table_path
 from tablegate.plans.refresh import Layout
@@ -142,5 +141,3 @@ def refresh_restart(spark: SparkSession, source: str, layout: Layout) -> DataFra
 def stored_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     return refresh.stored_silver_with_reason(spark, layout)
 
-
-__all__ = ["REASON_COLUMN"]
