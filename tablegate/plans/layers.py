@@ -141,3 +141,12 @@ def refresh_restart(spark: SparkSession, source: str, layout: Layout) -> DataFra
 def stored_silver(spark: SparkSession, layout: Layout) -> DataFrame:
     return refresh.stored_silver_with_reason(spark, layout)
 
+
+
+LAYER_ROW_COUNTS_SQL = f"""
+WITH {trips.silver_sql()}
+SELECT 'raw' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM trip_records
+UNION ALL SELECT 'bronze', CAST(count(*) AS BIGINT) FROM trip_records
+UNION ALL SELECT 'silver_valid', CAST(count(*) AS BIGINT) FROM silver WHERE NOT rejected
+UNION ALL SELECT 'silver_rejected', CAST(count(*) AS BIGINT) FROM silver WHERE rejected
+"""

@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
@@ -180,6 +180,25 @@ def quality_report(valid: DataFrame, rejected: DataFrame, generated_at: str | No
         checks.alias("checks"))
 
 
+def checks_with_summary(valid: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The 16 check results over valid rows, each row carrying the run summary.
+
+    One aggregate over the stacked valid and rejected rows, as in
+    :func:`quality_report`, laid out flat: ordinal, the result columns,
+    then silver_rows, rejected_rows and quality_status.
+    """
+    cols = list(valid.columns)
+    both = (valid.select(*cols, F.lit(True).alias("_valid"))
+            .unionByName(rejected.select(*cols, F.lit(False).alias("_valid"))))
+    counters = both.agg(*quality.check_counters(trips.SILVER_CHECKS, where=F.col("_valid")),
+                        F.count_if(~F.col("_valid")).cast("bigint").alias("rejected_rows"))
+    rows = quality.results_from_counters(counters, trips.SILVER_CHECKS)
+    failed = F.count_if(F.col("status") == "FAIL").over(Window.partitionBy())
+    return rows.select("ordinal", "check_name", "status", "failed_count", "total_count", "failure_rate",
+                       F.col("total_count").alias("silver_rows"), "rejected_rows",
+                       F.when(failed == 0, "PASS").otherwise("FAIL").alias("quality_status"))
+
+
 def quality_stage(spark: SparkSession, layout: Layout, run_id: str, results_table: bool = False) -> dict:
     """Write the JSON report (and optionally the results table); return its summary.
 

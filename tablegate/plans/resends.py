@@ -234,3 +234,12 @@ FROM t_silver t WHERE NOT EXISTS (SELECT 1 FROM s_silver s WHERE {_KEY_EQ})
 UNION ALL
 SELECT DISTINCT 'trip_resends', {", ".join(_ALL)}, {trips.reason_sql()} FROM s_silver
 """
+
+GOLD_INCREMENTAL_REFRESH_SQL = f"""
+WITH merged AS ({SILVER_UPSERT_RESENDS_SQL})
+SELECT pickup_date, CAST(count(*) AS BIGINT) AS trip_count,
+       {trips.round_sql("sum(total_amount)")} AS total_revenue,
+       {trips.round_sql("avg(total_amount)")} AS avg_total_amount,
+       {trips.round_sql("avg(trip_distance)")} AS avg_trip_distance
+FROM merged WHERE rejection_reason = '' GROUP BY pickup_date ORDER BY pickup_date
+"""

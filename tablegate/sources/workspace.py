@@ -24,16 +24,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    folder = checkpoint_dir(spark)
+def shared_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder, or else the session's warehouse folder."""
+    folder = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not folder:
         raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for stored tables "
-            "and checkpoints in the session configuration")
+            "neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set; name a shared "
+            "folder for stored tables and checkpoints in the session configuration")
     return folder
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
-    base = require_checkpoint_dir(spark).rstrip("/")
+    """A fresh folder for one run of ``job`` under the shared folder."""
+    base = shared_folder(spark).rstrip("/")
     return f"{base}/tablegate/{job}/{uuid.uuid4().hex}"
