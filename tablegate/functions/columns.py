@@ -35,10 +35,26 @@ def clock_micros(clock: Column | str) -> Column:
     return day_micros + hm_micros + sec_micros
 
 
-def clock_to_instant(clock: Column | str, zone: str = "UTC") -> Column:
-    """Turn a zone-less clock time into an instant, reading the clock in ``zone``."""
-    instant_if_utc = F.timestamp_micros(clock_micros(clock))
-    if zone.upper() in ("UTC", "Z", "GMT", "+00:00"):
+FIXED_UTC_ZONES = ("UTC", "Z", "GMT", "+00:00", "ETC/UTC", "ETC/GMT", "UCT", "ZULU")
+
+
+def is_utc(zone: str | None) -> bool:
+    return zone is not None and zone.upper() in FIXED_UTC_ZONES
+
+
+def clock_to_instant(clock: Column | str, zone: str = "UTC", session_zone: str | None = None) -> Column:
+    """Turn a zone-less clock time into an instant, reading the clock in ``zone``.
+
+    When the session zone is UTC a plain cast is exact and cheap. Under any
+    other session zone the cast would shift clock times that fall into a
+    daylight-saving gap of that zone, so the instant is rebuilt from the
+    calendar fields instead.
+    """
+    if is_utc(session_zone):
+        instant_if_utc = _col(clock).cast("timestamp")
+    else:
+        instant_if_utc = F.timestamp_micros(clock_micros(clock))
+    if is_utc(zone):
         return instant_if_utc
     return F.to_utc_timestamp(instant_if_utc, zone)
 
@@ -46,7 +62,7 @@ def clock_to_instant(clock: Column | str, zone: str = "UTC") -> Column:
 def local_micros(instant: Column | str, zone: str = "UTC") -> Column:
     """Microseconds since the epoch of the wall clock in ``zone`` at ``instant``."""
     ts = _col(instant)
-    if zone.upper() not in ("UTC", "Z", "GMT", "+00:00"):
+    if not is_utc(zone):
         ts = F.from_utc_timestamp(ts, zone)
     return F.unix_micros(ts)
 

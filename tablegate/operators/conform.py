@@ -33,7 +33,8 @@ def _cast(df: DataFrame, field: Field, zone: str) -> Column:
     if field.dtype == "timestamp" and isinstance(src_type, TimestampNTZType):
         # Zone-less clock times become instants in the named zone, not the
         # session's.
-        return clock_to_instant(c, zone).alias(field.name)
+        session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone", None)
+        return clock_to_instant(c, zone, session_zone).alias(field.name)
     if field.dtype == "timestamp" and isinstance(src_type, TimestampType):
         return c.alias(field.name)
     return c.cast(field.dtype).alias(field.name)
