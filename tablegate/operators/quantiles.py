@@ -11,7 +11,8 @@ Plan, all distributed:
    a third of all rows becomes one row early).
 2. Cut each group's distinct values into about ``buckets`` ranges at
    approximate split points (a bounded ``percentile_approx`` sketch; only the
-   split points reach the driver).
+   split points reach the driver) and assign values to ranges with a
+   broadcast range join against that small table.
 3. Per (group, bucket) totals give each bucket's rank offset; a running sum
    inside each bucket then gives every distinct value its rank interval.
    Windows run per (group, bucket), so no task holds a whole group.
@@ -26,22 +27,23 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 128
 
 
-def _split_points(counts: DataFrame, group: str, buckets: int) -> dict:
+def _bucket_ranges(counts: DataFrame, group: str, buckets: int) -> DataFrame:
+    """Per group, ``buckets`` value ranges ``[lo, hi)`` cut at sketched split points.
+
+    The split points come from one ``percentile_approx`` aggregate over the
+    distinct values; the result has at most groups x buckets rows.
+    """
+    spark = counts.sparkSession
     probs = [i / buckets for i in range(1, buckets)]
     rows = counts.groupBy(group).agg(F.percentile_approx("v", probs, 10 * buckets).alias("splits")).collect()
-    return {r[group]: sorted(set(r["splits"] or [])) for r in rows}
-
-
-def _bucket_expr(splits: dict, group: str) -> F.Column:
-    """Index of the range a value falls in: the number of split points below it."""
-    expr = F.lit(0)
-    for g, points in splits.items():
-        if not points:
-            continue
-        arr = F.array(*[F.lit(float(p)) for p in points])
-        count_below = F.aggregate(arr, F.lit(0), lambda acc, s: acc + F.when(s < F.col("v"), 1).otherwise(0))
-        expr = F.when(F.col(group) == F.lit(g), count_below).otherwise(expr)
-    return expr
+    ranges = []
+    for r in rows:
+        points = sorted(set(float(p) for p in (r["splits"] or [])))
+        edges = [None] + points + [None]
+        for b in range(len(edges) - 1):
+            ranges.append((r[group], b, edges[b], edges[b + 1]))
+    schema = f"`{group}` {counts.schema[group].dataType.simpleString()}, b int, lo double, hi double"
+    return spark.createDataFrame(ranges, schema)
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
@@ -50,8 +52,11 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
     counts = (long.select(F.col(group), F.col(value).cast("double").alias("v"))
               .filter(F.col("v").isNotNull())
               .groupBy(group, "v").agg(F.count(F.lit(1)).alias("n")))
-    splits = _split_points(counts, group, buckets)
-    bucketed = counts.withColumn("b", _bucket_expr(splits, group))
+    ranges = F.broadcast(_bucket_ranges(counts, group, buckets))
+    in_range = ((counts[group] == ranges[group])
+                & (ranges["lo"].isNull() | (counts["v"] >= ranges["lo"]))
+                & (ranges["hi"].isNull() | (counts["v"] < ranges["hi"])))
+    bucketed = counts.join(ranges, in_range, "inner").select(counts[group], "v", "n", "b")
 
     per_bucket = bucketed.groupBy(group, "b").agg(F.sum("n").alias("bn"))
     w_groups = Window.partitionBy(group).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

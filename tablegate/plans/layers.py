@@ -39,7 +39,10 @@ def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze and silver, then the stored JSON quality report, read back."""
     layout = new_layout(spark, "silver_quality_report")
-    refresh.full_refresh(spark, table_path(folder, TRIP_RECORDS), layout, run_id="report")
+    source = table_path(folder, TRIP_RECORDS)
+    refresh.bronze_stage(spark, source, layout, "report")
+    refresh.silver_stage(spark, layout, "report")
+    refresh.quality_stage(spark, layout, "report")
     return read_table(spark, layout.report, "json", schema=refresh.REPORT_SCHEMA)
 
 
