@@ -101,6 +101,7 @@ def kpi_preview(spark: SparkSession, folder: str) -> DataFrame:
     refresh.full_refresh(spark, table_path(folder, TRIP_RECORDS), layout)
     frames = []
     for name, (keys, _) in gold.GOLD_TABLES.items():
+        # The numbering window sees at most the 10 rows kept by the limit.
         top = read_table(spark, layout.gold(name), layout.fmt).orderBy(*keys).limit(10)
         hour = F.col("pickup_hour") if "pickup_hour" in keys else F.lit(None).cast("int")
         frames.append(top.select(

@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
@@ -192,11 +192,12 @@ def checks_with_summary(valid: DataFrame, rejected: DataFrame) -> DataFrame:
             .unionByName(rejected.select(*cols, F.lit(False).alias("_valid"))))
     counters = both.agg(*quality.check_counters(trips.SILVER_CHECKS, where=F.col("_valid")),
                         F.count_if(~F.col("_valid")).cast("bigint").alias("rejected_rows"))
-    rows = quality.results_from_counters(counters, trips.SILVER_CHECKS)
-    failed = F.count_if(F.col("status") == "FAIL").over(Window.partitionBy())
+    checks = quality.results_array(trips.SILVER_CHECKS)
+    failed = F.aggregate(checks, F.lit(0), lambda acc, c: acc + F.when(c["status"] == "FAIL", 1).otherwise(0))
+    with_status = counters.withColumn("quality_status", F.when(failed == 0, "PASS").otherwise("FAIL"))
+    rows = quality.results_from_counters(with_status, trips.SILVER_CHECKS)
     return rows.select("ordinal", "check_name", "status", "failed_count", "total_count", "failure_rate",
-                       F.col("total_count").alias("silver_rows"), "rejected_rows",
-                       F.when(failed == 0, "PASS").otherwise("FAIL").alias("quality_status"))
+                       F.col("total_count").alias("silver_rows"), "rejected_rows", "quality_status")
 
 
 def quality_stage(spark: SparkSession, layout: Layout, run_id: str, results_table: bool = False) -> dict:
