@@ -52,10 +52,32 @@ def _flagged(df: DataFrame, other: DataFrame, cols: list[str], flag: str) -> Dat
     return joined.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
+def delivered_keys(delivered: DataFrame, prefix: str = "_k_") -> DataFrame:
+    """Distinct natural keys of a delivery, renamed with ``prefix``, broadcast when their count allows."""
+    keys = delivered.select(*[F.col(c).alias(f"{prefix}{c}") for c in SILVER_TRIP_KEY]).distinct()
+    return checked_broadcast(keys)
+
+
+def sharing_a_key(existing: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Existing rows whose natural key occurs in the delivery (NULL equal to NULL).
+
+    The delivery's distinct keys are broadcast after a size check, so the
+    large existing table is scanned without being shuffled.
+    """
+    keys = delivered_keys(delivered)
+    return existing.join(keys, _null_safe_match(existing, keys, SILVER_TRIP_KEY, "_k_"), "left_semi")
+
+
 def classify(resent: DataFrame, existing: DataFrame) -> DataFrame:
-    """Label each delivered row ``unchanged``, ``corrected`` or ``new``."""
+    """Label each delivered row ``unchanged``, ``corrected`` or ``new``.
+
+    Only existing rows that share a key with the delivery can make a
+    delivered row unchanged or corrected, so the comparison joins run on
+    that subset.
+    """
     cols = SILVER_COLUMNS_NO_LINEAGE
-    s = _flagged(_flagged(resent.select(*cols), existing, cols, "_same_row"), existing, SILVER_TRIP_KEY, "_same_key")
+    relevant = sharing_a_key(existing.select(*cols), resent)
+    s = _flagged(_flagged(resent.select(*cols), relevant, cols, "_same_row"), relevant, SILVER_TRIP_KEY, "_same_key")
     label = (F.when(F.col("_same_row"), "unchanged").when(F.col("_same_key"), "corrected").otherwise("new"))
     return s.withColumn("change_class", label).drop("_same_row", "_same_key")
 
@@ -132,10 +154,8 @@ def merge_resends(existing: DataFrame, delivered: DataFrame) -> tuple[DataFrame,
     in the delivery are removed, distinct delivered rows are inserted, all
     other existing rows (repeats included) stay.
     """
-    keys = delivered.select(*SILVER_TRIP_KEY).distinct()
-    prefix = "_k_"
-    right = keys.select(*[F.col(c).alias(f"{prefix}{c}") for c in SILVER_TRIP_KEY])
-    match = _null_safe_match(existing, right, SILVER_TRIP_KEY, prefix)
+    right = delivered_keys(delivered)
+    match = _null_safe_match(existing, right, SILVER_TRIP_KEY, "_k_")
     kept = existing.join(right, match, "left_anti")
     removed = existing.join(right, match, "left_semi")
     inserted = delivered.dropDuplicates([c for c in delivered.columns if c not in ("ingest_timestamp",)])

@@ -25,7 +25,7 @@ from tablegate.operators.rules import REASON_COLUMN, any_fires, tag
 from tablegate.plans import gold, refresh, trips
 from tablegate.plans.inputs import TRIP_RECORDS, TRIP_RESENDS, table_path
 from tablegate.plans.refresh import Layout
-from tablegate.plans.resends import SOURCE_TABLE, _null_safe_match, _with_source
+from tablegate.plans.resends import SOURCE_TABLE, _null_safe_match, _with_source, delivered_keys
 from tablegate.plans.trips import RAW_TRIP_KEY, SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY
 from tablegate.sources.tables import read_table, write_table
 from tablegate.sources.workspace import run_folder
@@ -171,7 +171,7 @@ def merge_batch(spark: SparkSession, valid_path: str, rejected_path: str, stage_
     valid = read_table(spark, valid_path).withColumn(REASON_COLUMN, F.lit(""))
     stored = _with_source(valid.unionByName(read_table(spark, rejected_path)))
     incoming = _with_source(batch).dropDuplicates(cols + [SOURCE_TABLE])
-    keys = incoming.select(*[F.col(c).alias(f"_k_{c}") for c in SILVER_TRIP_KEY]).distinct()
+    keys = delivered_keys(incoming)
     first = stored.filter(F.col(SOURCE_TABLE) == TRIP_RECORDS)
     kept_first = first.join(keys, _null_safe_match(first, keys, SILVER_TRIP_KEY, "_k_"), "left_anti")
     later = stored.filter(F.col(SOURCE_TABLE) != TRIP_RECORDS)
