@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablegate.plans import gold, refresh, trips
 from tablegate.plans.inputs import TRIP_RECORDS, table_path
 from tablegate.plans.refresh import Layout
+from tablegate.sources.files import read_with_lineage
 from tablegate.sources.tables import read_table, write_table
 from tablegate.sources.workspace import run_folder
 
@@ -126,15 +127,23 @@ def silver_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 def write_partitioned_valid(spark: SparkSession, source: str, path: str) -> None:
     """Store valid silver partitioned by pickup_date, replacing the table.
 
-    An empty input still leaves a readable, empty table with the full schema:
-    Spark writes no file for an empty partitioned write, so an empty schema
-    file is written unpartitioned in that case.
+    Spark writes no file at all for an empty partitioned write, which would
+    leave a folder that cannot be read back. When no partition folder
+    landed, the (empty) valid rows are written unpartitioned instead, so the
+    table still reads back empty with its full schema.
     """
-    from tablegate.sources.files import read_with_lineage
     valid = trips.valid(trips.to_silver(read_with_lineage(spark, source)))
     write_table(valid, path, partition_by=["pickup_date"])
-    if read_table(spark, path).limit(1).count() == 0:
-        write_table(valid.limit(0), path)
+    if not has_partition_folders(spark, path, "pickup_date"):
+        write_table(valid, path)
+
+
+def has_partition_folders(spark: SparkSession, path: str, column: str) -> bool:
+    """True when ``path`` holds at least one ``column=value`` folder (a listing, no scan)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return any(st.isDirectory() and st.getPath().getName().startswith(f"{column}=")
+               for st in fs.listStatus(jpath))
 
 
 def refresh_restart(spark: SparkSession, source: str, layout: Layout) -> DataFrame:

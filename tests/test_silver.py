@@ -56,3 +56,24 @@ def test_full_refresh_counts(spark, sf_small):
     assert rows["bronze"] == rows["silver_valid"] + rows["silver_rejected"]
     assert rows["quality_report"] == 1
     assert rows["daily_revenue"] == rows["revenue_efficiency"]
+
+
+def test_partitioned_valid_prunes_and_survives_empty_input(spark, sf_small, scratch_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    path = os.path.join(scratch_dir, "valid_by_date")
+    layers.write_partitioned_valid(spark, os.path.join(sf_small, "trip_records.parquet"), path)
+    day = spark.read.parquet(path).filter(F.col("pickup_date") == "2024-01-15")
+    assert "PartitionFilters: [isnotnull(pickup_date" in day._jdf.queryExecution().executedPlan().toString()
+    (expected,), = duck(sf_small, f"WITH {silver_sql()} SELECT count(*) FROM valid "
+                                  "WHERE pickup_date = DATE '2024-01-15'")
+    assert day.count() == expected
+
+    empty_source = os.path.join(scratch_dir, "empty_trips.parquet")
+    spark.read.parquet(os.path.join(sf_small, "trip_records.parquet")).limit(0).write.parquet(empty_source)
+    empty_path = os.path.join(scratch_dir, "empty_valid")
+    layers.write_partitioned_valid(spark, empty_source, empty_path)
+    back = spark.read.parquet(empty_path)
+    assert back.count() == 0 and len(back.columns) == 19
