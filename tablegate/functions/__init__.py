@@ -1,0 +1 @@
+"""Column expressions built only from Spark built-in functions."""

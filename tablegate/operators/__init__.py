@@ -1,0 +1 @@
+"""Generic DataFrame operators: conform, rules, checks, KPIs, lookups, dedup, quantiles, profiles."""

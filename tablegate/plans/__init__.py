@@ -1,0 +1 @@
+"""The taxi-trip jobs: layers, KPIs, analyses, resends, profiles and models."""

@@ -1,0 +1 @@
+"""Reading raw files with lineage, stored tables and the shared run folder."""
