@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablegate.sources.workspace import checkpoint_dir
+
 DEFAULT_BUCKETS = 128
 
 
@@ -52,6 +54,10 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
     counts = (long.select(F.col(group), F.col(value).cast("double").alias("v"))
               .filter(F.col("v").isNotNull())
               .groupBy(group, "v").agg(F.count(F.lit(1)).alias("n")))
+    if checkpoint_dir(counts.sparkSession):
+        # Split points and ranking both read the value counts; checkpointing
+        # them in the shared folder saves a second scan of the input.
+        counts = counts.checkpoint(eager=True)
     ranges = F.broadcast(_bucket_ranges(counts, group, buckets))
     in_range = ((counts[group] == ranges[group])
                 & (ranges["lo"].isNull() | (counts["v"] >= ranges["lo"]))
