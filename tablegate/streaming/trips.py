@@ -240,13 +240,19 @@ def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(layout.table("quality_counters")).orderBy("ordinal")
 
 
-def stream_daily_revenue_watermark(spark: SparkSession, folder: str, rows_per_file: int = 20_000) -> DataFrame:
+def stream_daily_revenue_watermark(spark: SparkSession, folder: str, rows_per_file: int | None = None,
+                                   batches: int = 60) -> DataFrame:
     """Daily revenue finalised per day behind a pickup-time watermark.
 
-    Bronze is written in arrival order in files of ``rows_per_file`` rows,
-    and the stream reads one file per batch, so the watermark advances as
-    the delivery is replayed; days still open at the end are not emitted.
+    Bronze is written in arrival order in files of ``rows_per_file`` rows
+    (by default the delivery's row count split into about ``batches``
+    files; the count comes from Parquet footers), and the stream reads one
+    file per batch, so the watermark advances as the delivery is replayed.
+    Days still open when the input ends are not emitted.
     """
+    if rows_per_file is None:
+        rows = spark.read.parquet(table_path(folder, TRIP_RECORDS)).count()
+        rows_per_file = max(100, rows // batches)
     layout = _bronze_and_silver(spark, folder, "stream_daily_revenue_watermark", rows_per_file)
     finalise_daily_revenue(spark, layout)
     return spark.read.parquet(layout.table("daily_revenue_final")).orderBy("pickup_date")
