@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from tablegate.operators.lookup import checked_broadcast
 
 
 def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -21,3 +24,36 @@ def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     picked = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
         F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("_row"))
     return picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in df.columns])
+
+
+def _hash_input(df: DataFrame, c: str):
+    col = F.col(f"`{c}`")
+    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
+        # -0.0 + 0.0 is +0.0, so both zeros hash alike, as grouping treats them.
+        return col + F.lit(0.0)
+    return col
+
+
+def row_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row ``total, distinct_count`` over ``columns`` (NULL equal to NULL), exactly.
+
+    Rows are first grouped by a 64-bit hash of the columns, so only 8 bytes
+    per row cross the shuffle. A hash seen once is a distinct value for
+    sure; only rows whose hash repeats (true repeats and the rare
+    collisions) are compared on their full values, after a semi-join that
+    broadcasts the repeating hashes when their count allows.
+    """
+    hashed = df.select(*[F.col(f"`{c}`") for c in columns],
+                       F.xxhash64(*[_hash_input(df, c) for c in columns]).alias("_h"))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    single = per_hash.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total"),
+                          F.count_if(F.col("_n") == 1).alias("single"))
+    repeating = checked_broadcast(per_hash.filter(F.col("_n") > 1).select("_h"))
+    suspects = hashed.join(repeating, "_h", "left_semi")
+    suspect_distinct = (suspects.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.lit(1).alias("_one"))
+                        .agg(F.count(F.lit(1)).alias("multi")))
+    both = single.select("total", "single", F.lit(0).cast("bigint").alias("multi")).unionByName(
+        suspect_distinct.select(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("single"),
+                                "multi"))
+    return both.agg(F.sum("total").cast("bigint").alias("total"),
+                    (F.sum("single") + F.sum("multi")).cast("bigint").alias("distinct_count"))

@@ -12,6 +12,7 @@ from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, Sho
                                TimestampNTZType, TimestampType, ByteType)
 
 from tablegate.functions.columns import clock_micros, is_blank, nan_to_null
+from tablegate.operators.dedup import row_counts
 from tablegate.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType)
@@ -66,13 +67,13 @@ def blank_counts(df: DataFrame) -> DataFrame:
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """``row_count`` and ``duplicate_rows`` = rows minus distinct rows (NaN as NULL).
 
-    One hash aggregate on all columns (map-side partial aggregation folds
-    repeated rows early), then a one-row sum.
+    Rows are grouped by a hash of all columns first; only rows whose hash
+    repeats are compared in full (see :func:`tablegate.operators.dedup.row_counts`).
     """
     cleaned = df.select(*[_clean(df, c).alias(c) for c in df.columns])
-    per_row = cleaned.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
-                       (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"))
+    counts = row_counts(cleaned, list(df.columns))
+    return counts.select(F.col("total").alias("row_count"),
+                         (F.col("total") - F.col("distinct_count")).cast("bigint").alias("duplicate_rows"))
 
 
 def _moments(df: DataFrame, cols: list[str], values, exact_mean: bool = False) -> DataFrame:

@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablegate.operators.dedup import row_counts
+
 RESULT_COLUMNS = ["check_name", "status", "failed_count", "total_count", "failure_rate"]
 
 
@@ -115,14 +117,14 @@ def run_checks(df: DataFrame, checks: list[Check], with_ordinal: bool = True) ->
 def duplicate_check(df: DataFrame, keys: list[str], with_distinct: bool = False) -> DataFrame:
     """Key uniqueness as a check result: failures = rows - distinct keys.
 
-    Three rows sharing a key count 2; NULL keys equal each other. Counted as
-    a group-by on the key (partial aggregation collapses a hot key on the
-    map side) followed by a one-row sum, so no single task ever holds all
-    distinct keys.
+    Three rows sharing a key count 2; NULL keys equal each other. Counted
+    with :func:`tablegate.operators.dedup.row_counts`: a group-by on a
+    64-bit hash of the key (partial aggregation collapses a hot key on the
+    map side), with full keys compared only where hashes repeat, so no
+    single task ever holds all distinct keys and wide keys (whole texts)
+    do not cross the shuffle for the distinct majority.
     """
-    per_key = df.groupBy(*[F.col(k) for k in keys]).agg(F.count(F.lit(1)).alias("n"))
-    counters = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
-                           F.count(F.lit(1)).alias("distinct_count"))
+    counters = row_counts(df, list(keys))
     name = f"Duplicate check for columns {list(keys)!r}"
     cols = score(F.lit(name), F.col("total") - F.col("distinct_count"), F.col("total"))
     if with_distinct:
