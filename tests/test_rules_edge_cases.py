@@ -117,7 +117,7 @@ def test_session_zone_does_not_change_results(spark):
     assert utc[0][0] == dt.date(2024, 3, 10) and utc[0][1] == 2
 
 
-def test_reference_check_rows(spark):
+def test_three_row_check_example(spark):
     df = spark.createDataFrame([(1, 10.0), (None, -5.0), (8, 0.0)], "passenger_count bigint, total_amount double")
     checks = [quality.not_null("passenger_count"), quality.positive("total_amount"),
               quality.in_range("passenger_count", 1, 6)]
