@@ -30,7 +30,7 @@ from tablegate.operators.rules import REASON_COLUMN, any_fires, tag
 from tablegate.plans import gold, trips
 from tablegate.sources.files import read_with_lineage
 from tablegate.sources.tables import (DEFAULT_FORMAT, is_complete, read_json_marker, read_table,
-                                      write_json_marker, write_table)
+                                      run_concurrently, write_json_marker, write_table)
 
 STAGES = ("bronze", "silver", "quality", "gold")
 
@@ -146,8 +146,9 @@ def silver_stage(spark: SparkSession, layout: Layout, run_id: str) -> dict:
     broken = any_fires(trips.RULES)
     obs = Observation("silver")
     observed = silver.observe(obs, F.count_if(~broken).alias("valid"), F.count_if(broken).alias("rejected"))
-    write_table(observed.filter(~broken), layout.silver_valid, layout.fmt)
-    write_table(tag(silver.filter(broken), trips.RULES), layout.silver_rejected, layout.fmt)
+    run_concurrently(
+        lambda: write_table(observed.filter(~broken), layout.silver_valid, layout.fmt),
+        lambda: write_table(tag(silver.filter(broken), trips.RULES), layout.silver_rejected, layout.fmt))
     counts = {"silver_valid": _observed_count(obs, "valid"), "silver_rejected": _observed_count(obs, "rejected")}
     _finish(spark, layout, "silver", run_id, counts)
     return counts
@@ -232,13 +233,15 @@ def gold_stage(spark: SparkSession, layout: Layout, run_id: str, preview: bool =
     # the root cuts the lineage, so the three gold writes share one scan.
     write_table(gold.hourly_partials(valid), layout.work("gold_hourly_partials"), layout.fmt)
     parts = read_table(spark, layout.work("gold_hourly_partials"), layout.fmt)
-    counts = {}
-    for name, table in gold.gold_from_partials(parts).items():
-        obs = Observation(name)
-        write_table(table.observe(obs, F.count(F.lit(1)).alias("rows")), layout.gold(name), layout.fmt)
-        counts[name] = _observed_count(obs)
-        if preview:
-            keys = gold.GOLD_TABLES[name][0]
+    observations = {name: Observation(name) for name in gold.GOLD_TABLES}
+
+    def writer(name: str, table: DataFrame):
+        return lambda: write_table(table.observe(observations[name], F.count(F.lit(1)).alias("rows")),
+                                   layout.gold(name), layout.fmt)
+    run_concurrently(*[writer(name, table) for name, table in gold.gold_from_partials(parts).items()])
+    counts = {name: _observed_count(obs) for name, obs in observations.items()}
+    if preview:
+        for name, (keys, _) in gold.GOLD_TABLES.items():
             read_table(spark, layout.gold(name), layout.fmt).orderBy(*keys).show(10, truncate=False)
     _finish(spark, layout, "gold", run_id, counts)
     return counts

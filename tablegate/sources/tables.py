@@ -11,6 +11,8 @@ the same job.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -98,3 +100,17 @@ def read_json_marker(spark: SparkSession, path: str) -> dict | None:
         return json.loads(text)
     except ValueError:
         return None
+
+
+def run_concurrently(*jobs: Callable[[], object]) -> list:
+    """Run independent Spark actions from separate threads and wait for all.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    independent writes share the cluster instead of queueing. The first
+    failure is raised after every job has finished.
+    """
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
