@@ -13,6 +13,7 @@ first, so a hot key cannot skew the join and no join multiplies rows.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -108,7 +109,8 @@ def append_to_bronze(spark: SparkSession, source: str, layout: Layout, run_id: s
     """
     run_id = run_id or uuid.uuid4().hex
     name = source.rstrip("/").rsplit("/", 1)[-1]
-    marker = layout.state(f"append-{name}")
+    # Keyed by the full path, so same-named deliveries from different folders stay apart.
+    marker = layout.state(f"append-{name}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}")
     state = read_json_marker(spark, marker)
     if state and state.get("state") == "done":
         return 0
