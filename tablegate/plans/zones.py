@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablegate.operators import kpi
 from tablegate.operators.lookup import attach, missing_keys
-from tablegate.plans import gold
+from tablegate.plans import gold, trips
 from tablegate.plans.inputs import raw_trips, silver_trips, valid_trips, zones
 from tablegate.plans.trips import round_sql, silver_sql, valid
 
@@ -110,7 +110,6 @@ def silver_zone_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue KPIs after exactly repeated raw rows are kept once."""
-    from tablegate.plans import trips
     distinct_raw = raw_trips(spark, folder).dropDuplicates()
     return gold.daily_revenue(trips.valid(trips.to_silver(distinct_raw, lineage=False)))
 
@@ -128,6 +127,20 @@ def approx_hourly_duration_median(spark: SparkSession, folder: str, accuracy: in
             .orderBy("pickup_date", "pickup_hour"))
 
 
+def route_duration_percentiles(spark: SparkSession, folder: str, accuracy: int = 1_000) -> DataFrame:
+    """Trips and approximate median and 90th-percentile duration per zone pair, for route-time estimates.
+
+    One grouped aggregate with a bounded ``percentile_approx`` sketch per
+    pair; with ``accuracy`` A the rank error is at most trip_count / A.
+    """
+    return (valid_trips(spark, folder).groupBy("pickup_location_id", "dropoff_location_id")
+            .agg(F.count(F.lit(1)).alias("trip_count"),
+                 F.percentile_approx("trip_duration_minutes", [0.5, 0.9], accuracy).alias("_p"))
+            .select("pickup_location_id", "dropoff_location_id", "trip_count",
+                    F.col("_p")[0].alias("median_duration_minutes"), F.col("_p")[1].alias("p90_duration_minutes"))
+            .orderBy("pickup_location_id", "dropoff_location_id"))
+
+
 # The same results stated in DuckDB SQL over the raw views.
 
 _BOROUGH_CTES = f"""{silver_sql()}, zb AS (SELECT LocationID, min(Borough) AS Borough FROM taxi_zones GROUP BY LocationID)"""

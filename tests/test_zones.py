@@ -57,3 +57,19 @@ def test_vendor_days_add_up(spark, sf_small):
     for r in zones.daily_revenue_by_vendor(spark, sf_small).collect():
         split[r.pickup_date] = split.get(r.pickup_date, 0) + r.trip_count
     assert daily == split
+
+
+def test_route_duration_percentiles_rank_bounds(spark, sf_mid):
+    got = {(r.pickup_location_id, r.dropoff_location_id): r
+           for r in zones.route_duration_percentiles(spark, sf_mid).collect()}
+    values = duck(sf_mid, f"""WITH {silver_sql()}
+        SELECT pickup_location_id, dropoff_location_id, list(trip_duration_minutes ORDER BY trip_duration_minutes)
+        FROM valid GROUP BY 1, 2""")
+    assert len(values) == len(got)
+    for pu, do, sorted_vals in values:
+        row = got[(pu, do)]
+        n = len(sorted_vals)
+        assert row.trip_count == n
+        for q, v in ((0.5, row.median_duration_minutes), (0.9, row.p90_duration_minutes)):
+            ranks = [i + 1 for i, x in enumerate(sorted_vals) if x == v]
+            assert ranks and any(abs(r - q * n) <= n / 1000 + 1 for r in ranks), (pu, do, q)
