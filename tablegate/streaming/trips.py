@@ -27,7 +27,7 @@ from tablegate.plans.inputs import TRIP_RECORDS, TRIP_RESENDS, table_path
 from tablegate.plans.refresh import Layout
 from tablegate.plans.resends import SOURCE_TABLE, _null_safe_match, _with_source, delivered_keys
 from tablegate.plans.trips import RAW_TRIP_KEY, SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY
-from tablegate.sources.tables import read_table, write_table
+from tablegate.sources.tables import is_complete, read_table, write_table
 from tablegate.sources.workspace import run_folder
 from tablegate.streaming.files import append_files, file_stream, for_each_batch
 
@@ -167,6 +167,18 @@ def merge_batch(spark: SparkSession, valid_path: str, rejected_path: str, stage_
     same batch twice changes nothing, which makes the sink exactly-once.
     The result is staged per batch and then copied over the stored tables.
     """
+    stage = f"{stage_root.rstrip('/')}/merge-batch-{batch_id}"
+    if not is_complete(spark, stage):
+        write_table(_merged(spark, valid_path, rejected_path, batch), stage)
+    # A replayed batch finds its staged result complete and only copies it
+    # again, so a stop in the middle of the copies below loses nothing.
+    staged = read_table(spark, stage)
+    write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), valid_path)
+    write_table(staged.filter(F.col(REASON_COLUMN) != ""), rejected_path)
+
+
+def _merged(spark: SparkSession, valid_path: str, rejected_path: str, batch: DataFrame) -> DataFrame:
+    """Stored silver with the batch applied: first-delivery rows of its keys out, its new rows in."""
     cols = SILVER_COLUMNS_NO_LINEAGE + [REASON_COLUMN]
     valid = read_table(spark, valid_path).withColumn(REASON_COLUMN, F.lit(""))
     stored = _with_source(valid.unionByName(read_table(spark, rejected_path)))
@@ -177,12 +189,7 @@ def merge_batch(spark: SparkSession, valid_path: str, rejected_path: str, stage_
     later = stored.filter(F.col(SOURCE_TABLE) != TRIP_RECORDS)
     seen = later.select(*[F.col(c).alias(f"_r_{c}") for c in cols]).distinct()
     new_rows = incoming.join(seen, _null_safe_match(incoming, seen, cols, "_r_"), "left_anti")
-    merged = kept_first.unionByName(later).unionByName(new_rows).drop(SOURCE_TABLE)
-    stage = f"{stage_root.rstrip('/')}/merge-batch-{batch_id}"
-    write_table(merged, stage)
-    staged = read_table(spark, stage)
-    write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), valid_path)
-    write_table(staged.filter(F.col(REASON_COLUMN) != ""), rejected_path)
+    return kept_first.unionByName(later).unionByName(new_rows).drop(SOURCE_TABLE)
 
 
 def upsert_resends(spark: SparkSession, landing: str, glob: str, silver: Layout,
