@@ -28,7 +28,8 @@ from tablegate.plans.layers import new_layout
 from tablegate.plans.refresh import Layout
 from tablegate.plans.trips import SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY, silver_sql
 from tablegate.sources.files import with_lineage
-from tablegate.sources.tables import read_json_marker, read_table, write_json_marker, write_table
+from tablegate.sources.tables import (read_json_marker, read_table, run_concurrently, write_json_marker,
+                                      write_table)
 
 SOURCE_TABLE = "source_table"
 
@@ -177,13 +178,15 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
     delivered = trips.tagged(trips.to_silver(with_lineage(spark.read.parquet(source)), lineage=True))
     merged, removed, inserted = merge_resends(existing, delivered)
     stage = layout.work(f"merge-{run_id}")
-    write_table(merged, f"{stage}/silver", layout.fmt)
     touched = (removed.unionByName(inserted).filter(F.col(REASON_COLUMN) == "")
                .select("pickup_date").distinct())
-    write_table(touched, f"{stage}/touched_days", layout.fmt)
+    run_concurrently(lambda: write_table(merged, f"{stage}/silver", layout.fmt),
+                     lambda: write_table(touched, f"{stage}/touched_days", layout.fmt))
     staged = read_table(spark, f"{stage}/silver", layout.fmt)
-    write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), layout.silver_valid, layout.fmt)
-    write_table(staged.filter(F.col(REASON_COLUMN) != ""), layout.silver_rejected, layout.fmt)
+    run_concurrently(
+        lambda: write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), layout.silver_valid,
+                            layout.fmt),
+        lambda: write_table(staged.filter(F.col(REASON_COLUMN) != ""), layout.silver_rejected, layout.fmt))
     write_json_marker(spark, layout.state("merge"), {"run": run_id, "state": "done", "stage": stage})
     return {"stage": stage}
 

@@ -27,7 +27,7 @@ from tablegate.plans.inputs import TRIP_RECORDS, TRIP_RESENDS, table_path
 from tablegate.plans.refresh import Layout
 from tablegate.plans.resends import SOURCE_TABLE, _null_safe_match, _with_source, delivered_keys
 from tablegate.plans.trips import RAW_TRIP_KEY, SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY
-from tablegate.sources.tables import is_complete, read_table, write_table
+from tablegate.sources.tables import is_complete, read_table, run_concurrently, write_table
 from tablegate.sources.workspace import run_folder
 from tablegate.streaming.files import append_files, file_stream, for_each_batch
 
@@ -173,8 +173,8 @@ def merge_batch(spark: SparkSession, valid_path: str, rejected_path: str, stage_
     # A replayed batch finds its staged result complete and only copies it
     # again, so a stop in the middle of the copies below loses nothing.
     staged = read_table(spark, stage)
-    write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), valid_path)
-    write_table(staged.filter(F.col(REASON_COLUMN) != ""), rejected_path)
+    run_concurrently(lambda: write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), valid_path),
+                     lambda: write_table(staged.filter(F.col(REASON_COLUMN) != ""), rejected_path))
 
 
 def _merged(spark: SparkSession, valid_path: str, rejected_path: str, batch: DataFrame) -> DataFrame:
