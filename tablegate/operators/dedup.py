@@ -9,20 +9,27 @@ from pyspark.sql.types import DoubleType, FloatType
 from tablegate.operators.lookup import checked_broadcast
 
 
-def one_row_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+def one_row_per_key(df: DataFrame, keys: list[str], prefer_highest: list[str] | None = None) -> DataFrame:
     """Exactly one input row per distinct key (NULL keys equal each other).
 
-    The survivor is the row whose remaining columns form the smallest
-    struct, so reruns keep the same row whatever the input order. This is a
-    plain grouped ``min``: partial aggregation on the map side means even a
-    key held by a third of all rows arrives at its reducer as one row per
-    map task, never as the raw group.
+    Without ``prefer_highest`` the survivor is the row whose remaining
+    columns form the smallest struct. With it, the row with the highest
+    values of those columns wins (for example the latest ``ingest_timestamp``),
+    the remaining columns breaking ties, so reruns keep the same row
+    whatever the input order. Either way this is a plain grouped ``min`` or
+    ``max``: partial aggregation on the map side means even a key held by a
+    third of all rows arrives at its reducer as one row per map task, never
+    as the raw group.
     """
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.dropDuplicates(keys)
-    picked = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
-        F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("_row"))
+    key_cols = [F.col(f"`{k}`") for k in keys]
+    if prefer_highest:
+        order = list(prefer_highest) + [c for c in rest if c not in prefer_highest]
+        picked = df.groupBy(*key_cols).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_row"))
+    else:
+        picked = df.groupBy(*key_cols).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("_row"))
     return picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in df.columns])
 
 

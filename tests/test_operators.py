@@ -54,3 +54,13 @@ def test_schema_check_statuses():
     assert schema_check(schema, ["a", "b", "missing"]) == [
         ("a", "int", "required"), ("b", "string", "required"), ("missing", None, "missing"),
         ("extra", "double", "dropped")]
+
+
+def test_one_row_per_key_prefers_latest(spark):
+    from tablegate.operators.dedup import one_row_per_key
+    df = spark.createDataFrame([(1, 10, "old"), (1, 30, "new"), (1, 20, "mid"), (2, 5, "only"), (None, 1, "n1"),
+                                (None, 2, "n2")], "k int, ts int, v string")
+    latest = {r.k: r.v for r in one_row_per_key(df, ["k"], prefer_highest=["ts"]).collect()}
+    assert latest == {1: "new", 2: "only", None: "n2"}
+    smallest = {r.k: r.v for r in one_row_per_key(df, ["k"]).collect()}
+    assert smallest == {1: "old", 2: "only", None: "n1"}
