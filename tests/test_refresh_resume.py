@@ -60,3 +60,21 @@ def test_quality_gate_blocks_gold_on_failure(spark, sf_small, scratch_dir):
     report = read_table(spark, layout.report, "json", schema=refresh.REPORT_SCHEMA).first()
     assert gated == (report.summary.quality_status == "FAIL")
     assert os.path.exists(os.path.join(layout.gold("daily_revenue"), "_SUCCESS")) == (not gated)
+
+
+def test_second_run_stores_the_same_tables(spark, sf_small, scratch_dir):
+    layout, source = _run(spark, sf_small, scratch_dir, "d")
+
+    def snapshot():
+        tables = {"valid": layout.silver_valid, "rejected": layout.silver_rejected,
+                  **{name: layout.gold(name) for name in ("daily_revenue", "hourly_demand", "revenue_efficiency")}}
+        out = {name: sorted(map(repr, read_table(spark, path).drop("ingest_timestamp").collect()))
+               for name, path in tables.items()}
+        report = read_table(spark, layout.report, "json", schema=refresh.REPORT_SCHEMA).first()
+        out["report"] = (report.summary, report.checks)
+        return out
+
+    refresh.full_refresh(spark, source, layout)
+    first = snapshot()
+    refresh.full_refresh(spark, source, layout)
+    assert snapshot() == first
