@@ -44,3 +44,18 @@ def test_zone_lookup_joins_after_aggregation(spark, sf_small):
 def test_raw_scan_reads_only_needed_columns(spark, sf_small):
     plan = physical(raw_trips(spark, sf_small).groupBy("PULocationID").count())
     assert "ReadSchema: struct<PULocationID:int>" in plan
+
+
+def test_quality_report_reads_only_check_columns(spark, sf_small, scratch_dir):
+    import os
+
+    from tablegate.plans import refresh
+    from tablegate.sources.tables import read_table
+
+    layout = refresh.Layout(os.path.join(scratch_dir, "lake"))
+    refresh.bronze_stage(spark, os.path.join(sf_small, "trip_records.parquet"), layout, "plan")
+    refresh.silver_stage(spark, layout, "plan")
+    report = refresh.quality_report(read_table(spark, layout.silver_valid), read_table(spark, layout.silver_rejected))
+    plan = physical(report)
+    assert "ReadSchema: struct<>" in plan          # rejected rows are only counted
+    assert "rate_code_id" not in plan and "source_file" not in plan and "tip_amount" not in plan
