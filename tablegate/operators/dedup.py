@@ -64,3 +64,21 @@ def row_counts(df: DataFrame, columns: list[str]) -> DataFrame:
                                 "multi"))
     return both.agg(F.sum("total").cast("bigint").alias("total"),
                     (F.sum("single") + F.sum("multi")).cast("bigint").alias("distinct_count"))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` (NULL equal to NULL), shuffling little.
+
+    Rows whose 64-bit hash over all columns occurs once are distinct for
+    sure and pass through where they are; only rows whose hash repeats are
+    shuffled and de-duplicated exactly. The repeating hashes are broadcast
+    when their count allows, so with few repeats the full rows never cross
+    the network.
+    """
+    cols = list(df.columns)
+    hashed = df.withColumn("_h", F.xxhash64(*[_hash_input(df, c) for c in cols]))
+    repeating = checked_broadcast(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                                  .filter(F.col("_n") > 1).select("_h"))
+    unique = hashed.join(repeating, "_h", "left_anti").drop("_h")
+    repeated = hashed.join(repeating, "_h", "left_semi").drop("_h").dropDuplicates()
+    return unique.unionByName(repeated)

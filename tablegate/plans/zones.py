@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegate.operators import kpi
+from tablegate.operators.dedup import distinct_rows
 from tablegate.operators.lookup import attach, missing_keys
 from tablegate.plans import gold, trips
 from tablegate.plans.inputs import raw_trips, silver_trips, valid_trips, zones
@@ -110,7 +111,7 @@ def silver_zone_enriched(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue KPIs after exactly repeated raw rows are kept once."""
-    distinct_raw = raw_trips(spark, folder).dropDuplicates()
+    distinct_raw = distinct_rows(raw_trips(spark, folder))
     return gold.daily_revenue(trips.valid(trips.to_silver(distinct_raw, lineage=False)))
 
 

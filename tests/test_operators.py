@@ -64,3 +64,11 @@ def test_one_row_per_key_prefers_latest(spark):
     assert latest == {1: "new", 2: "only", None: "n2"}
     smallest = {r.k: r.v for r in one_row_per_key(df, ["k"]).collect()}
     assert smallest == {1: "old", 2: "only", None: "n1"}
+
+
+def test_distinct_rows_matches_distinct(spark):
+    from tablegate.operators.dedup import distinct_rows
+    rows = [(1, None, 0.0), (1, None, 0.0), (None, 1, -0.0), (None, 1, 0.0), (2, 2, 1.5), (2, 2, 1.5), (2, 2, 1.5),
+            (3, None, None)]
+    df = spark.createDataFrame(rows, "a int, b int, c double")
+    assert sorted(map(repr, distinct_rows(df).collect())) == sorted(map(repr, df.distinct().collect()))
