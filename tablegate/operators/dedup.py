@@ -16,21 +16,32 @@ def one_row_per_key(df: DataFrame, keys: list[str], prefer_highest: list[str] |
     columns form the smallest struct. With it, the row with the highest
     values of those columns wins (for example the latest ``ingest_timestamp``),
     the remaining columns breaking ties, so reruns keep the same row
-    whatever the input order. Either way this is a plain grouped ``min`` or
-    ``max``: partial aggregation on the map side means even a key held by a
-    third of all rows arrives at its reducer as one row per map task, never
-    as the raw group.
+    whatever the input order.
+
+    Rows whose 64-bit key hash occurs once are the only row of their key and
+    pass through where they are. Only rows whose key hash repeats are
+    grouped, with a plain ``min`` or ``max`` of a struct: partial
+    aggregation on the map side means even a key held by a third of all
+    rows arrives at its reducer as one row per map task, never as the raw
+    group.
     """
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.dropDuplicates(keys)
+    hashed = df.withColumn("_kh", F.xxhash64(*[_hash_input(df, k) for k in keys]))
+    repeating = checked_broadcast(hashed.groupBy("_kh").agg(F.count(F.lit(1)).alias("_n"))
+                                  .filter(F.col("_n") > 1).select("_kh"))
+    single = hashed.join(repeating, "_kh", "left_anti").drop("_kh")
+    shared = hashed.join(repeating, "_kh", "left_semi").drop("_kh")
     key_cols = [F.col(f"`{k}`") for k in keys]
     if prefer_highest:
         order = list(prefer_highest) + [c for c in rest if c not in prefer_highest]
-        picked = df.groupBy(*key_cols).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_row"))
+        picked = shared.groupBy(*key_cols).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_row"))
     else:
-        picked = df.groupBy(*key_cols).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("_row"))
-    return picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in df.columns])
+        picked = shared.groupBy(*key_cols).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("_row"))
+    grouped = picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c)
+                              for c in df.columns])
+    return single.unionByName(grouped)
 
 
 def _hash_input(df: DataFrame, c: str):
