@@ -118,8 +118,3 @@ BLANK_PATTERN = r"(?U)\A[\s\x{1c}-\x{1f}]*\z"
 def is_blank(c: Column | str) -> Column:
     """True for empty or all-white-space text, NULL for NULL."""
     return _col(c).rlike(BLANK_PATTERN)
-
-
-def null_safe_key(columns: list[str]) -> Column:
-    """One struct of the key columns; struct equality treats NULL as equal to NULL."""
-    return F.struct(*[F.col(c) for c in columns])

@@ -151,10 +151,6 @@ def refresh_restart(spark: SparkSession, source: str, layout: Layout) -> DataFra
     return refresh.refresh_counts_frame(spark, refresh.resume_refresh(spark, source, layout))
 
 
-def stored_silver(spark: SparkSession, layout: Layout) -> DataFrame:
-    return refresh.stored_silver_with_reason(spark, layout)
-
-
 
 LAYER_ROW_COUNTS_SQL = f"""
 WITH {trips.silver_sql()}
