@@ -129,8 +129,11 @@ def finalise_daily_revenue(spark: SparkSession, layout: StreamLayout, delay: str
                            max_files_per_trigger: int = 1) -> None:
     """Daily revenue emitted once per day, when the pickup-time watermark passes the day's end.
 
-    Rows older than the watermark are dropped; state for finished days is
-    released, so memory stays bounded by the days still open.
+    The watermark is the latest pickup seen minus ``delay``. A day is
+    emitted in the batch after the watermark passes its end; rows older than
+    the previous batch's watermark are dropped as late (Spark's rule), and
+    state for emitted days is released, so memory stays bounded by the days
+    still open.
     """
     cols = kpi.value_columns(gold.DAILY_REVENUE)
     valid = valid_stream(spark, layout, max_files_per_trigger).withWatermark("pickup_ts", delay)
