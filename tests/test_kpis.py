@@ -26,3 +26,20 @@ def test_hours_add_up_to_days(spark, sf_small):
     for r in gold.hourly_demand_report(spark, sf_small).collect():
         hourly[r.pickup_date] = hourly.get(r.pickup_date, 0) + r.trip_count
     assert daily == hourly
+
+
+def test_daily_tables_agree_on_count_and_revenue(spark, sf_mid):
+    daily = {r.pickup_date: (r.trip_count, r.total_revenue) for r in gold.daily_revenue_report(spark, sf_mid).collect()}
+    eff = {r.pickup_date: (r.trip_count, r.total_revenue)
+           for r in gold.revenue_efficiency_report(spark, sf_mid).collect()}
+    assert daily == eff
+
+
+def test_gold_from_hourly_partials_equals_direct_tables(spark, sf_small):
+    from tablegate.plans.inputs import valid_trips
+    valid = valid_trips(spark, sf_small)
+    rolled = gold.gold_from_partials(gold.hourly_partials(valid))
+    direct = {"daily_revenue": gold.daily_revenue(valid), "hourly_demand": gold.hourly_demand(valid),
+              "revenue_efficiency": gold.revenue_efficiency(valid)}
+    for name, table in rolled.items():
+        assert_same_rows(table.collect(), direct[name].collect(), ordered=True)
