@@ -43,3 +43,16 @@ def test_gold_from_hourly_partials_equals_direct_tables(spark, sf_small):
               "revenue_efficiency": gold.revenue_efficiency(valid)}
     for name, table in rolled.items():
         assert_same_rows(table.collect(), direct[name].collect(), ordered=True)
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf_mid):
+    from tablegate.plans import silver, zones
+    cases = [(gold.hourly_demand_report, gold.HOURLY_DEMAND_SQL),
+             (silver.rejection_rate_daily, silver.REJECTION_RATE_DAILY_SQL),
+             (zones.top_routes_daily, zones.TOP_ROUTES_DAILY_SQL)]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for job, sql in cases:
+            assert_same_rows(job(spark, sf_mid).collect(), duck(sf_mid, sql))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
