@@ -39,6 +39,7 @@ FIXED_UTC_ZONES = ("UTC", "Z", "GMT", "+00:00", "ETC/UTC", "ETC/GMT", "UCT", "ZU
 
 
 def is_utc(zone: str | None) -> bool:
+    """True for zone names that mean UTC."""
     return zone is not None and zone.upper() in FIXED_UTC_ZONES
 
 

@@ -42,18 +42,22 @@ class Measure:
 
 
 def count(name: str = "trip_count") -> Measure:
+    """Rows per group."""
     return Measure(name, "count")
 
 
 def total(name: str, column: str) -> Measure:
+    """Rounded sum of ``column``."""
     return Measure(name, "sum", column)
 
 
 def mean(name: str, column: str) -> Measure:
+    """Rounded mean of the non-NULL values of ``column``."""
     return Measure(name, "mean", column)
 
 
 def ratio(name: str, numerator: str, denominator: str, scale: float = 1.0) -> Measure:
+    """Rounded ``numerator / (denominator / scale)`` of two earlier outputs; NULL on a zero denominator."""
     return Measure(name, "ratio", numerator, denominator, scale)
 
 
@@ -123,4 +127,5 @@ def kpi_from_partials(parts: DataFrame, part_keys: list[str], keys: list[str],
 
 
 def value_columns(measures: list[Measure]) -> list[str]:
+    """The input columns whose sums and counts ``measures`` need."""
     return _value_columns(measures)

@@ -21,10 +21,12 @@ DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50",
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Integer and floating-point columns, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
 def string_columns(df: DataFrame) -> list[str]:
+    """Text columns, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 

@@ -63,6 +63,7 @@ def split(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, DataFrame]:
 
 
 def valid_rows(df: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Rows on which no rule fires."""
     return df.filter(~any_fires(rules))
 
 

@@ -60,14 +60,17 @@ for _keys, _measures in GOLD_TABLES.values():
 
 
 def daily_revenue(valid: DataFrame) -> DataFrame:
+    """Daily revenue KPIs over valid trips, ordered by day."""
     return kpi.kpi_table(valid, DAY, DAILY_REVENUE)
 
 
 def hourly_demand(valid: DataFrame) -> DataFrame:
+    """Hourly demand KPIs over valid trips, ordered by day and hour."""
     return kpi.kpi_table(valid, DAY_HOUR, HOURLY_DEMAND)
 
 
 def revenue_efficiency(valid: DataFrame) -> DataFrame:
+    """Daily revenue per mile and per hour from rounded sums, ordered by day."""
     return kpi.kpi_table(valid, DAY, REVENUE_EFFICIENCY)
 
 

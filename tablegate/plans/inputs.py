@@ -19,14 +19,17 @@ TAXI_ZONES = "taxi_zones"
 
 
 def table_path(folder: str, table: str) -> str:
+    """Path of ``table``'s Parquet file (or folder) inside ``folder``."""
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Scan one raw table with its stored schema."""
     return read_parquet(spark, table_path(folder, table))
 
 
 def raw_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The current delivery of raw trips, as stored."""
     return read(spark, folder, TRIP_RECORDS)
 
 
@@ -47,4 +50,5 @@ def valid_trips(spark: SparkSession, folder: str, lineage: bool = False) -> Data
 
 
 def zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The taxi zone lookup."""
     return read(spark, folder, TAXI_ZONES)

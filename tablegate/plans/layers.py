@@ -19,6 +19,7 @@ from tablegate.sources.workspace import run_folder
 
 
 def new_layout(spark: SparkSession, job: str) -> Layout:
+    """A layout under a fresh run folder of ``job`` in the shared folder."""
     return Layout(run_folder(spark, job))
 
 

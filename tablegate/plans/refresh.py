@@ -284,6 +284,7 @@ def full_refresh(spark: SparkSession, source: str, layout: Layout, run_id: str |
 
 
 def stage_states(spark: SparkSession, layout: Layout) -> dict[str, dict | None]:
+    """The recorded state of every stage (None where a stage never started)."""
     return {s: read_json_marker(spark, layout.state(s)) for s in STAGES}
 
 
@@ -324,6 +325,7 @@ def resume_refresh(spark: SparkSession, source: str, layout: Layout,
 
 
 def refresh_counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
+    """``(table_name, row_count)`` pairs as a DataFrame."""
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -114,6 +114,7 @@ FROM silver WHERE rejected GROUP BY 1 ORDER BY count DESC, rejection_reason
 
 
 def checks_sql(relation: str, with_ordinal: bool = True) -> str:
+    """The silver check suite over ``relation`` in DuckDB SQL, one row per check."""
     selects = []
     for i, c in enumerate(SILVER_CHECKS):
         predicate = c.fails_when.replace("`", '"')

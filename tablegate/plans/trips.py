@@ -118,14 +118,17 @@ def to_silver(raw: DataFrame, lineage: bool = True, zone: str = CLOCK_ZONE) -> D
 
 
 def tagged(silver: DataFrame) -> DataFrame:
+    """Silver trips with ``rejection_reason`` ('' when no rule fires)."""
     return tag(silver, RULES)
 
 
 def split_silver(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid trips (no reason column) and rejected trips (with reasons)."""
     return split(silver, RULES)
 
 
 def valid(silver: DataFrame) -> DataFrame:
+    """Silver trips that break no quarantine rule."""
     return valid_rows(silver, RULES)
 
 

@@ -26,6 +26,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -89,10 +90,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_json_marker(spark: SparkSession, path: str, payload: dict) -> None:
+    """Write a small JSON state file, replacing any earlier one."""
     write_text(spark, path, json.dumps(payload, sort_keys=True))
 
 
 def read_json_marker(spark: SparkSession, path: str) -> dict | None:
+    """Read a JSON state file, or None when it is missing or unreadable."""
     text = read_text(spark, path)
     if not text:
         return None

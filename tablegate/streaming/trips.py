@@ -88,6 +88,7 @@ def split_silver(spark: SparkSession, layout: StreamLayout) -> None:
 
 
 def valid_stream(spark: SparkSession, layout: StreamLayout, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streamed bronze conformed and filtered to valid trips."""
     return trips.valid(trips.to_silver(bronze_stream(spark, layout, max_files_per_trigger), lineage=True))
 
 
