@@ -274,11 +274,15 @@ def _flatten(counts_by_stage: dict) -> list[tuple[str, int]]:
 
 def full_refresh(spark: SparkSession, source: str, layout: Layout, run_id: str | None = None,
                  fail_on_quality: bool = False, results_table: bool = False,
-                 start_at: str = "bronze") -> list[tuple[str, int]]:
-    """Run the stages from ``start_at`` to gold; return ``(table, rows stored)`` pairs."""
+                 start_at: str = "bronze", stop_after: str = "gold") -> list[tuple[str, int]]:
+    """Run the stages from ``start_at`` through ``stop_after``; return ``(table, rows stored)`` pairs.
+
+    Each stage reads what the previous one stored, so a later stage can be
+    started alone on the stored output of the one before.
+    """
     run_id = run_id or uuid.uuid4().hex
     done = {}
-    for stage in STAGES[STAGES.index(start_at):]:
+    for stage in STAGES[STAGES.index(start_at):STAGES.index(stop_after) + 1]:
         done[stage] = _run_stage(spark, stage, source, layout, run_id, results_table, fail_on_quality)
     return _flatten(done)
 
