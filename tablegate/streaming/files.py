@@ -37,18 +37,29 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
 
 
+def _start(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
+    """Start ``writer``; drain and wait under ``availableNow``, else return the running query."""
+    if trigger is None:
+        writer = writer.trigger(availableNow=True)
+        run_to_end(writer.start(path) if path else writer.start())
+        return None
+    writer = writer.trigger(**trigger)
+    return writer.start(path) if path else writer.start()
+
+
 def append_files(df: DataFrame, path: str, checkpoint: str, name: str,
-                 max_records_per_file: int | None = None) -> None:
+                 max_records_per_file: int | None = None, trigger: dict | None = None) -> StreamingQuery | None:
     """Append a stream to a Parquet folder through the exactly-once file sink."""
     writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint).queryName(name))
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
-    run_to_end(writer.start(path))
+    return _start(writer, trigger, path)
 
 
-def for_each_batch(df: DataFrame, fn, checkpoint: str, name: str, mode: str = "append") -> None:
+def for_each_batch(df: DataFrame, fn, checkpoint: str, name: str, mode: str = "append",
+                   trigger: dict | None = None) -> StreamingQuery | None:
     """Hand every micro-batch to ``fn(batch_df, batch_id)``; ``fn`` must be idempotent per batch id."""
-    query = (df.writeStream.outputMode(mode).foreachBatch(fn)
-             .option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start())
-    run_to_end(query)
+    writer = (df.writeStream.outputMode(mode).foreachBatch(fn)
+              .option("checkpointLocation", checkpoint).queryName(name))
+    return _start(writer, trigger)

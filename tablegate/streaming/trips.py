@@ -61,7 +61,8 @@ class StreamLayout:
 # --------------------------------------------------------------------------- bronze and silver
 
 def ingest_bronze(spark: SparkSession, landing: str, glob: str, layout: StreamLayout,
-                  max_files_per_trigger: int | None = None, max_records_per_file: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, max_records_per_file: int | None = None,
+                  trigger: dict | None = None):
     """Append every raw file landing in ``landing`` to bronze with lineage, exactly once.
 
     The schema is declared from a landed file's footer before the stream
@@ -69,7 +70,8 @@ def ingest_bronze(spark: SparkSession, landing: str, glob: str, layout: StreamLa
     """
     schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
     stream = file_stream(spark, landing, schema, glob, max_files_per_trigger)
-    append_files(stream, layout.bronze, layout.checkpoint("bronze"), "bronze_ingest", max_records_per_file)
+    return append_files(stream, layout.bronze, layout.checkpoint("bronze"), "bronze_ingest", max_records_per_file,
+                        trigger)
 
 
 def bronze_stream(spark: SparkSession, layout: StreamLayout, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -78,13 +80,15 @@ def bronze_stream(spark: SparkSession, layout: StreamLayout, max_files_per_trigg
     return file_stream(spark, layout.bronze, schema, None, max_files_per_trigger, lineage=False)
 
 
-def split_silver(spark: SparkSession, layout: StreamLayout) -> None:
+def split_silver(spark: SparkSession, layout: StreamLayout, trigger: dict | None = None):
     """Conform and tag streamed bronze; append valid and rejected rows, each exactly once."""
     silver = trips.to_silver(bronze_stream(spark, layout), lineage=True)
     broken = any_fires(trips.RULES)
-    append_files(silver.filter(~broken), layout.silver_valid, layout.checkpoint("silver_valid"), "silver_valid")
-    append_files(tag(silver.filter(broken), trips.RULES), layout.silver_rejected,
-                 layout.checkpoint("silver_rejected"), "silver_rejected")
+    valid = append_files(silver.filter(~broken), layout.silver_valid, layout.checkpoint("silver_valid"),
+                         "silver_valid", trigger=trigger)
+    rejected = append_files(tag(silver.filter(broken), trips.RULES), layout.silver_rejected,
+                            layout.checkpoint("silver_rejected"), "silver_rejected", trigger=trigger)
+    return [q for q in (valid, rejected) if q is not None]
 
 
 def valid_stream(spark: SparkSession, layout: StreamLayout, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,7 +104,7 @@ def _overwrite_each_batch(path: str, finish):
     return write
 
 
-def maintain_hourly_demand(spark: SparkSession, layout: StreamLayout) -> None:
+def maintain_hourly_demand(spark: SparkSession, layout: StreamLayout, trigger: dict | None = None):
     """Keep the hourly demand table up to date over streamed valid trips.
 
     Per-hour sums and counts live in the state store; late rows for any
@@ -112,22 +116,23 @@ def maintain_hourly_demand(spark: SparkSession, layout: StreamLayout) -> None:
 
     def finish(batch):
         return kpi.finish(batch, gold.DAY_HOUR, gold.HOURLY_DEMAND)
-    for_each_batch(parts, _overwrite_each_batch(layout.table("hourly_demand"), finish),
-                   layout.checkpoint("hourly_demand"), "hourly_demand", mode="complete")
+    return for_each_batch(parts, _overwrite_each_batch(layout.table("hourly_demand"), finish),
+                          layout.checkpoint("hourly_demand"), "hourly_demand", mode="complete", trigger=trigger)
 
 
-def maintain_quality_counters(spark: SparkSession, layout: StreamLayout) -> None:
+def maintain_quality_counters(spark: SparkSession, layout: StreamLayout, trigger: dict | None = None):
     """Keep the 16 check counters running over streamed valid trips."""
     counters = valid_stream(spark, layout).agg(*quality.check_counters(trips.SILVER_CHECKS))
 
     def finish(batch):
         return quality.results_from_counters(batch, trips.SILVER_CHECKS)
-    for_each_batch(counters, _overwrite_each_batch(layout.table("quality_counters"), finish),
-                   layout.checkpoint("quality_counters"), "quality_counters", mode="complete")
+    return for_each_batch(counters, _overwrite_each_batch(layout.table("quality_counters"), finish),
+                          layout.checkpoint("quality_counters"), "quality_counters", mode="complete",
+                          trigger=trigger)
 
 
 def finalise_daily_revenue(spark: SparkSession, layout: StreamLayout, delay: str = "6 hours",
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int = 1, trigger: dict | None = None):
     """Daily revenue emitted once per day, when the pickup-time watermark passes the day's end.
 
     The watermark is the latest pickup seen minus ``delay``. A day is
@@ -144,13 +149,13 @@ def finalise_daily_revenue(spark: SparkSession, layout: StreamLayout, delay: str
         aggs += [F.sum(c).alias(f"_s_{c}"), F.count(c).alias(f"_n_{c}")]
     parts = windowed.agg(*aggs).withColumn("pickup_date", local_date(F.col("day.start"))).drop("day")
     finished = kpi.finish(parts, gold.DAY, gold.DAILY_REVENUE)
-    append_files(finished, layout.table("daily_revenue_final"), layout.checkpoint("daily_revenue_final"),
-                 "daily_revenue_final")
+    return append_files(finished, layout.table("daily_revenue_final"), layout.checkpoint("daily_revenue_final"),
+                        "daily_revenue_final", trigger=trigger)
 
 
 # --------------------------------------------------------------------------- dedup and upsert
 
-def dedup_raw(spark: SparkSession, landing: str, glob: str, layout: StreamLayout) -> None:
+def dedup_raw(spark: SparkSession, landing: str, glob: str, layout: StreamLayout, trigger: dict | None = None):
     """Emit the first row seen per natural key; later rows with a seen key never.
 
     Seen keys are kept in the state store (use the RocksDB provider for large
@@ -158,8 +163,8 @@ def dedup_raw(spark: SparkSession, landing: str, glob: str, layout: StreamLayout
     """
     schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
     stream = file_stream(spark, landing, schema, glob, lineage=False)
-    append_files(stream.dropDuplicates(RAW_TRIP_KEY), layout.table("trips_dedup"),
-                 layout.checkpoint("trips_dedup"), "trips_dedup")
+    return append_files(stream.dropDuplicates(RAW_TRIP_KEY), layout.table("trips_dedup"),
+                        layout.checkpoint("trips_dedup"), "trips_dedup", trigger=trigger)
 
 
 def merge_batch(spark: SparkSession, valid_path: str, rejected_path: str, stage_root: str,
@@ -197,7 +202,7 @@ def _merged(spark: SparkSession, valid_path: str, rejected_path: str, batch: Dat
 
 
 def upsert_resends(spark: SparkSession, landing: str, glob: str, silver: Layout,
-                   max_files_per_trigger: int | None = None) -> None:
+                   max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Stream a later delivery and merge it into the stored silver tables batch by batch."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
     stream = trips.tagged(trips.to_silver(file_stream(spark, landing, schema, glob, max_files_per_trigger),
@@ -205,7 +210,8 @@ def upsert_resends(spark: SparkSession, landing: str, glob: str, silver: Layout,
 
     def merge(batch, batch_id):
         merge_batch(spark, silver.silver_valid, silver.silver_rejected, silver.work("stream_merge"), batch, batch_id)
-    for_each_batch(stream, merge, silver.work("_checkpoints/resend_upsert"), "resend_upsert")
+    return for_each_batch(stream, merge, silver.work("_checkpoints/resend_upsert"), "resend_upsert",
+                          trigger=trigger)
 
 
 # --------------------------------------------------------------------------- jobs over a folder
