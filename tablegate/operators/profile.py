@@ -203,3 +203,16 @@ def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:
     """Rows per distinct value of ``column``, most frequent first."""
     return (df.groupBy(column).agg(F.count(F.lit(1)).alias(name))
             .orderBy(F.desc(name), F.asc(column)))
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, name: str = "count") -> DataFrame:
+    """Values of ``column`` holding at least ``share`` of the non-NULL rows, most frequent first.
+
+    Counts come from one grouped aggregate with map-side partial counts, so a
+    value held by a third of all rows never reaches a task as raw rows; the
+    total is the sum of those counts (one number to the driver).
+    """
+    counts = (df.filter(F.col(column).isNotNull()).groupBy(column)
+              .agg(F.count(F.lit(1)).alias(name)))
+    total = counts.agg(F.sum(name)).first()[0] or 0
+    return counts.filter(F.col(name) >= F.lit(share * total)).orderBy(F.desc(name), F.asc(column))

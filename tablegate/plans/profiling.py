@@ -70,18 +70,13 @@ def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_pickup_zones(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """Pickup zones holding at least ``share`` of raw trips with a pickup zone.
+    """Pickup zones holding at least ``share`` of raw trips with a pickup zone, most first.
 
-    Counts per zone come from one grouped aggregate (map-side partial
-    counts, so the hot airport zone never reaches a task as raw rows); the
-    total is the sum of those few counts.
+    Counts per zone are exact (a grouped aggregate with partial counts),
+    which meets any approximate bound.
     """
-    per_zone = (raw_trips(spark, folder).filter(F.col("PULocationID").isNotNull())
-                .groupBy("PULocationID").agg(F.count(F.lit(1)).alias("approx_count")))
-    total = per_zone.agg(F.sum("approx_count")).first()[0] or 0
-    return (per_zone.filter(F.col("approx_count") >= F.lit(share * total))
-            .select(F.col("PULocationID").alias("pickup_location_id"), "approx_count")
-            .orderBy(F.desc("approx_count"), "pickup_location_id"))
+    hot = profile.heavy_hitters(raw_trips(spark, folder), "PULocationID", share, "approx_count")
+    return hot.select(F.col("PULocationID").alias("pickup_location_id"), "approx_count")
 
 
 def profile_source_files(spark: SparkSession, folder: str) -> DataFrame:
