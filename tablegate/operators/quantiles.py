@@ -27,15 +27,29 @@ from pyspark.sql import functions as F
 from tablegate.sources.workspace import checkpoint_dir
 
 DEFAULT_BUCKETS = 128
+# Distinct values a ranking window should see at most, and the most buckets used.
+VALUES_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 10_000
+
+
+def bucket_count(distinct_values: int, minimum: int = DEFAULT_BUCKETS) -> int:
+    """Buckets so that each holds about ``VALUES_PER_BUCKET`` distinct values, within bounds."""
+    wanted = -(-distinct_values // VALUES_PER_BUCKET)
+    return max(minimum, min(MAX_BUCKETS, wanted))
 
 
 def _bucket_ranges(counts: DataFrame, group: str, buckets: int) -> DataFrame:
-    """Per group, ``buckets`` value ranges ``[lo, hi)`` cut at sketched split points.
+    """Per group, about ``buckets`` value ranges ``[lo, hi)`` cut at sketched split points.
 
-    The split points come from one ``percentile_approx`` aggregate over the
-    distinct values; the result has at most groups x buckets rows.
+    The number of ranges grows with the largest group's distinct values (see
+    :func:`bucket_count`), so no ranking window receives more than about
+    ``VALUES_PER_BUCKET`` values. The split points come from one
+    ``percentile_approx`` aggregate over the distinct values; the result has
+    at most groups x buckets rows.
     """
     spark = counts.sparkSession
+    largest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    buckets = bucket_count(largest, buckets)
     probs = [i / buckets for i in range(1, buckets)]
     rows = counts.groupBy(group).agg(F.percentile_approx("v", probs, 10 * buckets).alias("splits")).collect()
     ranges = []

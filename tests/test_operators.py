@@ -72,3 +72,23 @@ def test_distinct_rows_matches_distinct(spark):
             (3, None, None)]
     df = spark.createDataFrame(rows, "a int, b int, c double")
     assert sorted(map(repr, distinct_rows(df).collect())) == sorted(map(repr, df.distinct().collect()))
+
+
+def test_quantile_buckets_grow_with_distinct_values():
+    from tablegate.operators.quantiles import MAX_BUCKETS, bucket_count
+    assert bucket_count(10) == 128
+    assert bucket_count(500_000_000) == 500
+    assert bucket_count(10 ** 12) == MAX_BUCKETS
+
+
+def test_exact_quantiles_match_brute_force_with_few_buckets(spark):
+    import statistics
+
+    from tablegate.operators.quantiles import exact_quantiles
+    values = [float((i * 37) % 101) for i in range(1000)] + [5.0] * 300
+    df = spark.createDataFrame([("g", v) for v in values] + [("h", 1.0)], "g string, v double")
+    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], buckets=4).collect()}
+    cuts = statistics.quantiles(values, n=4, method="inclusive")
+    for q, expected in zip([0.25, 0.5, 0.75], cuts):
+        assert got[("g", q)] == pytest.approx(expected)
+    assert got[("h", 0.5)] == 1.0
