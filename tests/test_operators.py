@@ -92,3 +92,13 @@ def test_exact_quantiles_match_brute_force_with_few_buckets(spark):
     for q, expected in zip([0.25, 0.5, 0.75], cuts):
         assert got[("g", q)] == pytest.approx(expected)
     assert got[("h", 0.5)] == 1.0
+
+
+def test_file_statistics_skips_missing_paths(spark, sf_small, scratch_dir):
+    import os
+
+    from tablegate.sources.files import file_statistics
+    stats = file_statistics(spark, [os.path.join(sf_small, "taxi_zones.parquet"),
+                                    os.path.join(scratch_dir, "no_such_table.parquet")]).collect()
+    assert [(r.file_name, r.row_count) for r in stats] == [("taxi_zones.parquet", 265)]
+    assert file_statistics(spark, [os.path.join(scratch_dir, "nothing")]).count() == 0
