@@ -31,6 +31,10 @@ CASES = [
     (resends.resend_classification, resends.RESEND_CLASSIFICATION_SQL),
     (resends.silver_upsert_resends, resends.SILVER_UPSERT_RESENDS_SQL),
     (payments.payment_mix_daily, payments.PAYMENT_MIX_DAILY_SQL),
+    (payments.tip_share_by_pickup_zone, payments.TIP_SHARE_BY_PICKUP_ZONE_SQL),
+    (payments.store_and_forward_share, payments.STORE_AND_FORWARD_SHARE_SQL),
+    (silver.schema_drift_conform, silver.SCHEMA_DRIFT_CONFORM_SQL),
+    (resends.gold_incremental_refresh, resends.GOLD_INCREMENTAL_REFRESH_SQL),
 ]
 
 
