@@ -24,8 +24,11 @@ from tablegate.plans import refresh
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m tablegate", description=__doc__.split("\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
+    helps = {"refresh": "run bronze, silver, quality and gold in order",
+             "resume": "finish a refresh that stopped part way",
+             "stage": "run one stage alone on the stored output of the one before"}
     for name in ("refresh", "resume", "stage"):
-        p = sub.add_parser(name)
+        p = sub.add_parser(name, help=helps[name])
         if name == "stage":
             p.add_argument("stage", choices=refresh.STAGES)
         p.add_argument("--source", required=True, help="raw trip Parquet file or folder")
