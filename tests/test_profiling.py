@@ -88,3 +88,18 @@ def test_inspections(spark, sf_small):
     shape = {r.table_name: r for r in profiling.profile_shape(spark, sf_small).collect()}
     assert shape["silver_valid"].column_count == 19 and shape["silver_rejected"].column_count == 20
     assert shape["silver_valid"].row_count + shape["silver_rejected"].row_count == shape["trip_records"].row_count
+
+
+def test_blank_strings_agree_with_python_strip_on_odd_tables(spark):
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = {(r.table_name, r.column_name): r.blank_count for r in profiling.profile_blank_strings(spark, odd).collect()}
+    expected = {}
+    for table in ("trip_records", "trip_resends", "taxi_zones"):
+        cols = [name for name, typ, *_ in duck(odd, f"DESCRIBE SELECT * FROM {table}") if typ == "VARCHAR"]
+        for col in cols:
+            values = [v for (v,) in duck(odd, f'SELECT "{col}" FROM {table}')]
+            n = sum(1 for v in values if v is not None and v.strip() == "")
+            if n:
+                expected[(table, col)] = n
+    assert got == expected
