@@ -46,3 +46,11 @@ def odd():
 @pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", None))
 def test_odd_tables_match_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd).collect(), duck(odd, sql))
+
+
+def test_odd_distinct_estimates_within_bound(spark, odd):
+    for r in profiling.approx_distinct_profile(spark, odd).collect():
+        (exact, non_null), = duck(odd, f'SELECT count(DISTINCT "{r.column_name}"), count("{r.column_name}") '
+                                       f'FROM trip_records')
+        assert r.non_null_count == non_null
+        assert abs(r.approx_distinct - exact) <= 0.05 * exact and r.approx_distinct <= non_null, r.column_name
