@@ -23,3 +23,13 @@ def test_payment_mix_adds_up_to_daily(spark, sf_small):
     for r in payments.payment_mix_daily(spark, sf_small).collect():
         mix[r.pickup_date] = mix.get(r.pickup_date, 0) + r.trip_count
     assert mix == daily
+
+
+def test_shares_add_up(spark, sf_small):
+    days: dict = {}
+    for r in payments.payment_mix_daily(spark, sf_small).collect():
+        days[r.pickup_date] = days.get(r.pickup_date, 0.0) + r.trip_share
+    assert all(abs(total - 1.0) <= 0.0005 * 6 for total in days.values())
+    for r in payments.store_and_forward_share(spark, sf_small).collect():
+        assert r.held_count + r.unknown_count <= r.trip_count
+        assert 0.0 <= r.held_share <= 1.0
