@@ -54,3 +54,19 @@ def test_odd_distinct_estimates_within_bound(spark, odd):
                                        f'FROM trip_records')
         assert r.non_null_count == non_null
         assert abs(r.approx_distinct - exact) <= 0.05 * exact and r.approx_distinct <= non_null, r.column_name
+
+
+def test_odd_route_percentiles_rank_bounds(spark, odd):
+    from tablegate.plans.trips import silver_sql
+    got = {(r.pickup_location_id, r.dropoff_location_id): r
+           for r in zones.route_duration_percentiles(spark, odd).collect()}
+    groups = duck(odd, f"""WITH {silver_sql()}
+        SELECT pickup_location_id, dropoff_location_id, list(trip_duration_minutes ORDER BY trip_duration_minutes)
+        FROM valid GROUP BY 1, 2""")
+    assert len(groups) == len(got)
+    for pu, do, values in groups:
+        row, n = got[(pu, do)], len(values)
+        assert row.trip_count == n
+        for q, v in ((0.5, row.median_duration_minutes), (0.9, row.p90_duration_minutes)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and any(abs(r - q * n) <= n / 1000 + 1 for r in ranks)
