@@ -30,6 +30,8 @@ TRAINING_DOCUMENTS = 600
 #: Passages taken from each of them, at places spread over the whole text, and words in each.
 PASSAGES, PASSAGE_WORDS = 8, 16
 EPOCHS = 3
+#: Score under which a text counts as being in none of the learned languages.
+LEAST_SCORE = 0.3
 REMEMBERED_WORDS = 500_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -160,6 +162,33 @@ def labelled_passages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[t
     return sorted((r["lang"], r["passage"]) for r in known.mapInArrow(cut, "lang string, passage string").collect())
 
 
+class _Labeller:
+    """Languages and scores of texts by a learned model; remembers the evidence of words."""
+
+    def __init__(self, model: dict | None):
+        self.model = model
+        self.words, self.evidence = _Words(), None
+
+    def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if self.model is None:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        names, scores = [], []
+        for at in range(0, len(texts), 500):
+            if self.words.size > REMEMBERED_WORDS:
+                self.words, self.evidence = _Words(), None
+            own = [self.words.numbers(text.as_py()) for text in texts.slice(at, 500)]
+            if self.words.features:
+                flat, start = _flat(self.words.features)
+                new = np.add.reduceat(self.model["weights"][flat], start)
+                self.evidence = new if self.evidence is None else np.concatenate([self.evidence, new])
+                self.evidence[0] = 0
+                self.words.features = []
+            best, score = _document_labels(own, self.evidence, self.model["transitions"])
+            names += [self.model["languages"][k] if s else UNKNOWN for k, s in zip(best, score)]
+            scores.append(score)
+        return names, np.concatenate(scores) if scores else np.zeros(0)
+
+
 def label_languages(docs: DataFrame, model: dict | None) -> DataFrame:
     """doc_id, lang_pred and score (mean probability over the words) of every document.
 
@@ -168,31 +197,33 @@ def label_languages(docs: DataFrame, model: dict | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learned = shared.value or {"languages": [UNKNOWN], "weights": np.zeros((1 << TABLE_BITS, 1), np.float32),
-                                   "transitions": np.zeros((1, 1))}
-        names = [*learned["languages"], UNKNOWN]
-        words, evidence = _Words(), np.zeros((0, len(names) - 1), np.float32)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                if words.size > REMEMBERED_WORDS:
-                    words, evidence = _Words(), evidence[:0]
-                own = [words.numbers(text.as_py()) for text in batch.column(1)]
-                if words.features:
-                    flat, start = _flat(words.features)
-                    evidence = np.concatenate([evidence, np.add.reduceat(learned["weights"][flat], start)])
-                    evidence[0] = 0
-                    words.features = []
-                best, score = _document_labels(own, evidence, learned["transitions"])
-                best[score == 0] = len(names) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array([names[k] for k in best], pa.string()),
-                     pa.array(score if shared.value else score * 0)], ["doc_id", "lang_pred", "score"])
+        label = _Labeller(shared.value)
+        for batch in batches:
+            names, scores = label(batch.column(1))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, lang_pred string, score double")
 
 
+def in_known_language(docs: DataFrame, model: dict | None, least: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in a learned language with ``least`` score.
+
+    Without a model every row stays.
+    """
+    if model is None:
+        return docs
+    shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        label = _Labeller(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(label(batch.column(place))[1] >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _document_labels(texts: list[np.ndarray], evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best label and its mean probability per text; score 0 where no word has a letter."""
     sums = np.zeros((len(texts), evidence.shape[1]))
