@@ -1,12 +1,13 @@
-"""Keeping one row per key, deterministically and without a window sort."""
+"""Keeping one row per key, and counting distinct rows: one grouped aggregate each.
+
+Partial aggregation on the map side means that even a key held by a third of
+all rows arrives at its reducer as one row per map task, never as the raw group.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
-
-from tablegate.operators.lookup import checked_broadcast
 
 
 def one_row_per_key(df: DataFrame, keys: list[str], prefer_highest: list[str] | None = None) -> DataFrame:
@@ -17,79 +18,23 @@ def one_row_per_key(df: DataFrame, keys: list[str], prefer_highest: list[str] |
     values of those columns wins (for example the latest ``ingest_timestamp``),
     the remaining columns breaking ties, so reruns keep the same row
     whatever the input order.
-
-    Rows whose 64-bit key hash occurs once are the only row of their key and
-    pass through where they are. Only rows whose key hash repeats are
-    grouped, with a plain ``min`` or ``max`` of a struct: partial
-    aggregation on the map side means even a key held by a third of all
-    rows arrives at its reducer as one row per map task, never as the raw
-    group.
     """
-    rest = [c for c in df.columns if c not in keys]
-    if not rest:
+    first = [c for c in prefer_highest or [] if c not in keys]
+    order = first + [c for c in df.columns if c not in keys and c not in first]
+    if not order:
         return df.dropDuplicates(keys)
-    hashed = df.withColumn("_kh", F.xxhash64(*[_hash_input(df, k) for k in keys]))
-    repeating = checked_broadcast(hashed.groupBy("_kh").agg(F.count(F.lit(1)).alias("_n"))
-                                  .filter(F.col("_n") > 1).select("_kh"))
-    single = hashed.join(repeating, "_kh", "left_anti").drop("_kh")
-    shared = hashed.join(repeating, "_kh", "left_semi").drop("_kh")
-    key_cols = [F.col(f"`{k}`") for k in keys]
-    if prefer_highest:
-        order = list(prefer_highest) + [c for c in rest if c not in prefer_highest]
-        picked = shared.groupBy(*key_cols).agg(F.max(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_row"))
-    else:
-        picked = shared.groupBy(*key_cols).agg(F.min(F.struct(*[F.col(f"`{c}`") for c in rest])).alias("_row"))
-    grouped = picked.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c)
-                              for c in df.columns])
-    return single.unionByName(grouped)
-
-
-def _hash_input(df: DataFrame, c: str):
-    col = F.col(f"`{c}`")
-    if isinstance(df.schema[c].dataType, (DoubleType, FloatType)):
-        # -0.0 + 0.0 is +0.0, so both zeros hash alike, as grouping treats them.
-        return col + F.lit(0.0)
-    return col
+    pick = F.max if first else F.min
+    rows = df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(pick(F.struct(*[F.col(f"`{c}`") for c in order])).alias("_row"))
+    return rows.select(*[F.col(f"`{c}`") if c in keys else F.col(f"_row.`{c}`").alias(c) for c in df.columns])
 
 
 def row_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row ``total, distinct_count`` over ``columns`` (NULL equal to NULL), exactly.
-
-    Rows are first grouped by a 64-bit hash of the columns, so only 8 bytes
-    per row cross the shuffle. A hash seen once is a distinct value for
-    sure; only rows whose hash repeats (true repeats and the rare
-    collisions) are compared on their full values, after a semi-join that
-    broadcasts the repeating hashes when their count allows.
-    """
-    hashed = df.select(*[F.col(f"`{c}`") for c in columns],
-                       F.xxhash64(*[_hash_input(df, c) for c in columns]).alias("_h"))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-    single = per_hash.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total"),
-                          F.count_if(F.col("_n") == 1).alias("single"))
-    repeating = checked_broadcast(per_hash.filter(F.col("_n") > 1).select("_h"))
-    suspects = hashed.join(repeating, "_h", "left_semi")
-    suspect_distinct = (suspects.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.lit(1).alias("_one"))
-                        .agg(F.count(F.lit(1)).alias("multi")))
-    both = single.select("total", "single", F.lit(0).cast("bigint").alias("multi")).unionByName(
-        suspect_distinct.select(F.lit(0).cast("bigint").alias("total"), F.lit(0).cast("bigint").alias("single"),
-                                "multi"))
-    return both.agg(F.sum("total").cast("bigint").alias("total"),
-                    (F.sum("single") + F.sum("multi")).cast("bigint").alias("distinct_count"))
+    """One row ``total, distinct_count`` over ``columns`` (NULL equal to NULL), exactly."""
+    groups = df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total"),
+                      F.count(F.lit(1)).alias("distinct_count"))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """The distinct rows of ``df`` (NULL equal to NULL), shuffling little.
-
-    Rows whose 64-bit hash over all columns occurs once are distinct for
-    sure and pass through where they are; only rows whose hash repeats are
-    shuffled and de-duplicated exactly. The repeating hashes are broadcast
-    when their count allows, so with few repeats the full rows never cross
-    the network.
-    """
-    cols = list(df.columns)
-    hashed = df.withColumn("_h", F.xxhash64(*[_hash_input(df, c) for c in cols]))
-    repeating = checked_broadcast(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
-                                  .filter(F.col("_n") > 1).select("_h"))
-    unique = hashed.join(repeating, "_h", "left_anti").drop("_h")
-    repeated = hashed.join(repeating, "_h", "left_semi").drop("_h").dropDuplicates()
-    return unique.unionByName(repeated)
+    """The distinct rows of ``df`` (NULL equal to NULL)."""
+    return df.dropDuplicates()

@@ -2,9 +2,8 @@
 
 The lookup side is first reduced to one row per key (the smallest row of
 each key, so repeated keys can never repeat fact rows and a rerun picks
-the same row). It is broadcast only after its row count has been checked
-against a bound; above the bound the join is an ordinary shuffle join,
-which adaptive execution may still turn into a broadcast at run time.
+the same row). The joins carry no hints: adaptive execution broadcasts the
+lookup when its real size allows, and splits hot keys otherwise.
 """
 
 from __future__ import annotations
@@ -12,39 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows, after reduction to one row per key) that is broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
 def one_row_per_key(dim: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The lookup reduced to ``key`` plus ``columns``, one deterministic row per key."""
     picked = dim.groupBy(F.col(key)).agg(F.min(F.struct(*[F.col(c) for c in columns])).alias("_v"))
     return picked.select(key, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
-def checked_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def attach(df: DataFrame, df_key: str, dim: DataFrame, dim_key: str,
-           columns: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+           columns: dict[str, str]) -> DataFrame:
     """Left-join ``columns`` (lookup column -> output name) onto ``df`` by key.
 
     Every row of ``df`` is kept exactly once; unmatched or NULL keys get
     NULLs.
     """
     reduced = one_row_per_key(dim, dim_key, list(columns))
-    renamed = reduced.select(F.col(dim_key).alias("_lookup_key"),
-                             *[F.col(src).alias(dst) for src, dst in columns.items()])
-    side = checked_broadcast(renamed, max_rows)
+    side = reduced.select(F.col(dim_key).alias("_lookup_key"),
+                          *[F.col(src).alias(dst) for src, dst in columns.items()])
     joined = df.join(side, df[df_key] == side["_lookup_key"], "left")
     return joined.drop("_lookup_key")
 
 
 def missing_keys(df: DataFrame, df_key: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Rows of ``df`` whose non-NULL key has no lookup row (a left anti join)."""
-    keys = dim.select(F.col(dim_key).alias("_lookup_key")).distinct()
-    side = checked_broadcast(keys)
+    side = dim.select(F.col(dim_key).alias("_lookup_key")).distinct()
     return df.filter(F.col(df_key).isNotNull()).join(side, df[df_key] == side["_lookup_key"], "left_anti")

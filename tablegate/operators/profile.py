@@ -67,11 +67,7 @@ def blank_counts(df: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
-    """``row_count`` and ``duplicate_rows`` = rows minus distinct rows (NaN as NULL).
-
-    Rows are grouped by a hash of all columns first; only rows whose hash
-    repeats are compared in full (see :func:`tablegate.operators.dedup.row_counts`).
-    """
+    """``row_count`` and ``duplicate_rows`` = rows minus distinct rows (NaN as NULL)."""
     cleaned = df.select(*[_clean(df, c).alias(c) for c in df.columns])
     counts = row_counts(cleaned, list(df.columns))
     return counts.select(F.col("total").alias("row_count"),

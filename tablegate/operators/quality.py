@@ -117,12 +117,8 @@ def run_checks(df: DataFrame, checks: list[Check], with_ordinal: bool = True) ->
 def duplicate_check(df: DataFrame, keys: list[str], with_distinct: bool = False) -> DataFrame:
     """Key uniqueness as a check result: failures = rows - distinct keys.
 
-    Three rows sharing a key count 2; NULL keys equal each other. Counted
-    with :func:`tablegate.operators.dedup.row_counts`: a group-by on a
-    64-bit hash of the key (partial aggregation collapses a hot key on the
-    map side), with full keys compared only where hashes repeat, so no
-    single task ever holds all distinct keys and wide keys (whole texts)
-    do not cross the shuffle for the distinct majority.
+    Three rows sharing a key count 2; NULL keys equal each other. One
+    group-by on the key counts both, a hot key collapsing on the map side.
     """
     counters = row_counts(df, list(keys))
     name = f"Duplicate check for columns {list(keys)!r}"

@@ -27,15 +27,14 @@ from pyspark.sql import functions as F
 from tablegate.sources.workspace import checkpoint_dir
 
 DEFAULT_BUCKETS = 128
-# Distinct values a ranking window should see at most, and the most buckets used.
+# Distinct values a ranking window should see at most.
 VALUES_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 10_000
 
 
 def bucket_count(distinct_values: int, minimum: int = DEFAULT_BUCKETS) -> int:
-    """Buckets so that each holds about ``VALUES_PER_BUCKET`` distinct values, within bounds."""
+    """Buckets so that each holds about ``VALUES_PER_BUCKET`` distinct values."""
     wanted = -(-distinct_values // VALUES_PER_BUCKET)
-    return max(minimum, min(MAX_BUCKETS, wanted))
+    return max(minimum, wanted)
 
 
 def _bucket_ranges(counts: DataFrame, group: str, buckets: int) -> DataFrame:

@@ -46,11 +46,16 @@ def _fare_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fare_estimate(valid: DataFrame, split_date: dt.date, end_date: dt.date) -> DataFrame:
-    """Fit on valid trips before ``split_date``; predict trips from then to ``end_date``."""
+    """Fit on valid trips before ``split_date``; predict trips from then to ``end_date``.
+
+    Without any known fare to learn from, predictions are NULL.
+    """
     featured, names = _fare_features(valid)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(featured)
-    train = assembled.filter(F.col("pickup_date") < F.lit(split_date)).filter(F.col("fare_amount").isNotNull())
+    train = assembled.filter(F.col("pickup_date") < F.lit(split_date)).filter("fare_amount IS NOT NULL AND NOT isnan(fare_amount)")
     test = assembled.filter(F.col("pickup_date").between(F.lit(split_date), F.lit(end_date)))
+    if train.isEmpty():
+        return test.withColumn("predicted_fare", F.lit(None).cast("double")).select(*FARE_OUTPUT)
     model = LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare",
                              solver="normal", fitIntercept=False, regParam=1e-6).fit(train)
     return model.transform(test).select(*FARE_OUTPUT)
@@ -68,20 +73,22 @@ def _hour_grid(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
 
 
 def hourly_forecast(spark: SparkSession, valid: DataFrame, test_start: dt.date, test_end: dt.date,
-                    training_weeks: int = 8) -> DataFrame:
-    """Forecast each test hour by the mean count of the same weekday and hour in the training weeks.
+                    weekly_weight: float = 0.9) -> DataFrame:
+    """Forecast each test hour by the weighted mean count of the same weekday and hour in all earlier weeks.
 
-    Training covers the ``training_weeks`` whole weeks before ``test_start``;
-    hours without trips count as 0. Averaging several weeks removes most of
-    the noise that copying a single earlier week carries.
+    A week counts ``weekly_weight`` times as much as the one after it, so the
+    recent past leads and stray trips from years ago hardly matter. Hours
+    without trips count as 0 in every week that has trips at all.
     """
     counts = valid.groupBy("pickup_date", "pickup_hour").agg(F.count(F.lit(1)).alias("n"))
-    train_first = test_start - dt.timedelta(days=7 * training_weeks)
-    train = (_hour_grid(spark, train_first, test_start - dt.timedelta(days=1))
-             .join(counts, ["pickup_date", "pickup_hour"], "left")
-             .withColumn("n", F.coalesce("n", F.lit(0))))
+    age = F.floor(F.datediff(F.lit(test_start), "pickup_date") / 7 - F.lit(1e-9))
+    train = (counts.filter(F.col("pickup_date") < F.lit(test_start))
+             .withColumn("week", age).withColumn("weight", F.pow(F.lit(weekly_weight), F.col("week"))))
+    weeks = train.select("week", "weight").distinct().agg(F.sum("weight").alias("weights"))
     profile = (train.groupBy(F.dayofweek("pickup_date").alias("dow"), "pickup_hour")
-               .agg(F.avg("n").alias("forecast_count")))
+               .agg(F.sum(F.col("n") * F.col("weight")).alias("weighted"))
+               .crossJoin(F.broadcast(weeks))  # one row
+               .select("dow", "pickup_hour", (F.col("weighted") / F.col("weights")).alias("forecast_count")))
     test = (_hour_grid(spark, test_start, test_end)
             .join(counts, ["pickup_date", "pickup_hour"], "left")
             .withColumn("dow", F.dayofweek("pickup_date")))

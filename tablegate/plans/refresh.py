@@ -249,6 +249,12 @@ def gold_stage(spark: SparkSession, layout: Layout, run_id: str, preview: bool =
 
 # --------------------------------------------------------------------------- runs
 
+def _check_gate(summary: dict) -> None:
+    if summary["quality_status"] != "PASS":
+        raise QualityGateError(
+            f"silver quality report failed {summary['failed_checks']} of {summary['total_checks']} checks")
+
+
 def _run_stage(spark, stage, source, layout, run_id, results_table, gate):
     if stage == "bronze":
         return bronze_stage(spark, source, layout, run_id)
@@ -256,9 +262,8 @@ def _run_stage(spark, stage, source, layout, run_id, results_table, gate):
         return silver_stage(spark, layout, run_id)
     if stage == "quality":
         summary = quality_stage(spark, layout, run_id, results_table=results_table)
-        if gate and summary["quality_status"] != "PASS":
-            raise QualityGateError(
-                f"silver quality report failed {summary['failed_checks']} of {summary['total_checks']} checks")
+        if gate:
+            _check_gate(summary)
         return {"quality_report": 1, "summary": summary}
     return gold_stage(spark, layout, run_id)
 
@@ -281,6 +286,7 @@ def full_refresh(spark: SparkSession, source: str, layout: Layout, run_id: str |
     started alone on the stored output of the one before.
     """
     run_id = run_id or uuid.uuid4().hex
+    write_json_marker(spark, layout.state("options"), {"gate": fail_on_quality})
     done = {}
     for stage in STAGES[STAGES.index(start_at):STAGES.index(stop_after) + 1]:
         done[stage] = _run_stage(spark, stage, source, layout, run_id, results_table, fail_on_quality)
@@ -314,17 +320,21 @@ def resume_refresh(spark: SparkSession, source: str, layout: Layout,
     """Finish an interrupted refresh so the stored tables equal an uninterrupted run.
 
     Finished stages of the interrupted run are kept; the first unfinished
-    stage and every later one run again under that run's id.
+    stage and every later one run again under that run's id. A quality gate
+    that the refresh was started with still holds.
     """
+    gate = (read_json_marker(spark, layout.state("options")) or {}).get("gate", False)
     start, run_id = first_stage_to_run(spark, layout)
     states = stage_states(spark, layout)
     run_id = run_id or uuid.uuid4().hex
     done = {}
     for stage in STAGES:
         if start is not None and STAGES.index(stage) >= STAGES.index(start):
-            done[stage] = _run_stage(spark, stage, source, layout, run_id, results_table, False)
+            done[stage] = _run_stage(spark, stage, source, layout, run_id, results_table, gate)
         else:
             done[stage] = states[stage]["counts"]
+            if gate and stage == "quality":
+                _check_gate(done[stage]["summary"])
     return _flatten(done)
 
 

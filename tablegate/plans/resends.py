@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.operators.conform import match_by_name
-from tablegate.operators.lookup import checked_broadcast
 from tablegate.operators.rules import REASON_COLUMN
 from tablegate.plans import gold, refresh, trips
 from tablegate.plans.inputs import TRIP_RECORDS, TRIP_RESENDS, silver_trips, table_path
@@ -56,16 +55,15 @@ def _flagged(df: DataFrame, other: DataFrame, cols: list[str], flag: str) -> Dat
 
 
 def delivered_keys(delivered: DataFrame, prefix: str = "_k_") -> DataFrame:
-    """Distinct natural keys of a delivery, renamed with ``prefix``, broadcast when their count allows."""
-    keys = delivered.select(*[F.col(c).alias(f"{prefix}{c}") for c in SILVER_TRIP_KEY]).distinct()
-    return checked_broadcast(keys)
+    """Distinct natural keys of a delivery, renamed with ``prefix``."""
+    return delivered.select(*[F.col(c).alias(f"{prefix}{c}") for c in SILVER_TRIP_KEY]).distinct()
 
 
 def sharing_a_key(existing: DataFrame, delivered: DataFrame) -> DataFrame:
     """Existing rows whose natural key occurs in the delivery (NULL equal to NULL).
 
-    The delivery's distinct keys are broadcast after a size check, so the
-    large existing table is scanned without being shuffled.
+    Only the delivery's distinct keys take part, which adaptive execution
+    broadcasts while they are small.
     """
     keys = delivered_keys(delivered)
     return existing.join(keys, _null_safe_match(existing, keys, SILVER_TRIP_KEY, "_k_"), "left_semi")
@@ -103,33 +101,36 @@ def append_to_bronze(spark: SparkSession, source: str, layout: Layout, run_id: s
     """Append one delivered file to bronze, once, reconciling its layout.
 
     Columns are matched by name ignoring case and cast to the bronze types;
-    lineage is stamped on the scan. A state file per delivered file records
-    the append, and before appending the bronze table is checked for rows
-    already carrying this file's URI, so reruns (also after a stop between
-    the append and the state file) add the rows once in total. Returns the
-    number of rows appended by this call.
+    lineage is stamped on the scan. A state file per delivery records the
+    append to this run of the bronze table, so a rebuilt bronze takes the
+    delivery again. After a stop, only the rows that have not landed yet are
+    added, so reruns add each row once in total. Returns the number of rows
+    appended by this call.
     """
     run_id = run_id or uuid.uuid4().hex
     name = source.rstrip("/").rsplit("/", 1)[-1]
     # Keyed by the full path, so same-named deliveries from different folders stay apart.
     marker = layout.state(f"append-{name}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}")
     state = read_json_marker(spark, marker)
-    if state and state.get("state") == "done":
+    bronze_run = (read_json_marker(spark, layout.state("bronze")) or {}).get("run")
+    if state and state.get("state") == "done" and state.get("bronze_run") == bronze_run:
         return 0
     bronze = read_table(spark, layout.bronze, layout.fmt)
     delivered = with_lineage(spark.read.parquet(source))
-    uri = delivered.select("source_file").limit(1).collect()
-    if uri:
-        landed = bronze.filter(F.col("source_file") == uri[0][0]).limit(1).count()
-        if landed:
-            write_json_marker(spark, marker, {"run": run_id, "state": "done", "file": uri[0][0]})
-            return 0
+    appended = match_by_name(delivered, bronze.schema)
+    landed = bronze.join(delivered.select("source_file").distinct(), "source_file", "left_semi").select(bronze.columns)
+    if not landed.isEmpty():
+        rest = appended.drop("ingest_timestamp").exceptAll(landed.drop("ingest_timestamp"))
+        appended = rest.withColumn("ingest_timestamp", F.current_timestamp()).select(bronze.columns)
+        # Stored first: the rows to add may not be read from the table while it is written to.
+        missing = layout.work(f"append-{run_id}")
+        write_table(appended, missing, layout.fmt)
+        appended = read_table(spark, missing, layout.fmt)
     write_json_marker(spark, marker, {"run": run_id, "state": "started"})
     obs = Observation(f"append-{name}")
-    appended = match_by_name(delivered, bronze.schema).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_table(appended, layout.bronze, layout.fmt, mode="append")
+    write_table(appended.observe(obs, F.count(F.lit(1)).alias("rows")), layout.bronze, layout.fmt, mode="append")
     n = int(obs.get.get("rows") or 0)
-    write_json_marker(spark, marker, {"run": run_id, "state": "done", "rows": n})
+    write_json_marker(spark, marker, {"run": run_id, "state": "done", "rows": n, "bronze_run": bronze_run})
     return n
 
 
@@ -146,7 +147,8 @@ def bronze_append_resends(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- silver merge
 
 def _with_source(df: DataFrame) -> DataFrame:
-    name = F.regexp_extract(F.col("source_file"), r"([^/]+?)(\.parquet)?$", 1)
+    # A table is a file or a folder of part files; either way the first name ending in .parquet is the table's.
+    name = F.regexp_extract(F.col("source_file"), r"([^/]+?)(\.parquet(/.*)?)?$", 1)
     return df.withColumn(SOURCE_TABLE, name)
 
 
@@ -161,7 +163,7 @@ def merge_resends(existing: DataFrame, delivered: DataFrame) -> tuple[DataFrame,
     match = _null_safe_match(existing, right, SILVER_TRIP_KEY, "_k_")
     kept = existing.join(right, match, "left_anti")
     removed = existing.join(right, match, "left_semi")
-    inserted = delivered.dropDuplicates([c for c in delivered.columns if c not in ("ingest_timestamp",)])
+    inserted = delivered.dropDuplicates([c for c in delivered.columns if c not in ("ingest_timestamp", "source_file")])
     return kept.unionByName(inserted), removed, inserted
 
 
@@ -171,9 +173,16 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
     The merged tables are staged under the root first and then copied over
     the stored ones, so no table is overwritten while it is being read. The
     pickup days of removed and inserted valid rows are stored as well, for
-    the incremental gold refresh.
+    the incremental gold refresh. A merge that stopped while copying is
+    finished from its staged result before anything else.
     """
     run_id = run_id or uuid.uuid4().hex
+    silver_run = (read_json_marker(spark, layout.state("silver")) or {}).get("run")
+    last = read_json_marker(spark, layout.state("merge")) or {}
+    if last.get("state") == "staged" and last.get("silver_run") == silver_run:
+        _store_merged(spark, layout, last)
+        if last["source"] == source:
+            return {"stage": last["stage"]}
     existing = refresh.stored_silver_with_reason(spark, layout)
     delivered = trips.tagged(trips.to_silver(with_lineage(spark.read.parquet(source)), lineage=True))
     merged, removed, inserted = merge_resends(existing, delivered)
@@ -182,13 +191,20 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
                .select("pickup_date").distinct())
     run_concurrently(lambda: write_table(merged, f"{stage}/silver", layout.fmt),
                      lambda: write_table(touched, f"{stage}/touched_days", layout.fmt))
-    staged = read_table(spark, f"{stage}/silver", layout.fmt)
+    merge = {"run": run_id, "state": "staged", "stage": stage, "source": source, "silver_run": silver_run}
+    write_json_marker(spark, layout.state("merge"), merge)
+    _store_merged(spark, layout, merge)
+    return {"stage": stage}
+
+
+def _store_merged(spark: SparkSession, layout: Layout, merge: dict) -> None:
+    """Copy a staged merge over the stored silver tables and record that it is done."""
+    staged = read_table(spark, f"{merge['stage']}/silver", layout.fmt)
     run_concurrently(
         lambda: write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), layout.silver_valid,
                             layout.fmt),
         lambda: write_table(staged.filter(F.col(REASON_COLUMN) != ""), layout.silver_rejected, layout.fmt))
-    write_json_marker(spark, layout.state("merge"), {"run": run_id, "state": "done", "stage": stage})
-    return {"stage": stage}
+    write_json_marker(spark, layout.state("merge"), merge | {"state": "done"})
 
 
 def silver_upsert_resends(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,7 +226,7 @@ def refresh_daily_revenue(spark: SparkSession, layout: Layout, touched_days: Dat
     without valid trips loses its row. The new table is staged, then copied
     over the stored one.
     """
-    days = checked_broadcast(touched_days.select("pickup_date").distinct())
+    days = touched_days.select("pickup_date").distinct()
     valid = read_table(spark, layout.silver_valid, layout.fmt)
     recomputed = gold.daily_revenue(valid.join(days, "pickup_date", "left_semi"))
     stored = read_table(spark, layout.gold("daily_revenue"), layout.fmt)

@@ -41,8 +41,9 @@ def read_with_lineage(spark: SparkSession, path: str, schema: StructType | None
 def file_statistics(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Name, size on storage and row count of each file under ``paths``.
 
-    Counts come from one distributed aggregate over each scan's ``_metadata``
-    column; no column data is read. Paths that do not exist are skipped.
+    The files are listed first, so one without rows is reported with 0. Counts
+    come from one distributed aggregate over each scan's ``_metadata`` column;
+    no column data is read. Paths that do not exist are skipped.
     Schemas of different paths may differ, since only metadata is selected.
     """
     frames = []
@@ -52,14 +53,12 @@ def file_statistics(spark: SparkSession, paths: list[str]) -> DataFrame:
         p = jvm_path(path)
         if not p.getFileSystem(conf).exists(p):
             continue
-        frames.append(
-            spark.read.parquet(path)
-            .select(F.col("_metadata.file_path").alias("file_path"),
-                    F.col("_metadata.file_name").alias("file_name"),
-                    F.col("_metadata.file_size").alias("size_bytes"))
-            .groupBy("file_path", "file_name", "size_bytes")
-            .agg(F.count(F.lit(1)).alias("row_count"))
-        )
+        meta = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_size").alias("size_bytes")]
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select(*meta)
+        counts = spark.read.parquet(path).select(meta[0]).groupBy("file_path").agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(listed.join(counts, "file_path", "left")
+                      .withColumn("row_count", F.coalesce("row_count", F.lit(0).cast("bigint"))))
     if not frames:
         return spark.createDataFrame([], "file_path string, file_name string, size_bytes bigint, row_count bigint")
     out = frames[0]

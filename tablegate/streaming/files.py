@@ -17,9 +17,26 @@ from pyspark.sql.types import StructType
 from tablegate.sources.files import with_lineage
 
 
+def table_folder(spark: SparkSession, folder: str, glob: str | None) -> tuple[str, str | None]:
+    """Where to read: ``folder`` and ``glob``, or the folder that ``glob`` names if a table is kept as part files."""
+    if glob:
+        where = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{glob}")
+        files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.exists(where) and files.getFileStatus(where).isDirectory():
+            return where.toString(), None
+    return folder, glob
+
+
+def landed_schema(spark: SparkSession, folder: str, glob: str) -> StructType:
+    """The schema in the footer of a file that has landed."""
+    folder, names = table_folder(spark, folder, glob)
+    return spark.read.option("pathGlobFilter", names or "*").parquet(folder).schema
+
+
 def file_stream(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
                 max_files_per_trigger: int | None = None, lineage: bool = True) -> DataFrame:
     """Parquet files landing in ``folder`` (optionally only names matching ``glob``) as a stream."""
+    folder, glob = table_folder(spark, folder, glob)
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)

@@ -29,7 +29,7 @@ from tablegate.plans.resends import SOURCE_TABLE, _null_safe_match, _with_source
 from tablegate.plans.trips import RAW_TRIP_KEY, SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY
 from tablegate.sources.tables import is_complete, read_table, run_concurrently, write_table
 from tablegate.sources.workspace import run_folder
-from tablegate.streaming.files import append_files, file_stream, for_each_batch
+from tablegate.streaming.files import append_files, file_stream, for_each_batch, landed_schema
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def ingest_bronze(spark: SparkSession, landing: str, glob: str, layout: StreamLa
     The schema is declared from a landed file's footer before the stream
     starts; ``ingest_timestamp`` is the time of the batch that wrote a row.
     """
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
+    schema = landed_schema(spark, landing, glob)
     stream = file_stream(spark, landing, schema, glob, max_files_per_trigger)
     return append_files(stream, layout.bronze, layout.checkpoint("bronze"), "bronze_ingest", max_records_per_file,
                         trigger)
@@ -161,7 +161,7 @@ def dedup_raw(spark: SparkSession, landing: str, glob: str, layout: StreamLayout
     Seen keys are kept in the state store (use the RocksDB provider for large
     key sets); NULL keys equal each other.
     """
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
+    schema = landed_schema(spark, landing, glob)
     stream = file_stream(spark, landing, schema, glob, lineage=False)
     return append_files(stream.dropDuplicates(RAW_TRIP_KEY), layout.table("trips_dedup"),
                         layout.checkpoint("trips_dedup"), "trips_dedup", trigger=trigger)
@@ -204,7 +204,7 @@ def _merged(spark: SparkSession, valid_path: str, rejected_path: str, batch: Dat
 def upsert_resends(spark: SparkSession, landing: str, glob: str, silver: Layout,
                    max_files_per_trigger: int | None = None, trigger: dict | None = None):
     """Stream a later delivery and merge it into the stored silver tables batch by batch."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(landing).schema
+    schema = landed_schema(spark, landing, glob)
     stream = trips.tagged(trips.to_silver(file_stream(spark, landing, schema, glob, max_files_per_trigger),
                                           lineage=True))
 
@@ -257,19 +257,14 @@ def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(layout.table("quality_counters")).orderBy("ordinal")
 
 
-def stream_daily_revenue_watermark(spark: SparkSession, folder: str, rows_per_file: int | None = None,
-                                   batches: int = 60) -> DataFrame:
+def stream_daily_revenue_watermark(spark: SparkSession, folder: str, rows_per_file: int = 5_000_000) -> DataFrame:
     """Daily revenue finalised per day behind a pickup-time watermark.
 
-    Bronze is written in arrival order in files of ``rows_per_file`` rows
-    (by default the delivery's row count split into about ``batches``
-    files; the count comes from Parquet footers), and the stream reads one
-    file per batch, so the watermark advances as the delivery is replayed.
+    Bronze is written in arrival order in files of at most ``rows_per_file``
+    rows, and the stream reads one file per batch, so the watermark advances
+    as the delivery is replayed.
     Days still open when the input ends are not emitted.
     """
-    if rows_per_file is None:
-        rows = spark.read.parquet(table_path(folder, TRIP_RECORDS)).count()
-        rows_per_file = max(100, rows // batches)
     layout = _bronze_and_silver(spark, folder, "stream_daily_revenue_watermark", rows_per_file)
     finalise_daily_revenue(spark, layout)
     return spark.read.parquet(layout.table("daily_revenue_final")).orderBy("pickup_date")

@@ -75,10 +75,10 @@ def test_distinct_rows_matches_distinct(spark):
 
 
 def test_quantile_buckets_grow_with_distinct_values():
-    from tablegate.operators.quantiles import MAX_BUCKETS, bucket_count
+    from tablegate.operators.quantiles import bucket_count
     assert bucket_count(10) == 128
     assert bucket_count(500_000_000) == 500
-    assert bucket_count(10 ** 12) == MAX_BUCKETS
+    assert bucket_count(10 ** 12) == 1_000_000
 
 
 def test_exact_quantiles_match_brute_force_with_few_buckets(spark):
