@@ -29,7 +29,7 @@ LIKENESS = 80
 SHARED_BITS, COMMON_BITS = 27, 24
 COMMON = 16
 SIGNATURE_BITS = 4096
-#: Documents compared in one task; larger tiles are cut into parts, and each pair of parts is compared.
+#: Documents compared at a time; larger tiles are cut into parts.
 TILE_DOCUMENTS = 4000
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -186,23 +186,8 @@ def linked_pairs(ids: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]
     return links
 
 
-def _links(candidates: DataFrame) -> DataFrame:
-    """(a, b): set ids whose links connect all sets that links connect."""
-    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / LIKENESS)))
-    met = (candidates.select("set_id", "n_shingles", F.explode("rare").alias("rare")).distinct()
-           .select("set_id", "rare", F.explode(F.array(band, band - 1)).alias("band")))
-    first = met.groupBy("rare", "band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
-    tiles = components(met.join(first, ["rare", "band"]).select(F.col("set_id").alias("a"), F.col("first").alias("b")))
-
-    parts = F.ceil(F.col("count") / (TILE_DOCUMENTS // 2)).cast("int")
-    sizes = tiles.groupBy("root").count().select("root", F.when(F.col("count") > TILE_DOCUMENTS, parts).otherwise(1).alias("parts"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(
-        F.least(k, own).alias("low"), F.greatest(k, own).alias("high")))
-    tiled = (candidates.where("rare IS NOT NULL").select("set_id", "shingles").dropDuplicates(["set_id"])
-             .join(tiles.join(sizes, "root").withColumnRenamed("id", "set_id"), "set_id")
-             .select("set_id", "shingles", "root", F.explode(pairs).alias("pair")))
-
+def _compared(tiled: DataFrame, *tile: str) -> DataFrame:
+    """Links (a, b) between the sets of ``tiled`` (set_id, shingles) that agree on the columns ``tile``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, ids, sets = None, [], []
 
@@ -221,10 +206,57 @@ def _links(candidates: DataFrame) -> DataFrame:
         if ids:
             yield found()
 
-    return (tiled.select(F.xxhash64("root", "pair").alias("tile"), "set_id", "shingles")
+    return (tiled.select(F.xxhash64(*tile).alias("tile"), "set_id", "shingles")
             .repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long"))
 
 
+def _links(candidates: DataFrame) -> DataFrame:
+    """(a, b): set ids whose links connect all sets that links connect.
+
+    A large tile is cut into parts. Some of its documents go to every part, so
+    the parts of one large group of near copies meet in them. After that, only
+    documents outside the tile's largest group are compared with the other
+    parts, since links within a group add nothing: such a group costs in
+    proportion to its size, not to its square.
+    """
+    band = F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(100 / LIKENESS)))
+    met = (candidates.select("set_id", "n_shingles", F.explode("rare").alias("rare")).distinct()
+           .select("set_id", "rare", F.explode(F.array(band, band - 1)).alias("band")))
+    first = met.groupBy("rare", "band").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    tiles = components(met.join(first, ["rare", "band"]).select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+
+    parts = F.ceil(F.col("count") / (TILE_DOCUMENTS // 2)).cast("int")
+    sizes = tiles.groupBy("root").count().select(
+        "root", "count", F.when(F.col("count") > TILE_DOCUMENTS, parts).otherwise(1).alias("parts"))
+    tiles = tiles.join(sizes, "root").withColumnRenamed("id", "set_id").withColumn(
+        "part", F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int"))
+    sets = candidates.where("rare IS NOT NULL").select("set_id", "shingles").dropDuplicates(["set_id"])
+
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    common = F.pmod(F.xxhash64("set_id", F.lit("common")), F.col("count")) < max(TILE_DOCUMENTS // 8, 1)
+    first = tiles.select("set_id", "root", F.explode(F.when(common, every).otherwise(F.array("part"))).alias("part"))
+    links = _compared(sets.join(first, "set_id"), "root", "part")
+    if sizes.where("parts > 1").isEmpty():
+        return links
+
+    links = stored(links, "near-duplicates")
+    groups = components(links).select(F.col("id").alias("set_id"), F.col("root").alias("group"))
+    large = (tiles.where("parts > 1").join(groups, "set_id", "left")
+             .withColumn("group", F.coalesce("group", "set_id")))
+    largest = (large.groupBy("root", "group").agg(F.count("*").alias("own"))
+               .groupBy("root").agg(F.max(F.struct("own", "group")).alias("largest"), F.sum("own").alias("all"))
+               .select("root", F.col("largest.group").alias("largest"),
+                       F.ceil((F.col("all") - F.col("largest.own")) / (TILE_DOCUMENTS // 2)).cast("int").alias("others"))
+               .where("others > 0"))
+    # Tile (other, part) holds one share of the documents outside the largest group, and one part of all.
+    other = F.pmod(F.xxhash64("set_id", F.lit("other")), F.col("others")).cast("int")
+    met = F.transform(F.sequence(F.lit(0), F.col("others") - 1), lambda k: F.struct(k.alias("other"), F.col("part").alias("part")))
+    meets = F.transform(every, lambda k: F.struct(other.alias("other"), k.alias("part")))
+    places = F.when(F.col("group") == F.col("largest"), met).otherwise(F.array_distinct(F.concat(met, meets)))
+    rest = large.join(largest, "root").select("set_id", "root", F.explode(places).alias("place"))
+    return links.union(_compared(sets.join(rest, "set_id"), "root", "place"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, text_id (hash of the text), n_shingles and component_id of every document.
 

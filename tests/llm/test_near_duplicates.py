@@ -41,6 +41,20 @@ def test_large_tiles_are_cut_into_parts_without_losing_links(spark, monkeypatch)
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in found) == brute_force(rows)
 
 
+def test_several_groups_in_a_large_tile_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE_DOCUMENTS", 8)
+    base, rows = prose(8, 80).split(), []
+    for k in range(90):  # one large group, and small ones that share most, but not enough, of its words
+        words = list(base)
+        for at in range(2 if k > 30 else 0):
+            words[at * 16 + 8] = f"own{k // 15}"
+        rows.append((k, " ".join([*words, f"x{k}"])))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = brute_force(rows)
+    assert len({component for _, _, component in expected}) > 2
+    assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in found) == expected
+
+
 def test_one_document_of_each_group_stays_with_all_columns(odd, empty):
     left = near_duplicates.one_of_each(odd)
     assert left.columns == odd.columns
