@@ -14,7 +14,9 @@ All three can be produced from one hourly partial aggregate
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablegate.functions.columns import round_half_up
 from tablegate.operators import kpi
 from tablegate.plans.inputs import valid_trips
 from tablegate.plans.trips import round_sql, silver_sql
@@ -135,3 +137,40 @@ SELECT *, {round_sql("total_revenue / nullif(total_miles, 0)")} AS revenue_per_m
        {round_sql("total_revenue / nullif(total_minutes / 60e0, 0)")} AS revenue_per_hour
 FROM sums ORDER BY pickup_date
 """
+
+
+def revenue_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue of the seven days up to each day, against the seven days before those.
+
+    Each day's totals are added to the fourteen days that they count for, so
+    days without trips need no rows of their own.
+    """
+    days = valid_trips(spark, folder).groupBy("pickup_date").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    ahead = days.select("trips", "revenue", F.posexplode(
+        F.sequence("pickup_date", F.date_add("pickup_date", 13))).alias("age", "pickup_date"))
+    recent = F.col("age") < 7
+    sums = ahead.groupBy("pickup_date").agg(
+        F.min("age").alias("youngest"), F.sum(F.when(recent, F.col("trips"))).alias("trips_7d"),
+        round_half_up(F.sum(F.when(recent, F.col("revenue")))).alias("revenue_7d"),
+        round_half_up(F.coalesce(F.sum(F.when(~recent, F.col("revenue"))), F.lit(0.0))).alias("prior_revenue_7d"))
+    prior = F.col("prior_revenue_7d")
+    return (sums.where("youngest = 0").drop("youngest")
+            .withColumn("revenue_change", F.when(prior != 0, (F.col("revenue_7d") - prior) / prior))
+            .orderBy("pickup_date"))
+
+
+REVENUE_TREND_WEEKLY_SQL = f"""
+WITH {silver_sql()}, days AS (
+  SELECT pickup_date, count(*) AS trips, sum(total_amount) AS revenue FROM valid GROUP BY 1
+), weeks AS (
+  SELECT pickup_date,
+         CAST(sum(trips) OVER (ORDER BY pickup_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS trips_7d,
+         {round_sql("sum(revenue) OVER (ORDER BY pickup_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)")} AS now,
+         {round_sql("coalesce(sum(revenue) OVER (ORDER BY pickup_date RANGE BETWEEN INTERVAL 13 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING), 0)")} AS prior
+  FROM days
+)
+SELECT pickup_date, trips_7d, now AS revenue_7d, prior AS prior_revenue_7d,
+       CASE WHEN prior <> 0 THEN (now - prior) / prior END AS revenue_change
+FROM weeks ORDER BY 1
+"""

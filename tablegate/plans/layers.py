@@ -48,6 +48,14 @@ def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, layout.report, "json", schema=refresh.REPORT_SCHEMA)
 
 
+def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, silver and the quality report, of which the summary is printed and returned."""
+    summary = silver_quality_report(spark, folder).select("summary.*")
+    for line in summary.toJSON().collect():  # one row
+        print(line)
+    return summary
+
+
 def quality_results_table(spark: SparkSession, folder: str) -> DataFrame:
     """The report's check results stored as a table beside the JSON report."""
     layout = new_layout(spark, "quality_results_table")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import clock_to_instant, local_date, round_half_up
+from tablegate.functions.columns import clock_to_instant, local_date, nan_to_null, round_half_up
 from tablegate.operators import kpi
 from tablegate.plans.inputs import raw_trips, valid_trips
 from tablegate.plans.trips import CLOCK_ZONE, round_sql, silver_sql
@@ -33,6 +33,45 @@ def payment_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
             .orderBy("pickup_date", "payment_type"))
 
 
+#: What a trip's charged total is made of.
+FARE_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+              "congestion_surcharge", "Airport_fee"]
+
+
+def fare_component_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw trips whose charged total equals, or differs from, the sum of its parts, per vendor and payment type.
+
+    Without a fare or a total a trip is unchecked; other missing parts count
+    as nothing. Differences are summed in whole cents.
+    """
+    raw = raw_trips(spark, folder)
+    parts = F.lit(0.0)
+    for c in FARE_PARTS:
+        parts = parts + F.coalesce(nan_to_null(c), F.lit(0.0))
+    known = nan_to_null("fare_amount").isNotNull() & nan_to_null("total_amount").isNotNull()
+    cents = F.when(known, F.round((F.col("total_amount") - parts) * 100).cast("bigint"))
+    return (raw.select(F.col("VendorID").alias("vendor_id"), "payment_type", cents.alias("cents"))
+            .groupBy("vendor_id", "payment_type")
+            .agg(F.count(F.lit(1)).alias("trip_count"), F.count_if(F.col("cents") == 0).alias("balanced_count"),
+                 F.count_if(F.col("cents") != 0).alias("unbalanced_count"),
+                 F.count_if(F.col("cents").isNull()).alias("unchecked_count"),
+                 (F.coalesce(F.sum(F.abs("cents")), F.lit(0)) / 100).alias("unexplained_amount")))
+
+
+FARE_COMPONENT_AUDIT_SQL = f"""
+WITH checked AS (
+  SELECT VendorID AS vendor_id, payment_type,
+         CASE WHEN NOT isnan(fare_amount) AND NOT isnan(total_amount) THEN CAST(round((total_amount - (
+           {" + ".join(f"coalesce(CASE WHEN NOT isnan({c}) THEN {c} END, 0)" for c in FARE_PARTS)})) * 100) AS BIGINT) END AS cents
+  FROM trip_records
+)
+SELECT vendor_id, payment_type, count(*) AS trip_count, count(*) FILTER (WHERE cents = 0) AS balanced_count,
+       count(*) FILTER (WHERE cents <> 0) AS unbalanced_count, count(*) FILTER (WHERE cents IS NULL) AS unchecked_count,
+       CAST(coalesce(sum(abs(cents)), 0) AS DOUBLE) / 100 AS unexplained_amount
+FROM checked GROUP BY ALL
+"""
+
+
 def tip_share_by_pickup_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Card-paid valid trips per pickup zone: trips, tips, fares and tips as a share of fares."""
     card = valid_trips(spark, folder).filter(F.col("payment_type") == CARD_PAYMENT)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.columns import round_half_up
+from tablegate.functions.columns import clock_to_instant, round_half_up
 from tablegate.operators import profile
 from tablegate.operators.rules import REASON_COLUMN
 from tablegate.plans import refresh, trips
@@ -161,6 +161,23 @@ def sample_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return raw_trips(spark, folder).limit(n)
 
 
+def silver_sample_rows(spark: SparkSession, folder: str, valid_rows: int = 5, rejected_rows: int = 10) -> DataFrame:
+    """A few stored valid and rejected trips for a first look at both layers."""
+    valid, rejected = _silver_layers(spark, folder, "silver_sample_rows")
+    reason = F.lit(None).cast("string").alias(REASON_COLUMN)
+    return (valid.limit(valid_rows).select(F.lit("valid").alias("layer"), *trips.SILVER_COLUMNS, reason)
+            .unionByName(rejected.limit(rejected_rows)
+                         .select(F.lit("rejected").alias("layer"), *trips.SILVER_COLUMNS, REASON_COLUMN)))
+
+
+def silver_timestamp_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, min, quartiles and max of the pickup and dropoff times of the stored valid trips."""
+    valid, _ = _silver_layers(spark, folder, "silver_timestamp_stats")
+    stats = profile.timestamp_stats(valid, ["pickup_ts", "dropoff_ts"])
+    return stats.select("column_name", "count",
+                        *(clock_to_instant(c).alias(c) for c in ("mean", "min", "p25", "p50", "p75", "max")))
+
+
 # Exact statistics stated in DuckDB SQL, for the numeric raw trip columns.
 _NUMERIC_RAW = ["VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
                 "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",

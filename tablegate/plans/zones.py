@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablegate.functions.columns import local_date, local_hour
 from tablegate.operators import kpi
 from tablegate.operators.dedup import distinct_rows
 from tablegate.operators.lookup import attach, missing_keys
@@ -44,6 +45,41 @@ def zone_daily_demand(spark: SparkSession, folder: str) -> DataFrame:
     return out.orderBy("pickup_date", F.col("pickup_borough").asc_nulls_first())
 
 
+def zone_vehicle_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly departures and arrivals per zone with the day's running balance, to see where vehicles run short.
+
+    Each valid trip counts once where it leaves and once where it arrives, in
+    one scan; the running balance sees at most a zone's 24 hours of a day.
+    """
+    leaves = F.struct(F.col("pickup_date").alias("balance_date"), F.col("pickup_hour").alias("balance_hour"),
+                      F.col("pickup_location_id").alias("location_id"), F.lit(1).alias("leaves"))
+    arrives = F.struct(local_date("dropoff_ts", trips.CLOCK_ZONE).alias("balance_date"),
+                       local_hour("dropoff_ts", trips.CLOCK_ZONE).alias("balance_hour"),
+                       F.col("dropoff_location_id").alias("location_id"), F.lit(0).alias("leaves"))
+    hours = (valid_trips(spark, folder).select(F.inline(F.array(leaves, arrives)))
+             .groupBy("balance_date", "balance_hour", "location_id")
+             .agg(F.sum("leaves").alias("departures"), F.count_if(F.col("leaves") == 0).alias("arrivals"))
+             .withColumn("net_arrivals", F.col("arrivals") - F.col("departures")))
+    so_far = Window.partitionBy("balance_date", "location_id").orderBy("balance_hour")
+    return hours.withColumn("running_balance", F.sum("net_arrivals").over(so_far))
+
+
+ZONE_VEHICLE_BALANCE_SQL = f"""
+WITH {silver_sql()}, moves AS (
+  SELECT pickup_ts AS moment, pickup_location_id AS location_id, 1 AS departures, 0 AS arrivals FROM valid
+  UNION ALL SELECT dropoff_ts, dropoff_location_id, 0, 1 FROM valid
+), hours AS (
+  SELECT CAST(moment AS DATE) AS balance_date, CAST(hour(moment) AS INTEGER) AS balance_hour, location_id,
+         CAST(sum(departures) AS BIGINT) AS departures, CAST(sum(arrivals) AS BIGINT) AS arrivals
+  FROM moves GROUP BY ALL
+)
+SELECT *, arrivals - departures AS net_arrivals,
+       CAST(sum(arrivals - departures) OVER (PARTITION BY balance_date, location_id ORDER BY balance_hour) AS BIGINT)
+         AS running_balance
+FROM hours
+"""
+
+
 def borough_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips, revenue and mean distance between each pickup and dropoff borough."""
     measures = [kpi.count("trip_count"), kpi.total("total_revenue", "total_amount"),

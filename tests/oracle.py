@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["trip_records", "trip_resends", "taxi_zones", "lineitem", "orders", "events", "documents"]
+TABLES = ["trip_records", "trip_resends", "trip_feed", "taxi_zones", "lineitem", "orders", "events", "documents"]
 
 
 def duck(folder: str, sql: str) -> list[tuple]:
