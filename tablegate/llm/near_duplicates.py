@@ -106,7 +106,7 @@ def shared_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
              .repartition(1 << bits, "part").sortWithinPartitions("part")
              .mapInArrow(count, "part int, shared binary, common binary"))
     shared, common = (np.zeros(1 << (width - 3), np.uint8) for width in (SHARED_BITS, COMMON_BITS))
-    for row in parts.toLocalIterator():  # tables of a fixed size, whatever the corpus
+    for row in parts.collect():  # tables of a fixed size, whatever the corpus; all parts are counted at once
         for table, own in ((shared, row["shared"]), (common, row["common"])):
             at = row["part"] * len(own)
             table[at:at + len(own)] = np.frombuffer(own, np.uint8)
