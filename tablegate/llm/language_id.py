@@ -159,7 +159,9 @@ def labelled_passages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[t
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], pa.string()) for k in (0, 1)], ["lang", "passage"])
 
-    return sorted((r["lang"], r["passage"]) for r in known.mapInArrow(cut, "lang string, passage string").collect())
+    # Copies of a chosen text count once, or one text with very many copies would fill the sample.
+    chosen = known.mapInArrow(cut, "lang string, passage string").distinct()
+    return sorted((r["lang"], r["passage"]) for r in chosen.collect())
 
 
 class _Labeller:

@@ -56,3 +56,9 @@ def test_scores_of_odd_rows_and_of_an_unfitted_model(spark, odd, empty):
     labels = spark.createDataFrame([], "doc_id long, label int")
     assert {r["score"] for r in quality.score(odd, quality.fit(quality.labelled_ngrams(odd, labels))).collect()} == {0.5}
     assert quality.score(empty, model).count() == 0
+
+
+def test_copies_of_a_text_are_learned_from_once(spark):
+    docs = spark.createDataFrame([(k, "kaban lodor mifel", "xx") for k in range(50)] + [(50, "über straße", "yy")],
+                                 "doc_id long, text string, lang string")
+    assert language_id.labelled_passages(docs) == [("xx", "kaban lodor mifel"), ("yy", "über straße")]
