@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablegate.llm.corpus import documents, stored
 
-#: Shorter lines are never dropped: headings and exclamations repeat without being copies.
+#: Shorter lines go only if they repeat exactly: one other word makes a different line of them.
 LEAST_WORDS = 8
 
 #: Bits of a word's hash: sums of them over a line of millions of words still fit a long.
@@ -23,11 +23,11 @@ _WORD_BITS = (1 << 40) - 1
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line long enough to be dropped: its text, hash, words and place (doc_id, text_id, line)."""
+    """Each line that is not blank: its text, hash, words and place (doc_id, text_id, line)."""
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"),
                         F.posexplode(F.split("text", "\n", -1)).alias("line", "own"))
+            .where(F.ltrim("own", F.lit(" \t\r\f\v")) != "")
             .withColumn("words", F.length("own") - F.length(F.replace("own", F.lit(" "), F.lit(""))) + 1)
-            .where(F.col("words") >= LEAST_WORDS)
             .select("own", "words", F.xxhash64("own").alias("line_id"), F.struct("doc_id", "text_id", "line").alias("place")))
 
 
@@ -48,8 +48,9 @@ def _variants(lines: DataFrame) -> DataFrame:
     behind it from its end, so each is a running sum and long lines cost no
     more per word than short ones.
     """
-    words = lines.select("line_id", "place", F.posexplode(F.split("own", " ", -1)).alias("at", "word"),
-                         F.size(F.split("own", " ", -1)).alias("words"))
+    # Counted before the words are dealt out, or each word would split its whole line again.
+    words = (lines.select("line_id", "place", "own", F.size(F.split("own", " ", -1)).alias("words"))
+             .select("line_id", "place", "words", F.posexplode(F.split("own", " ", -1)).alias("at", "word")))
     words = words.select("line_id", "place", "at", "words",
                          F.xxhash64("word", "at").bitwiseAND(_WORD_BITS).alias("head"),
                          F.xxhash64("word", F.col("words") - F.col("at")).bitwiseAND(_WORD_BITS).alias("tail"))
@@ -77,14 +78,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row per line to drop: doc_id, text_id, line (from 0), the earlier doc_id and line it repeats, and ``edited``.
 
     Lines are in order of doc_id, NULL first, then of the text's hash and the
-    line's number. A line goes if any earlier line equals it or differs in one
-    word, whether that one stays or not. Lines of fewer than eight words stay,
-    as do NULL and empty texts; rows repeated with id and text count as one.
+    line's number. A line goes if any earlier line equals it or, where both
+    have eight words or more, differs in one word, whether that one stays or
+    not. Blank lines stay, as do NULL and empty texts; rows repeated with id
+    and text count as one.
     """
-    places = stored(_lines(docs).select("line_id", "place", _halves("own", "words").alias("halves")), "lines")
-    lines = stored(places.groupBy("line_id").agg(F.min("place").alias("place"), F.first("halves").alias("halves")), "lines")
-    partners = _with_partner(lines).join(lines.select("line_id", "place"), "line_id")
-    texts = stored(_lines(docs).select("line_id", "place", "own").join(partners, ["line_id", "place"]).distinct(), "lines")
+    halves = F.when(F.col("words") >= LEAST_WORDS, _halves("own", "words"))
+    places = stored(_lines(docs).select("line_id", "place", halves.alias("halves")), "lines")
+    lines = stored(places.groupBy("line_id").agg(F.min("place").alias("place"), F.first("halves").alias("halves"),
+                                                 F.count("*").alias("rows")), "lines")
+    long = lines.where("halves IS NOT NULL")
+    partners = _with_partner(long).join(long.select("line_id", "place"), "line_id")
+    texts = stored(_lines(docs).where(F.col("words") >= LEAST_WORDS).select("line_id", "place", "own")
+                   .join(partners, ["line_id", "place"]).distinct(), "lines")
 
     variants = _variants(texts)
     first = variants.groupBy("key").agg(F.min(F.struct("place", "line_id")).alias("first"), F.count("*").alias("rows")).where("rows > 1")
@@ -99,7 +105,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .join(texts.select(F.col("line_id").alias("earlier_id"), F.col("own").alias("other")), "earlier_id")
             .where(same).select("line_id", "earlier"))
 
-    kept = lines.select("line_id", F.col("place").alias("first")).join(near, "line_id", "left")
+    kept = (lines.select("line_id", "rows", F.col("place").alias("first")).join(near, "line_id", "left")
+            .where(F.col("earlier").isNotNull() | (F.col("rows") > 1)).drop("rows"))
     return (places.select("line_id", "place").join(kept, "line_id")
             .where(F.col("earlier").isNotNull() | (F.col("place") != F.col("first")))
             .withColumn("from", F.when(F.col("place") != F.col("first"), F.col("first")).otherwise(F.col("earlier")))

@@ -21,14 +21,20 @@ def test_dropped_lines_equal_a_comparison_with_all_earlier_lines(spark):
     for doc_id, text in docs:
         for k, own in enumerate(text.split("\n")):
             words = own.split(" ")
-            if len(words) >= 8:
-                if any(within_one_word(words, other) for other in earlier):
-                    want[doc_id, k] = words not in earlier
+            if words in earlier or len(words) >= 8 and any(len(other) >= 8 and within_one_word(words, other) for other in earlier):
+                want[doc_id, k] = words not in earlier
+            if own:
                 earlier.append(words)
     found = line_dedup.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["line"]): r["edited"] for r in found} == want
 
 
+def test_short_lines_go_only_if_they_repeat_exactly(spark):
+    docs = [(1, "All rights reserved.\n\n \t\nAll rights kept."), (2, "new\n\n \t\nAll rights reserved."), (3, "All rights reserved.")]
+    left = line_dedup.without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [docs[0], (2, "new\n\n \t")]
+
+
 def test_odd_rows_keep_their_columns_and_lose_only_repeated_lines(odd, odd_rows, empty):
     left = line_dedup.without_repeated_lines(odd)
     assert left.columns == odd.columns
