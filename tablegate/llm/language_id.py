@@ -30,8 +30,8 @@ TRAINING_DOCUMENTS = 600
 #: Passages taken from each of them, at places spread over the whole text, and words in each.
 PASSAGES, PASSAGE_WORDS = 8, 16
 EPOCHS = 3
-#: Score under which a text counts as being in none of the learned languages.
-LEAST_SCORE = 0.3
+#: Share of familiar words under which a text counts as being in none of the learned languages.
+LEAST_FAMILIAR = 0.5
 REMEMBERED_WORDS = 500_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -95,7 +95,7 @@ def forward_backward(evidence: np.ndarray, transitions: np.ndarray) -> tuple[np.
 
 
 def fit(passages: list[tuple[str, str]], epochs: int = EPOCHS, rate: float = 0.3) -> dict | None:
-    """Languages, feature weights and transitions learned from (language, passage) pairs; None without any.
+    """Languages, feature weights, transitions and features met, learned from (language, passage) pairs; None without any.
 
     Passages of different documents are chained at random, which shows the
     model how often a text goes on in its language and how often it switches.
@@ -136,7 +136,9 @@ def fit(passages: list[tuple[str, str]], epochs: int = EPOCHS, rate: float = 0.3
             gradient = (pairs - seen) / len(truth)
             move_squares += gradient ** 2
             moves -= rate * gradient / np.sqrt(move_squares)
-    return {"languages": languages, "weights": weights, "transitions": moves}
+    met = np.zeros(1 << TABLE_BITS, bool)
+    met[flat[1:]] = True  # the first is that of no word
+    return {"languages": languages, "weights": weights, "transitions": moves, "met": met}
 
 
 def labelled_passages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
@@ -169,22 +171,37 @@ class _Labeller:
 
     def __init__(self, model: dict | None):
         self.model = model
-        self.words, self.evidence = _Words(), None
+        self.words, self.evidence, self.familiar = _Words(), None, None
 
-    def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-        if self.model is None:
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        names, scores = [], []
+    def _numbers(self, texts: pa.Array) -> Iterator[list[np.ndarray]]:
+        """Word numbers of the texts, some texts at a time, once what the model knows of these words is remembered."""
         for at in range(0, len(texts), 500):
             if self.words.size > REMEMBERED_WORDS:
-                self.words, self.evidence = _Words(), None
+                self.words, self.evidence, self.familiar = _Words(), None, None
             own = [self.words.numbers(text.as_py()) for text in texts.slice(at, 500)]
             if self.words.features:
                 flat, start = _flat(self.words.features)
                 new = np.add.reduceat(self.model["weights"][flat], start)
+                # The first feature is the whole word: a new word of known parts is familiar too.
+                parts = self.model["met"][flat]
+                parts[start] = True
+                met = np.logical_and.reduceat(parts, start)
                 self.evidence = new if self.evidence is None else np.concatenate([self.evidence, new])
+                self.familiar = met if self.familiar is None else np.concatenate([self.familiar, met])
                 self.evidence[0] = 0
                 self.words.features = []
+            yield own
+
+    def familiar_shares(self, texts: pa.Array) -> np.ndarray:
+        """Share of each text's words whose parts all occur in the learned passages; 0 without a word."""
+        return np.array([self.familiar[own[own > 0]].mean() if own.any() else 0.0
+                         for some in self._numbers(texts) for own in some])
+
+    def __call__(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        if self.model is None:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        names, scores = [], []
+        for own in self._numbers(texts):
             best, score = _document_labels(own, self.evidence, self.model["transitions"])
             names += [self.model["languages"][k] if s else UNKNOWN for k, s in zip(best, score)]
             scores.append(score)
@@ -209,10 +226,11 @@ def label_languages(docs: DataFrame, model: dict | None) -> DataFrame:
         run, "doc_id long, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, model: dict | None, least: float = LEAST_SCORE) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a learned language with ``least`` score.
+def in_known_language(docs: DataFrame, model: dict | None, least: float = LEAST_FAMILIAR) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose words are familiar from the learned languages, ``least`` of them at least.
 
-    Without a model every row stays.
+    A score cannot tell this: it compares the learned languages with each
+    other, and one of them always fits best. Without a model every row stays.
     """
     if model is None:
         return docs
@@ -221,7 +239,7 @@ def in_known_language(docs: DataFrame, model: dict | None, least: float = LEAST_
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         label = _Labeller(shared.value)
         for batch in batches:
-            yield batch.filter(pa.array(label(batch.column(place))[1] >= least))
+            yield batch.filter(pa.array(label.familiar_shares(batch.column(place)) >= least, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from tablegate.llm import language_id, quality
+from tests.llm.conftest import prose
 
 
 def test_forward_backward_equals_a_sum_over_all_label_sequences():
@@ -41,6 +42,16 @@ def test_texts_without_letters_have_no_language(spark, odd, empty):
     assert language_id.in_known_language(odd, None).count() == odd.count()
 
 
+def test_texts_in_no_learned_language_go_however_many_are_learned(spark):
+    own, other = prose(1, 400), prose(2, 400).translate(str.maketrans("aeiou", "äëïöü"))
+    docs = [(1, prose(3, 40)), (2, f"{prose(4, 20)} {other[:150]}"), (3, "Tämä on suomenkielinen teksti talven säästä ja järvistä"),
+            (4, "Это русский текст о погоде и озёрах"), (5, None), (6, "12 34")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    for passages in ([("xx", own), ("xx", other)], [("xx", own), ("yy", other)], [(f"x{k}", own) for k in range(5)] + [("yy", other)]):
+        left = language_id.in_known_language(docs, language_id.fit(passages))
+        assert sorted(r["doc_id"] for r in left.collect()) == [1, 2]
+
+
 def test_held_out_quality_is_predicted(spark, sf_mid):
     truth = {r["doc_id"]: r["quality"] for r in spark.read.parquet(os.path.join(sf_mid, "labels.parquet")).collect()}
     held = [r for r in quality.document_quality(spark, sf_mid).collect() if r["held_out"] and r["doc_id"] in truth]
