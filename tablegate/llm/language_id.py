@@ -147,7 +147,9 @@ def labelled_passages(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> list[t
     Passages lie evenly over each whole text. Rows without a language or text are left out.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    rates = {r["lang"]: most / r["count"] for r in known.groupBy("lang").count().collect()}
+    # Of different texts, as copies of a chosen one count once.
+    texts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
+    rates = {r["lang"]: most / r["texts"] for r in texts.collect()}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

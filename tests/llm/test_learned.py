@@ -73,3 +73,9 @@ def test_copies_of_a_text_are_learned_from_once(spark):
     docs = spark.createDataFrame([(k, "kaban lodor mifel", "xx") for k in range(50)] + [(50, "über straße", "yy")],
                                  "doc_id long, text string, lang string")
     assert language_id.labelled_passages(docs) == [("xx", "kaban lodor mifel"), ("yy", "über straße")]
+
+
+def test_a_language_of_few_texts_with_many_copies_is_learned(spark):
+    texts = [prose(k, 12) for k in range(10)]
+    docs = spark.createDataFrame([(k, texts[k % 10], "xx") for k in range(20_000)], "doc_id long, text string, lang string")
+    assert language_id.labelled_passages(docs, most=10) == sorted(("xx", text) for text in texts)
