@@ -257,6 +257,15 @@ def _links(candidates: DataFrame) -> DataFrame:
     return links.union(_compared(sets.join(rest, "set_id"), "root", "place"))
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, text_id (hash of the text), n_shingles and root of every document; root names its group, NULL without words."""
+    candidates = stored(_candidates(docs), "near-duplicates")
+    roots = components(_links(candidates))
+    return (candidates.select("doc_id", "text_id", "n_shingles", "set_id")
+            .join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")
+            .select("doc_id", "text_id", "n_shingles", F.coalesce("root", "set_id").alias("root")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, text_id (hash of the text), n_shingles and component_id of every document.
 
@@ -264,24 +273,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own included. Documents without words link with nothing; rows with a NULL
     id take part, but never name a group.
     """
-    candidates = stored(_candidates(docs), "near-duplicates")
-    roots = components(_links(candidates))
-    grouped = (candidates.select("doc_id", "text_id", "n_shingles", "set_id")
-               .join(roots.withColumnRenamed("id", "set_id"), "set_id", "left")
-               .withColumn("root", F.coalesce("root", "set_id")))
+    grouped = _grouped(docs)
     first = grouped.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(first, "root", "left").select(
         "doc_id", "text_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that have the smallest doc_id of their group.
+    """One row of ``docs``, with all its columns, for each group: that with the smallest doc_id, then hash of the text.
 
-    Rows without an id stay.
+    A row without an id stands for its group only if all are without. Documents
+    without words stay, but of rows repeated with id and text one stays.
     """
-    others = (near_duplicates(docs).where("doc_id <> component_id")
-              .select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id")).distinct())
-    return docs.join(others, (docs["doc_id"] == F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_id")), "left_anti")
+    rows = stored(_grouped(docs).groupBy("root", "doc_id", "text_id").agg(F.count("*").alias("rows")), "near-duplicates")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    first = rows.where("root IS NOT NULL").groupBy("root").agg(F.min(place).alias("first"))
+    rows = (rows.join(first, "root", "left")
+            .select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), "rows",
+                    (F.col("first").isNull() | (F.col("first") == place)).alias("stays")))
+    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_id"))
+    single = docs.join(rows.where("NOT stays OR rows > 1"), same, "left_anti")
+    # Only rows that are repeated need to be brought together.
+    repeated = docs.join(rows.where("stays AND rows > 1"), same, "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,5 +59,12 @@ def test_one_document_of_each_group_stays_with_all_columns(odd, empty):
     left = near_duplicates.one_of_each(odd)
     assert left.columns == odd.columns
     ids = sorted(str(r["doc_id"]) for r in left.collect())
-    assert ids == sorted(map(str, [1, 1, 3, 4, 5, 6, 7, None, None, 8, 9]))
+    assert ids == sorted(map(str, [1, 3, 4, 5, 6, 7, None, None, 8, 9]))
     assert near_duplicates.one_of_each(empty).count() == 0
+
+
+def test_rows_repeated_under_one_id_or_without_any_stay_once(spark):
+    a, b, c = (prose(k, 60) for k in (21, 22, 23))
+    rows = [(1, a)] * 20 + [(1, f"{a} more"), (None, a)] + [(None, b)] * 5 + [(None, f"{b} more"), (2, c), (3, c)]
+    left = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"][:60]) for r in left) == sorted([("1", a[:60]), ("2", c[:60]), ("None", b[:60])])
