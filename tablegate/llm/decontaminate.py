@@ -13,21 +13,24 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm.corpus import documents
+from tablegate.llm.corpus import documents, stored
 from tablegate.plans.inputs import read
 
 #: A passage is so many words; the next begins half as many further on.
 PASSAGE_WORDS = 64
 #: Share of an item's own score from which a passage retrieves it.
 RETRIEVED = 0.6
-#: Share of the word triples of question and of answer that must be found.
+#: Words of question and of answer are looked for in runs of so many; a shorter question or answer is one run.
+RUN_WORDS = 3
+#: Share of the runs of question and of answer that must be found.
 OVERLAP = 0.5
 K1, B = 1.2, 0.75
 BLOCK_POSTINGS = 8
@@ -51,38 +54,57 @@ def word(part: str) -> str:
     return part[first:last]
 
 
-def triples(words: list) -> set[tuple]:
-    """Runs of three words; the whole sequence if it is shorter."""
-    return {tuple(words[k:k + 3]) for k in range(max(len(words) - 2, 1))} if words else set()
+def runs(words: list, length: int = RUN_WORDS) -> set[tuple]:
+    """Runs of so many words."""
+    return {tuple(words[k:k + length]) for k in range(len(words) - length + 1)}
+
+
+@dataclass(frozen=True)
+class Statistics:
+    """Items with words, their mean length, and how many of them hold each word."""
+
+    items: int
+    mean: float
+    held: Mapping[str, int]
+
+
+def item_words(*texts: str) -> list[list[str]]:
+    """The words of each text of an item."""
+    return [[w for w in map(word, text.split()) if w] for text in texts]
 
 
 class Index:
     """BM25 weights of benchmark items by word, in blocks with their largest weight.
 
     Words are numbered from 1. Weights are divided by the item's threshold, so
-    an item is retrieved from a sum of 1 on.
+    an item is retrieved from a sum of 1 on. ``statistics`` are those of the
+    whole benchmark if ``items`` are a part of it, so that how it is split
+    changes no result.
     """
 
-    def __init__(self, items: list[tuple[int, str, str]]):
+    def __init__(self, items: list[tuple[int, str, str]], statistics: Statistics | None = None):
         self.numbers: dict[str, int] = {}
         split = []
         for item_id, *texts in items:
-            own = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in map(word, text.split()) if w] for text in texts]
+            own = [[self.numbers.setdefault(w, len(self.numbers) + 1) for w in words] for words in item_words(*texts)]
             if own[0] + own[1]:
                 split.append((item_id, *own))
-        held = Counter(w for _, question, answer in split for w in set(question + answer))
+        if statistics:
+            count, mean, held = statistics.items, statistics.mean, {n: statistics.held[w] for w, n in self.numbers.items()}
+        else:
+            held = Counter(w for _, question, answer in split for w in set(question + answer))
+            count, mean = len(split), sum(len(own[1] + own[2]) for own in split) / max(len(split), 1)
         # Items with the same common words share a language or topic, which keeps a group's largest weights low.
         split.sort(key=lambda own: sorted(set(own[1] + own[2]), key=lambda w: (-held[w], w))[:4])
         self.ids = [own[0] for own in split]
-        self.parts = [(triples(question), triples(answer)) for _, question, answer in split]
+        self.parts = [[(n, runs(part, n)) for part in own[1:] for n in [min(len(part), RUN_WORDS)]] for own in split]
         self.lengths = [len(question + answer) for _, question, answer in split]
         self.group = max(1, -(-len(split) // GROUPS))
-        mean = sum(self.lengths) / max(len(split), 1)
         self.postings: dict[int, tuple[list[int], list[float]]] = {w: ([], []) for w in held}
         self.group_most = np.zeros((len(self.numbers) + 1, GROUPS), np.float32)
         for item, (_, question, answer) in enumerate(split):
             length = self.lengths[item]
-            weights = {w: max(math.log((len(split) + 1 - held[w]) / (held[w] + 0.5)), 0.01) * n * (K1 + 1)
+            weights = {w: max(math.log((count + 1 - held[w]) / (held[w] + 0.5)), 0.01) * n * (K1 + 1)
                        / (n + K1 * (1 - B + B * length / mean)) for w, n in Counter(question + answer).items()}
             least = RETRIEVED * sum(weights.values()) * min(1.0, PASSAGE_WORDS / 2 / length)
             for w, weight in weights.items():
@@ -172,8 +194,9 @@ def leaks(text: str | None, index: Index, numbers: _Numbers) -> dict[int, tuple[
         start = int(starts[k])
         for item, score in index.search([w for w in passages[k].tolist() if w], group):
             reach = index.lengths[item]
-            near = triples(own[max(0, start - reach):start + PASSAGE_WORDS + reach].tolist())
-            shares = [len(part & near) / len(part) if part else 1.0 for part in index.parts[item]]
+            around = own[max(0, start - reach):start + PASSAGE_WORDS + reach].tolist()
+            near = {n: runs(around, n) for n, _ in index.parts[item]}
+            shares = [len(part & near[n]) / len(part) if n else 1.0 for n, part in index.parts[item]]
             if min(shares) >= OVERLAP and score > found.get(item, (0.0,))[0]:
                 found[item] = (score * RETRIEVED, *shares)
     return found
@@ -181,11 +204,29 @@ def leaks(text: str | None, index: Index, numbers: _Numbers) -> dict[int, tuple[
 
 def indexes(benchmark: DataFrame) -> Iterator[Index]:
     """Indexes that together hold all of ``benchmark`` (item_id, question, answer), about INDEX_ITEMS in each."""
-    items = benchmark.select("item_id", F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit(""))).distinct()
+    items = stored(benchmark.select("item_id", F.coalesce("question", F.lit("")).alias("question"),
+                                    F.coalesce("answer", F.lit("")).alias("answer")).distinct(), "benchmark-items")
     count = -(-items.count() // INDEX_ITEMS)
+    if count <= 1:
+        own = items.collect()
+        if own:
+            yield Index(sorted(map(tuple, own), key=str))
+        return
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [sum(item_words(*texts), []) for texts in zip(*(column.to_pylist() for column in batch.columns))]
+            yield pa.RecordBatch.from_arrays([pa.array(map(len, words), pa.int64()), pa.array(
+                [list(set(own)) for own in words], pa.list_(pa.string()))], ["length", "words"])
+
+    words = stored(items.select("question", "answer").mapInArrow(counted, "length long, words array<string>")
+                   .where("length > 0"), "benchmark-items")
+    size = words.agg(F.count("*"), F.avg("length")).first()
+    held = stored(words.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("held")), "benchmark-items")
     for k in range(count):
-        own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == k)
-        yield Index(sorted(map(tuple, own.collect()), key=str))
+        own = sorted(map(tuple, items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == k).collect()), key=str)
+        used = items.sparkSession.createDataFrame([(w,) for w in {w for _, *texts in own for part in item_words(*texts) for w in part}], "word string")
+        yield Index(own, Statistics(size[0], size[1] or 0.0, dict(held.join(used, "word", "left_semi").collect())))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
