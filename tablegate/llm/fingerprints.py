@@ -180,11 +180,11 @@ def in_order(docs: DataFrame, ranges: int | None = None) -> DataFrame:
     keyed = Bucketizer(inputCol="at", outputCol="range", splits=[-float("inf"), *sorted({0.0, *cuts}), float("inf")]
                        ).transform(keyed.withColumn("at", order))
     # The first row of each range, found without moving any text but its own.
-    heads = keyed.groupBy("range").agg(F.min(F.struct(F.col("at"), F.xxhash64("text").alias("hash"))).alias("head"))
+    heads = keyed.groupBy("range").agg(F.min(F.struct("doc_id", F.xxhash64("text").alias("hash"))).alias("head"))
     before = Window.partitionBy(F.lit(0)).orderBy("range")
     last = F.max("range").over(Window.partitionBy(F.lit(0)))
     heads = heads.select(F.col("range").alias("own"), "head", F.coalesce(F.lag("range").over(before), last).alias("to"))
-    closing = (keyed.join(F.broadcast(heads), (F.col("range") == F.col("own")) & (F.col("at") == F.col("head.at"))
+    closing = (keyed.join(F.broadcast(heads), (F.col("range") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("head.doc_id"))
                           & (F.xxhash64("text") == F.col("head.hash")))
                .select(F.col("to").alias("range"), "doc_id", "text").dropDuplicates(["range"]))
     rows = (keyed.select("range", "doc_id", "text", F.lit(False).alias("closing"))

@@ -38,6 +38,16 @@ def test_each_document_is_edited_with_the_start_of_the_next(spark, odd_rows):
         assert row["n_chars"] == len(own) and 0 <= row["near_next"] <= 1
 
 
+def test_ids_that_a_double_cannot_tell_apart_keep_their_order(spark):
+    rows = {2**60 + k: prose(k, 4) for k in range(400)}
+    found = fingerprints.compare_edits(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    for r in found:
+        own, after = rows[r["doc_id"]], rows.get(r["doc_id"] + 1, rows[2**60])
+        cut = len(own) // 4
+        assert r["edited_sha256"] == hashlib.sha256((own[:len(own) - cut] + after[:cut]).encode()).hexdigest()
+    assert len(found) == len(rows)
+
+
 def test_odd_and_empty_corpora(odd, empty):
     assert fingerprints.compare_edits(odd).count() == odd.count()
     assert fingerprints.compare_edits(empty).count() == 0
