@@ -60,7 +60,9 @@ def shard(docs: DataFrame, shards: int = SHARDS, ranges: int = RANGES) -> DataFr
     totals = cut.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     before = totals.select("range", "part", *(
         F.coalesce(F.sum(c).over(all_parts), F.lit(0)).alias(f"{c}_before") for c in ("bytes", "rows")))
-    middle = F.col("bytes_before") + F.sum("size").over(in_part) - F.col("size") / 2
+    # By rows: the default frame would add up all equal rows at once.
+    running = in_part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    middle = F.col("bytes_before") + F.sum("size").over(running) - F.col("size") / 2
     placed = (cut.withColumn("total", F.lit(keys.agg(F.sum("size")).first()[0]))
               .join(F.broadcast(before), ["range", "part"])
               .withColumn("shard", F.least(F.floor(middle * shards / F.col("total")), F.lit(shards - 1)).cast("int"))

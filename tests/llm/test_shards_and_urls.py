@@ -20,6 +20,14 @@ def test_shards_are_near_equal_and_slots_gapless_though_a_third_is_one_text(spar
     assert all(sorted(r["slot"] for r in own) == list(range(len(own))) for own in held.values())
 
 
+def test_shards_are_near_equal_though_half_the_rows_are_one_repeated_row(spark):
+    rows = [(1, prose(1, 30))] * 4000 + [(k, prose(k % 50, 5 + k % 90)) for k in range(4000)]
+    found = shards.shard(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    sizes = [sum(r["size"] for r in found if r["shard"] == k) for k in range(8)]
+    assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in found)
+    assert len({(r["shard"], r["slot"]) for r in found}) == len(found) == 8000
+
+
 def test_odd_and_empty_corpora_are_sharded(odd, empty):
     found = shards.shard(odd).collect()
     assert len(found) == odd.count() and len({(r["shard"], r["slot"]) for r in found}) == len(found)
