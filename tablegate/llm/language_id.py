@@ -9,7 +9,6 @@ word. A document's language is the one with the highest mean over its words.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -34,8 +33,6 @@ EPOCHS = 3
 LEAST_FAMILIAR = 0.5
 REMEMBERED_WORDS = 500_000
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-
 
 class _Words(dict):
     """Number of each word seen, with the features of those whose evidence is not yet known. 0 is no word."""
@@ -46,7 +43,7 @@ class _Words(dict):
         self.size = 1
 
     def __missing__(self, part: str) -> int:
-        letters = "".join(_LETTERS.findall(part.lower()))
+        letters = part if part.isalpha() and part.islower() else "".join(filter(str.isalpha, part.lower()))
         if not letters:
             self[part] = 0
             return 0

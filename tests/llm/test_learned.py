@@ -42,6 +42,12 @@ def test_texts_without_letters_have_no_language(spark, odd, empty):
     assert language_id.in_known_language(odd, None).count() == odd.count()
 
 
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "10 ½ ² ①"), (2, "½ mifel")], "doc_id long, text string")
+    found = language_id.label_languages(docs, language_id.fit([("xx", "kaban lodor mifel"), ("yy", "über straße")])).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {1: "und", 2: "xx"}
+
+
 def test_texts_in_no_learned_language_go_however_many_are_learned(spark):
     own, other = prose(1, 400), prose(2, 400).translate(str.maketrans("aeiou", "äëïöü"))
     docs = [(1, prose(3, 40)), (2, f"{prose(4, 20)} {other[:150]}"), (3, "Tämä on suomenkielinen teksti talven säästä ja järvistä"),
