@@ -122,7 +122,8 @@ def links(own: DataFrame) -> DataFrame:
         if held:
             yield found()
 
-    return (own.mapInArrow(emit, "part int, keys binary, changes binary")
+    # Dealt out first: each fingerprint grows to several thousand bytes of keys.
+    return (own.repartition(parts).mapInArrow(emit, "part int, keys binary, changes binary")
             .repartition(parts, "part").sortWithinPartitions("part").mapInArrow(meet, "a long, b long"))
 
 
