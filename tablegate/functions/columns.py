@@ -60,6 +60,16 @@ def clock_to_instant(clock: Column | str, zone: str = "UTC", session_zone: str |
     return F.to_utc_timestamp(instant_if_utc, zone)
 
 
+def clock_micros(clock: Column | str) -> Column:
+    """Microseconds of a zone-less clock time since 1970-01-01 00:00, whatever the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _col(clock).cast("timestamp_ntz"))
+
+
+def clock_time(micros: Column | str) -> Column:
+    """The zone-less clock time of :func:`clock_micros`."""
+    return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def local_micros(instant: Column | str, zone: str = "UTC") -> Column:
     """Microseconds since the epoch of the wall clock in ``zone`` at ``instant``."""
     ts = _col(instant)

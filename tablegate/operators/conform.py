@@ -27,7 +27,8 @@ class Field:
     dtype: str
 
 
-def _cast(df: DataFrame, field: Field, zone: str) -> Column:
+def cast_field(df: DataFrame, field: Field, zone: str) -> Column:
+    """``field`` of ``df`` with its target type and name; clock times are read in ``zone``."""
     src_type = df.schema[field.source].dataType
     c = F.col(field.source)
     if field.dtype == "timestamp" and isinstance(src_type, TimestampNTZType):
@@ -42,7 +43,7 @@ def _cast(df: DataFrame, field: Field, zone: str) -> Column:
 
 def conform(df: DataFrame, fields: list[Field], keep: tuple[str, ...] = (), zone: str = "UTC") -> DataFrame:
     """Select, cast and rename ``fields``; carry ``keep`` columns as they are."""
-    return df.select(*[_cast(df, f, zone) for f in fields], *[F.col(k) for k in keep])
+    return df.select(*[cast_field(df, f, zone) for f in fields], *[F.col(k) for k in keep])
 
 
 def match_by_name(df: DataFrame, target: StructType) -> DataFrame:

@@ -85,6 +85,20 @@ def regroup(parts: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
     return parts.groupBy(*keys).agg(*aggs)
 
 
+def all_levels(parts: DataFrame, keys: dict[str, str], columns: list[str]) -> DataFrame:
+    """Combine partials at every subset of ``keys``, down to the grand total, in one pass.
+
+    ``keys`` names a flag for each key. Where the flag is true the row covers
+    all values of the key, which is NULL; a NULL with the flag false is a
+    stored one. The rows repeated per subset are partials, not the facts.
+    """
+    aggs = [F.sum("_rows").alias("_rows")]
+    for c in columns:
+        aggs += [F.sum(f"_s_{c}").alias(f"_s_{c}"), F.sum(f"_n_{c}").alias(f"_n_{c}")]
+    flags = [F.grouping(key).cast("boolean").alias(flag) for key, flag in keys.items()]
+    return parts.cube(*keys).agg(*flags, *aggs)
+
+
 def _measure(m: Measure) -> Column:
     if m.kind == "count":
         return F.col("_rows").cast("bigint")

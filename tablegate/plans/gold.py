@@ -174,3 +174,23 @@ SELECT pickup_date, trips_7d, now AS revenue_7d, prior AS prior_revenue_7d,
        CASE WHEN prior <> 0 THEN (now - prior) / prior END AS revenue_change
 FROM weeks ORDER BY 1
 """
+
+
+# Dimension -> flag of the rows that cover all its values.
+TOTAL_LEVELS = {"pickup_date": "all_dates", "vendor_id": "all_vendors", "payment_type": "all_payment_types"}
+
+
+def revenue_totals_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue by day, vendor and payment type, with every subtotal and the grand total."""
+    measures = DAILY_REVENUE[:3]
+    parts = kpi.partials(valid_trips(spark, folder), list(TOTAL_LEVELS), ["total_amount"])
+    return kpi.finish(kpi.all_levels(parts, TOTAL_LEVELS, ["total_amount"]), [*TOTAL_LEVELS.values(), *TOTAL_LEVELS], measures)
+
+
+REVENUE_TOTALS_ALL_LEVELS_SQL = f"""
+WITH {silver_sql()}
+SELECT grouping(pickup_date) = 1 AS all_dates, grouping(vendor_id) = 1 AS all_vendors, grouping(payment_type) = 1 AS all_payment_types,
+       pickup_date, vendor_id, payment_type, CAST(count(*) AS BIGINT) AS trip_count,
+       {round_sql("sum(total_amount)")} AS total_revenue, {round_sql("avg(total_amount)")} AS avg_total_amount
+FROM valid GROUP BY CUBE (pickup_date, vendor_id, payment_type)
+"""

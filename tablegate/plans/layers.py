@@ -18,9 +18,9 @@ from tablegate.sources.tables import read_table, write_table
 from tablegate.sources.workspace import run_folder
 
 
-def new_layout(spark: SparkSession, job: str) -> Layout:
+def new_layout(spark: SparkSession, job: str, **options) -> Layout:
     """A layout under a fresh run folder of ``job`` in the shared folder."""
-    return Layout(run_folder(spark, job))
+    return Layout(run_folder(spark, job), **options)
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
@@ -30,7 +30,7 @@ from tablegate.operators.rules import REASON_COLUMN, any_fires, tag
 from tablegate.plans import gold, trips
 from tablegate.sources.files import read_with_lineage
 from tablegate.sources.tables import (DEFAULT_FORMAT, is_complete, read_json_marker, read_table,
-                                      run_concurrently, write_json_marker, write_table)
+                                      run_concurrently, write_by_day, write_json_marker, write_table)
 
 STAGES = ("bronze", "silver", "quality", "gold")
 
@@ -63,10 +63,15 @@ class QualityGateError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """Where each stored table lives under one root folder."""
+    """Where each stored table lives under one root folder, and how.
+
+    With ``by_day`` the trip and gold tables have a folder per pickup day, so
+    that merges and republished months write only the days they change.
+    """
 
     root: str
     fmt: str = DEFAULT_FORMAT
+    by_day: bool = False
 
     def _p(self, rel: str) -> str:
         return f"{self.root.rstrip('/')}/{rel}"
@@ -118,6 +123,14 @@ def _finish(spark: SparkSession, layout: Layout, stage: str, run_id: str, counts
     write_json_marker(spark, layout.state(stage), {"run": run_id, "state": "done", "counts": counts})
 
 
+def store(df: DataFrame, path: str, layout: Layout, day: Column | None = None, mode: str = "overwrite") -> None:
+    """Write a trip or gold table as the layout says; ``day`` is the row's pickup day, by default ``pickup_date``."""
+    if layout.by_day:
+        write_by_day(df, path, F.col("pickup_date") if day is None else day, layout.fmt, mode)
+    else:
+        write_table(df, path, layout.fmt, mode=mode)
+
+
 def _observed_count(obs: Observation, name: str = "rows") -> int:
     return int(obs.get.get(name) or 0)
 
@@ -129,7 +142,7 @@ def bronze_stage(spark: SparkSession, source: str, layout: Layout, run_id: str)
     _start(spark, layout, "bronze", run_id)
     obs = Observation("bronze")
     bronze = read_with_lineage(spark, source).observe(obs, F.count(F.lit(1)).alias("rows"))
-    write_table(bronze, layout.bronze, layout.fmt)
+    store(bronze, layout.bronze, layout, trips.raw_pickup_day(bronze))
     counts = {"bronze": _observed_count(obs)}
     _finish(spark, layout, "bronze", run_id, counts)
     return counts
@@ -147,8 +160,8 @@ def silver_stage(spark: SparkSession, layout: Layout, run_id: str) -> dict:
     obs = Observation("silver")
     observed = silver.observe(obs, F.count_if(~broken).alias("valid"), F.count_if(broken).alias("rejected"))
     run_concurrently(
-        lambda: write_table(observed.filter(~broken), layout.silver_valid, layout.fmt),
-        lambda: write_table(tag(silver.filter(broken), trips.RULES), layout.silver_rejected, layout.fmt))
+        lambda: store(observed.filter(~broken), layout.silver_valid, layout),
+        lambda: store(tag(silver.filter(broken), trips.RULES), layout.silver_rejected, layout))
     counts = {"silver_valid": _observed_count(obs, "valid"), "silver_rejected": _observed_count(obs, "rejected")}
     _finish(spark, layout, "silver", run_id, counts)
     return counts
@@ -236,8 +249,8 @@ def gold_stage(spark: SparkSession, layout: Layout, run_id: str, preview: bool =
     observations = {name: Observation(name) for name in gold.GOLD_TABLES}
 
     def writer(name: str, table: DataFrame):
-        return lambda: write_table(table.observe(observations[name], F.count(F.lit(1)).alias("rows")),
-                                   layout.gold(name), layout.fmt)
+        return lambda: store(table.observe(observations[name], F.count(F.lit(1)).alias("rows")),
+                             layout.gold(name), layout)
     run_concurrently(*[writer(name, table) for name, table in gold.gold_from_partials(parts).items()])
     counts = {name: _observed_count(obs) for name, obs in observations.items()}
     if preview:
@@ -343,7 +356,7 @@ def refresh_counts_frame(spark: SparkSession, counts: list[tuple[str, int]]) ->
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def stored_silver_with_reason(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Both silver tables as one frame, valid rows carrying an empty reason."""
-    valid = read_table(spark, layout.silver_valid, layout.fmt).withColumn(REASON_COLUMN, F.lit(""))
-    return valid.unionByName(read_table(spark, layout.silver_rejected, layout.fmt))
+def stored_silver_with_reason(spark: SparkSession, layout: Layout, days: list | None = None) -> DataFrame:
+    """Both silver tables, or some days of them, as one frame, valid rows carrying an empty reason."""
+    valid = read_table(spark, layout.silver_valid, layout.fmt, days=days).withColumn(REASON_COLUMN, F.lit(""))
+    return valid.unionByName(read_table(spark, layout.silver_rejected, layout.fmt, days=days))

@@ -13,6 +13,7 @@ first, so a hot key cannot skew the join and no join multiplies rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -27,8 +28,8 @@ from tablegate.plans.layers import new_layout
 from tablegate.plans.refresh import Layout
 from tablegate.plans.trips import SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY, silver_sql
 from tablegate.sources.files import with_lineage
-from tablegate.sources.tables import (read_json_marker, read_table, run_concurrently, write_json_marker,
-                                      write_table)
+from tablegate.sources.tables import (read_json_marker, read_table, replace_days, run_concurrently,
+                                      write_json_marker, write_table)
 
 SOURCE_TABLE = "source_table"
 
@@ -128,7 +129,8 @@ def append_to_bronze(spark: SparkSession, source: str, layout: Layout, run_id: s
         appended = read_table(spark, missing, layout.fmt)
     write_json_marker(spark, marker, {"run": run_id, "state": "started"})
     obs = Observation(f"append-{name}")
-    write_table(appended.observe(obs, F.count(F.lit(1)).alias("rows")), layout.bronze, layout.fmt, mode="append")
+    refresh.store(appended.observe(obs, F.count(F.lit(1)).alias("rows")), layout.bronze, layout,
+                  trips.raw_pickup_day(appended), mode="append")
     n = int(obs.get.get("rows") or 0)
     write_json_marker(spark, marker, {"run": run_id, "state": "done", "rows": n, "bronze_run": bronze_run})
     return n
@@ -170,11 +172,14 @@ def merge_resends(existing: DataFrame, delivered: DataFrame) -> tuple[DataFrame,
 def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str | None = None) -> dict:
     """Merge a delivered file into the stored silver tables.
 
-    The merged tables are staged under the root first and then copied over
-    the stored ones, so no table is overwritten while it is being read. The
+    The pickup time is part of the key, so only the pickup days that occur in
+    the delivery can change. Where the layout is by day, no other day is read or
+    written. The merged rows are staged under the root first and then copied
+    over the stored ones, so nothing is overwritten while it is being read. The
     pickup days of removed and inserted valid rows are stored as well, for
     the incremental gold refresh. A merge that stopped while copying is
-    finished from its staged result before anything else.
+    finished from its staged result before anything else; the next merge
+    takes the place of that result.
     """
     run_id = run_id or uuid.uuid4().hex
     silver_run = (read_json_marker(spark, layout.state("silver")) or {}).get("run")
@@ -183,33 +188,47 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
         _store_merged(spark, layout, last)
         if last["source"] == source:
             return {"stage": last["stage"]}
-    existing = refresh.stored_silver_with_reason(spark, layout)
     delivered = trips.tagged(trips.to_silver(with_lineage(spark.read.parquet(source)), lineage=True))
+    days = pickup_days(delivered) if layout.by_day else None
+    existing = refresh.stored_silver_with_reason(spark, layout, days)
     merged, removed, inserted = merge_resends(existing, delivered)
-    stage = layout.work(f"merge-{run_id}")
+    stage = layout.work("merge")
     touched = (removed.unionByName(inserted).filter(F.col(REASON_COLUMN) == "")
                .select("pickup_date").distinct())
     run_concurrently(lambda: write_table(merged, f"{stage}/silver", layout.fmt),
                      lambda: write_table(touched, f"{stage}/touched_days", layout.fmt))
-    merge = {"run": run_id, "state": "staged", "stage": stage, "source": source, "silver_run": silver_run}
+    merge = {"run": run_id, "state": "staged", "stage": stage, "source": source, "silver_run": silver_run,
+             "days": days and [d and d.isoformat() for d in days]}
     write_json_marker(spark, layout.state("merge"), merge)
     _store_merged(spark, layout, merge)
     return {"stage": stage}
 
 
+def pickup_days(delivered: DataFrame) -> list[dt.date | None]:
+    """The different pickup days of a delivery, at most one for each day of the calendar."""
+    return [row[0] for row in delivered.select("pickup_date").distinct().collect()]
+
+
+def replace_silver(merged: DataFrame, layout: Layout, days: list[dt.date | None] | None) -> None:
+    """Put tagged rows in the place of all stored silver rows, or of those of ``days``."""
+    tables = ((merged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), layout.silver_valid),
+              (merged.filter(F.col(REASON_COLUMN) != ""), layout.silver_rejected))
+    run_concurrently(*[
+        (lambda rows=rows, path=path: refresh.store(rows, path, layout)) if days is None else
+        (lambda rows=rows, path=path: replace_days(rows, path, F.col("pickup_date"), days, layout.fmt))
+        for rows, path in tables])
+
+
 def _store_merged(spark: SparkSession, layout: Layout, merge: dict) -> None:
     """Copy a staged merge over the stored silver tables and record that it is done."""
-    staged = read_table(spark, f"{merge['stage']}/silver", layout.fmt)
-    run_concurrently(
-        lambda: write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), layout.silver_valid,
-                            layout.fmt),
-        lambda: write_table(staged.filter(F.col(REASON_COLUMN) != ""), layout.silver_rejected, layout.fmt))
+    days = merge["days"] and [d and dt.date.fromisoformat(d) for d in merge["days"]]
+    replace_silver(read_table(spark, f"{merge['stage']}/silver", layout.fmt), layout, days)
     write_json_marker(spark, layout.state("merge"), merge | {"state": "done"})
 
 
 def silver_upsert_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from trip_records, then the later delivery merged by key; both stored tables."""
-    layout = new_layout(spark, "silver_upsert_resends")
+    layout = new_layout(spark, "silver_upsert_resends", by_day=True)
     refresh.bronze_stage(spark, table_path(folder, TRIP_RECORDS), layout, "upsert")
     refresh.silver_stage(spark, layout, "upsert")
     upsert_silver(spark, table_path(folder, TRIP_RESENDS), layout)
@@ -222,24 +241,21 @@ def silver_upsert_resends(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_daily_revenue(spark: SparkSession, layout: Layout, touched_days: DataFrame) -> None:
     """Recompute daily revenue only for ``touched_days`` and upsert those rows.
 
-    Unaffected days keep their stored rows as they are; an affected day left
-    without valid trips loses its row. The new table is staged, then copied
-    over the stored one.
+    Unaffected days keep their stored rows, and their files where the layout
+    is by day; an affected day left without valid trips loses its row.
     """
-    days = touched_days.select("pickup_date").distinct()
-    valid = read_table(spark, layout.silver_valid, layout.fmt)
-    recomputed = gold.daily_revenue(valid.join(days, "pickup_date", "left_semi"))
-    stored = read_table(spark, layout.gold("daily_revenue"), layout.fmt)
-    untouched = stored.join(days, "pickup_date", "left_anti")
-    staged_path = layout.work(f"daily_revenue-{uuid.uuid4().hex}")
-    write_table(untouched.unionByName(recomputed), staged_path, layout.fmt)
-    write_table(read_table(spark, staged_path, layout.fmt).orderBy("pickup_date"), layout.gold("daily_revenue"),
-                layout.fmt)
+    days = pickup_days(touched_days)
+    if not layout.by_day:
+        write_table(gold.daily_revenue(read_table(spark, layout.silver_valid, layout.fmt)),
+                    layout.gold("daily_revenue"), layout.fmt)
+    elif days:
+        valid = read_table(spark, layout.silver_valid, layout.fmt, days=days)
+        replace_days(gold.daily_revenue(valid), layout.gold("daily_revenue"), F.col("pickup_date"), days, layout.fmt)
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh, resend merge, then only the touched days of daily revenue; the stored table."""
-    layout = new_layout(spark, "gold_incremental_refresh")
+    layout = new_layout(spark, "gold_incremental_refresh", by_day=True)
     refresh.full_refresh(spark, table_path(folder, TRIP_RECORDS), layout, run_id="base")
     info = upsert_silver(spark, table_path(folder, TRIP_RESENDS), layout)
     touched = read_table(spark, f"{info['stage']}/touched_days", layout.fmt)

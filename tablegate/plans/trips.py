@@ -6,13 +6,13 @@ know nothing about taxis.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import (local_date, local_hour, positive_ratio,
                                          whole_second_minutes)
 from tablegate.operators import quality as q
-from tablegate.operators.conform import Field, conform
+from tablegate.operators.conform import Field, cast_field, conform
 from tablegate.operators.rules import Rule, split, tag, valid_rows
 from tablegate.sources.files import LINEAGE_COLUMNS
 
@@ -117,6 +117,12 @@ def to_silver(raw: DataFrame, lineage: bool = True, zone: str = CLOCK_ZONE) -> D
     return silver.select(*order)
 
 
+def raw_pickup_day(raw: DataFrame, zone: str = CLOCK_ZONE) -> Column:
+    """The pickup day of raw or bronze trips, equal to their ``pickup_date`` in silver."""
+    pickup = next(f for f in SILVER_FIELDS if f.name == "pickup_ts")
+    return local_date(cast_field(raw, pickup, zone), zone)
+
+
 def tagged(silver: DataFrame) -> DataFrame:
     """Silver trips with ``rejection_reason`` ('' when no rule fires)."""
     return tag(silver, RULES)

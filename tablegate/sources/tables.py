@@ -6,19 +6,27 @@ stopped part way does not, which is how :func:`is_complete` tells a whole
 table from a broken one. Parquet overwrite is not atomic (the old files go
 before the new ones land), so callers never overwrite a table they read in
 the same job.
+
+A table may be stored by day, with one folder per value of :data:`DAY`. Then
+:func:`replace_days` changes single days and leaves all other files alone.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 DEFAULT_FORMAT = "parquet"
 
+#: Folder column of tables stored by day. It is no column of the table: readers drop it.
+DAY = "stored_day"
+
 
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,12 +61,62 @@ def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT,
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
-               schema: StructType | None = None) -> DataFrame:
-    """Latest stored state of a table."""
+               schema: StructType | None = None, days: Sequence[dt.date | None] | None = None) -> DataFrame:
+    """Latest stored state of a table; with ``days`` only those folders of a table stored by day are read."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    table = reader.load(path)
+    return (table if days is None else table.filter(among(F.col(DAY), days))).drop(DAY)
+
+
+def among(day: Column, days: Sequence[dt.date | None]) -> Column:
+    """True where ``day`` is one of ``days``; NULL is a day of its own."""
+    known = [d for d in days if d is not None]
+    return F.coalesce(day.isin(known), F.lit(None in days)) if known else day.isNull() & F.lit(None in days)
+
+
+def write_by_day(df: DataFrame, path: str, day: Column, fmt: str = DEFAULT_FORMAT, mode: str = "overwrite") -> None:
+    """Write ``df`` to ``path`` with one folder per ``day``.
+
+    Rows are brought together by day first, so that a day has few files; busy
+    days are split over several tasks.
+    """
+    write_table(df.withColumn(DAY, day).hint("rebalance", DAY), path, fmt, partition_by=[DAY], mode=mode)
+
+
+def replace_days(df: DataFrame, path: str, day: Column, days: Sequence[dt.date | None], fmt: str = DEFAULT_FORMAT) -> None:
+    """Replace the rows of ``days`` in a table stored by day with those of ``df``, which holds no other days.
+
+    Files of other days are neither read nor written. Days for which ``df`` has
+    no rows are left with an empty file. ``df`` may not read the same days of
+    this table.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(DAY, day)
+    filled = {row[0] for row in rows.select(DAY).distinct().collect()}  # at most one row per day replaced
+    (rows.hint("rebalance", DAY).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY).save(path))
+    emptied = [f"{path.rstrip('/')}/{DAY}={d or '__HIVE_DEFAULT_PARTITION__'}" for d in days if d not in filled]
+    nothing = spark.createDataFrame([], df.schema)
+    run_concurrently(*[lambda p=p: write_table(nothing, p, fmt) for p in emptied if path_exists(spark, p)])
+
+
+def stored_format(spark: SparkSession, path: str) -> str:
+    """Format of a table's data files by their first bytes: ``parquet``, ``orc``, or ``unknown``."""
+    fs, p = _fs(spark, path)
+    files = fs.listFiles(p, True)
+    found = set()
+    while files.hasNext():
+        file = files.next()
+        if file.getPath().getName()[0] not in "._":
+            stream = fs.open(file.getPath())
+            try:
+                start = bytes(stream.read() & 0xFF for _ in range(min(4, file.getLen())))
+            finally:
+                stream.close()
+            found.add("parquet" if start == b"PAR1" else "orc" if start[:3] == b"ORC" else "unknown")
+    return found.pop() if len(found) == 1 else "unknown"
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -112,8 +170,8 @@ def run_concurrently(*jobs: Callable[[], object]) -> list:
     independent writes share the cluster instead of queueing. The first
     failure is raised after every job has finished.
     """
-    if len(jobs) == 1:
-        return [jobs[0]()]
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(job) for job in jobs]
         return [f.result() for f in futures]

@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,10 @@ from tablegate.operators.rules import REASON_COLUMN, any_fires, tag
 from tablegate.plans import gold, refresh, trips
 from tablegate.plans.inputs import TRIP_RECORDS, TRIP_RESENDS, table_path
 from tablegate.plans.refresh import Layout
-from tablegate.plans.resends import SOURCE_TABLE, _null_safe_match, _with_source, delivered_keys
+from tablegate.plans.resends import (SILVER_UPSERT_RESENDS_SQL, SOURCE_TABLE, _null_safe_match, _with_source,
+                                      delivered_keys, pickup_days, replace_silver)
 from tablegate.plans.trips import RAW_TRIP_KEY, SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY
-from tablegate.sources.tables import is_complete, read_table, run_concurrently, write_table
+from tablegate.sources.tables import read_json_marker, read_table, stored_format, write_json_marker, write_table
 from tablegate.sources.workspace import run_folder
 from tablegate.streaming.files import append_files, file_stream, for_each_batch, landed_schema
 
@@ -167,30 +169,31 @@ def dedup_raw(spark: SparkSession, landing: str, glob: str, layout: StreamLayout
                         layout.checkpoint("trips_dedup"), "trips_dedup", trigger=trigger)
 
 
-def merge_batch(spark: SparkSession, valid_path: str, rejected_path: str, stage_root: str,
-                batch: DataFrame, batch_id: int) -> None:
+def merge_batch(spark: SparkSession, layout: Layout, stage_root: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one tagged batch of a later delivery into the stored silver tables.
 
     Stored rows from the first delivery whose key is in the batch are
-    removed; batch rows not already stored are inserted once. Applying the
-    same batch twice changes nothing, which makes the sink exactly-once.
-    The result is staged per batch and then copied over the stored tables.
+    removed; batch rows not already stored are inserted once. Only the batch's
+    pickup days are read and written if the layout is by day. The result is
+    staged and then copied over the stored rows. A replayed batch finds its
+    staged result and only copies it again, so a stop in the middle of the
+    copies loses nothing; the next batch takes that result's place.
     """
-    stage = f"{stage_root.rstrip('/')}/merge-batch-{batch_id}"
-    if not is_complete(spark, stage):
-        write_table(_merged(spark, valid_path, rejected_path, batch), stage)
-    # A replayed batch finds its staged result complete and only copies it
-    # again, so a stop in the middle of the copies below loses nothing.
-    staged = read_table(spark, stage)
-    run_concurrently(lambda: write_table(staged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), valid_path),
-                     lambda: write_table(staged.filter(F.col(REASON_COLUMN) != ""), rejected_path))
-
-
-def _merged(spark: SparkSession, valid_path: str, rejected_path: str, batch: DataFrame) -> DataFrame:
+    stage, marker = f"{stage_root}/merged", f"{stage_root}/state.json"
+    state = read_json_marker(spark, marker)
+    if not state or state["batch"] != batch_id:
+        days = pickup_days(batch) if layout.by_day else None
+        write_table(_merged(spark, layout, batch, days), stage, layout.fmt)
+        state = {"batch": batch_id, "days": days and [d and d.isoformat() for d in days]}
+        write_json_marker(spark, marker, state)
+    days = state["days"] and [d and dt.date.fromisoformat(d) for d in state["days"]]
+    replace_silver(read_table(spark, stage, layout.fmt), layout, days)
+
+
+def _merged(spark: SparkSession, layout: Layout, batch: DataFrame, days: list[dt.date | None] | None) -> DataFrame:
     """Stored silver with the batch applied: first-delivery rows of its keys out, its new rows in."""
     cols = SILVER_COLUMNS_NO_LINEAGE + [REASON_COLUMN]
-    valid = read_table(spark, valid_path).withColumn(REASON_COLUMN, F.lit(""))
-    stored = _with_source(valid.unionByName(read_table(spark, rejected_path)))
+    stored = _with_source(refresh.stored_silver_with_reason(spark, layout, days))
     incoming = _with_source(batch).dropDuplicates(cols + [SOURCE_TABLE])
     keys = delivered_keys(incoming)
     first = stored.filter(F.col(SOURCE_TABLE) == TRIP_RECORDS)
@@ -203,15 +206,20 @@ def _merged(spark: SparkSession, valid_path: str, rejected_path: str, batch: Dat
 
 def upsert_resends(spark: SparkSession, landing: str, glob: str, silver: Layout,
                    max_files_per_trigger: int | None = None, trigger: dict | None = None):
-    """Stream a later delivery and merge it into the stored silver tables batch by batch."""
+    """Stream a later delivery and merge it into the stored silver tables batch by batch.
+
+    Progress belongs to one run of the silver stage: a rebuilt silver takes the
+    whole delivery again.
+    """
     schema = landed_schema(spark, landing, glob)
     stream = trips.tagged(trips.to_silver(file_stream(spark, landing, schema, glob, max_files_per_trigger),
                                           lineage=True))
+    silver_run = (read_json_marker(spark, silver.state("silver")) or {}).get("run")
+    progress = silver.work(f"resend_upsert/{silver_run}")
 
     def merge(batch, batch_id):
-        merge_batch(spark, silver.silver_valid, silver.silver_rejected, silver.work("stream_merge"), batch, batch_id)
-    return for_each_batch(stream, merge, silver.work("_checkpoints/resend_upsert"), "resend_upsert",
-                          trigger=trigger)
+        merge_batch(spark, silver, progress, batch, batch_id)
+    return for_each_batch(stream, merge, f"{progress}/checkpoint", "resend_upsert", trigger=trigger)
 
 
 # --------------------------------------------------------------------------- jobs over a folder
@@ -279,10 +287,39 @@ def stream_dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_resend_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from the first delivery, then the later delivery streamed in as key upserts."""
-    layout = Layout(run_folder(spark, "stream_resend_upsert"))
+    layout = Layout(run_folder(spark, "stream_resend_upsert"), by_day=True)
     refresh.bronze_stage(spark, table_path(folder, TRIP_RECORDS), layout, "stream_upsert")
     refresh.silver_stage(spark, layout, "stream_upsert")
     upsert_resends(spark, folder, f"{TRIP_RESENDS}.parquet", layout)
     stored = _with_source(refresh.stored_silver_with_reason(spark, layout))
     return stored.select(SOURCE_TABLE, *SILVER_COLUMNS_NO_LINEAGE, REASON_COLUMN)
 
+
+def layers_in_named_format(spark: SparkSession, folder: str, fmt: str = "orc") -> DataFrame:
+    """All layers built, merged with the streamed later delivery and summed up, every table stored as ``fmt``.
+
+    Returns each table's name, the format that its data files really have, and
+    its rows as read back.
+    """
+    layout = Layout(run_folder(spark, "layers_in_named_format"), fmt, by_day=True)
+    refresh.bronze_stage(spark, table_path(folder, TRIP_RECORDS), layout, "named_format")
+    refresh.silver_stage(spark, layout, "named_format")
+    upsert_resends(spark, folder, f"{TRIP_RESENDS}.parquet", layout)
+    refresh.gold_stage(spark, layout, "named_format")
+    tables = {"bronze": layout.bronze, "silver_valid": layout.silver_valid, "silver_rejected": layout.silver_rejected,
+              **{name: layout.gold(name) for name in gold.GOLD_TABLES}}
+    rows = [(name, stored_format(spark, path), read_table(spark, path, fmt).count()) for name, path in tables.items()]
+    return spark.createDataFrame(rows, "table_name string, stored_format string, row_count bigint")
+
+
+LAYERS_IN_NAMED_FORMAT_SQL = f"""
+WITH merged AS ({SILVER_UPSERT_RESENDS_SQL}), counts AS (
+  SELECT 'bronze' AS table_name, (SELECT count(*) FROM trip_records) AS row_count
+  UNION ALL SELECT 'silver_valid', count(*) FROM merged WHERE rejection_reason = ''
+  UNION ALL SELECT 'silver_rejected', count(*) FROM merged WHERE rejection_reason <> ''
+  UNION ALL SELECT 'daily_revenue', count(DISTINCT pickup_date) FROM merged WHERE rejection_reason = ''
+  UNION ALL SELECT 'hourly_demand', count(DISTINCT (pickup_date, pickup_hour)) FROM merged WHERE rejection_reason = ''
+  UNION ALL SELECT 'revenue_efficiency', count(DISTINCT pickup_date) FROM merged WHERE rejection_reason = ''
+)
+SELECT table_name, 'orc' AS stored_format, CAST(row_count AS BIGINT) AS row_count FROM counts
+"""
