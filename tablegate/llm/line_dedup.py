@@ -114,19 +114,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     F.col("from.line").alias("earlier_line"), (F.col("place") == F.col("first")).alias("edited")))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_left: float = 0.0) -> DataFrame:
     """``docs`` with all their columns, without the lines that repeat earlier ones.
 
-    Documents of which no line is left are dropped; those without text before stay.
+    Documents of which no line is left are dropped, and those of which less than
+    ``least_left`` of the text is left: the stray lines of a near copy are no
+    document. Texts that lose no line stay, as do those without text before.
     """
     dropped = (repeated_lines(docs).groupBy(F.xxhash64("doc_id", "text_id").alias("_id"))
                .agg(F.collect_set("line").alias("_dropped")))
     lines = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_dropped")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n"))
-    joined = docs.join(dropped, F.xxhash64(docs["doc_id"].cast("long"), F.xxhash64(docs["text"])) == F.col("_id"), "left")
-    return joined.where(F.col("_dropped").isNull() | (F.size("_dropped") < F.size(lines))).select(
+    gone = dropped["_dropped"]  # taken from its own table: the documents may have a column of the same name
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    text = F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: F.get(lines, k)), "\n"))
+    joined = docs.join(dropped, F.xxhash64(docs["doc_id"].cast("long"), F.xxhash64(docs["text"])) == dropped["_id"], "left")
+    enough = F.length(text) >= F.length("text") * least_left
+    return joined.where(gone.isNull() | ((F.size(gone) < F.size(lines)) & enough)).select(
         *(text.alias("text") if c == "text" else docs[c] for c in docs.columns))
 
 

@@ -58,8 +58,10 @@ def shared_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Two bit tables over the leading bits of shingles: held by several different sets, and by COMMON or more.
 
     The tables only decide in which order shingles are tried, so a bit set by
-    chance costs time but never a link. Shingles are counted in parts of the
-    hash space, repeats within a batch once.
+    chance costs time but no link. Shingles are counted in parts of the hash
+    space, repeats within a batch once. Two sets are taken for one at a shingle
+    once in a million times; a pair loses its link only if that happens at every
+    shingle by which the two could meet.
     """
     spark = docs.sparkSession
     bits = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")) * 2, 2).bit_length(), 20)
@@ -67,8 +69,9 @@ def shared_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
-                # The low 20 bits of a shingle give way to its set, which tells copies from different texts.
-                keys = [(own & ~np.uint64(0xFFFFF)) | np.uint64(_set_id(own) & 0xFFFFF)
+                # The low 20 bits of a shingle give way to its set, which tells copies from different texts. They are
+                # drawn anew for each shingle, so two sets that agree in one hardly ever agree in all that they share.
+                keys = [(own & ~np.uint64(0xFFFFF)) | (((own ^ np.uint64(_set_id(own))) * _M1) >> np.uint64(44))
                         for text in whole.column(0).slice(at, 2000) for own in [shingles(text.as_py())] if len(own)]
                 keys = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
                 part = (keys >> np.uint64(64 - bits)).astype(np.int32)
@@ -291,7 +294,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     rows = (rows.join(first, "root", "left")
             .select(F.col("doc_id").alias("_doc_id"), F.col("text_id").alias("_text_id"), "rows",
                     (F.col("first").isNull() | (F.col("first") == place)).alias("stays")))
-    same = docs["doc_id"].cast("long").eqNullSafe(F.col("_doc_id")) & (F.xxhash64(docs["text"]) == F.col("_text_id"))
+    same = docs["doc_id"].cast("long").eqNullSafe(rows["_doc_id"]) & (F.xxhash64(docs["text"]) == rows["_text_id"])
     single = docs.join(rows.where("NOT stays OR rows > 1"), same, "left_anti")
     # Only rows that are repeated need to be brought together.
     repeated = docs.join(rows.where("stays AND rows > 1"), same, "left_semi")

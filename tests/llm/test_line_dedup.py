@@ -43,3 +43,12 @@ def test_odd_rows_keep_their_columns_and_lose_only_repeated_lines(odd, odd_rows,
     assert 2 not in {doc_id for doc_id, _ in texts}  # nothing of it was new
     assert {row for row in odd_rows if row[0] not in (2, 9)} == {row for row in texts if row[0] != 9}
     assert line_dedup.without_repeated_lines(empty).count() == 0
+
+
+def test_what_is_left_of_a_near_copy_goes_with_it(spark):
+    lines = [prose(k, 12) for k in range(30)]
+    near = "\n".join([*lines[:20], prose(99, 12), *lines[21:]])
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, near), (3, f"{lines[3]}\n{prose(98, 12)}")], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs, 0.2).collect()}
+    assert left == {1: "\n".join(lines), 3: prose(98, 12)}
+    assert {r["doc_id"] for r in line_dedup.without_repeated_lines(docs).collect()} == {1, 2, 3}

@@ -68,3 +68,12 @@ def test_rows_repeated_under_one_id_or_without_any_stay_once(spark):
     rows = [(1, a)] * 20 + [(1, f"{a} more"), (None, a)] + [(None, b)] * 5 + [(None, f"{b} more"), (2, c), (3, c)]
     left = near_duplicates.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((str(r["doc_id"]), r["text"][:60]) for r in left) == sorted([("1", a[:60]), ("2", c[:60]), ("None", b[:60])])
+
+
+def test_sets_that_agree_in_part_of_their_id_keep_their_link(spark, monkeypatch):
+    whole = near_duplicates._set_id
+    monkeypatch.setattr(near_duplicates, "_set_id", lambda own: whole(own) & ~0xFFFFF)
+    words = prose(31, 80).split()
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:79], "other"]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in found} == {1}
