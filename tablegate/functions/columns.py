@@ -60,14 +60,15 @@ def clock_to_instant(clock: Column | str, zone: str = "UTC", session_zone: str |
     return F.to_utc_timestamp(instant_if_utc, zone)
 
 
-def clock_micros(clock: Column | str) -> Column:
-    """Microseconds of a zone-less clock time since 1970-01-01 00:00, whatever the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), _col(clock).cast("timestamp_ntz"))
-
-
-def clock_time(micros: Column | str) -> Column:
-    """The zone-less clock time of :func:`clock_micros`."""
-    return F.timestamp_add("MICROSECOND", _col(micros), F.lit("1970-01-01").cast("timestamp_ntz"))
+def clock_time(micros: Column) -> Column:
+    """The zone-less clock time of :func:`clock_micros`, whatever the session zone."""
+    day = F.floor(micros / F.lit(86_400_000_000))
+    rem = micros - day * F.lit(86_400_000_000)
+    d = F.date_from_unix_date(day.cast("int"))
+    secs = ((rem % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(16,6)")
+    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
+                                F.floor(rem / F.lit(3_600_000_000)).cast("int"),
+                                F.floor((rem % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"), secs)
 
 
 def local_micros(instant: Column | str, zone: str = "UTC") -> Column:

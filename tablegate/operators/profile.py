@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, FloatType, IntegerType, LongType, ShortType, StringType,
                                TimestampNTZType, TimestampType, ByteType)
 
-from tablegate.functions.columns import clock_micros, is_blank, nan_to_null
+from tablegate.functions.columns import clock_micros, clock_time, is_blank, nan_to_null
 from tablegate.operators.dedup import row_counts
 from tablegate.operators.quantiles import exact_quantiles
 
@@ -97,11 +97,6 @@ def _moments(df: DataFrame, cols: list[str], values, exact_mean: bool = False) -
     return row.select(F.inline(F.array(*entries)))
 
 
-def _unpivot_values(df: DataFrame, cols: list[str], values) -> DataFrame:
-    entries = [F.struct(F.lit(c).alias("column_name"), values(c).cast("double").alias("v")) for c in cols]
-    return df.select(F.inline(F.array(*entries)))
-
-
 def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True,
              accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample deviation, min, quartiles and max per numeric column.
@@ -117,7 +112,7 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
 
     moments = _moments(df, cols, values)
     if exact:
-        quart = exact_quantiles(_unpivot_values(df, cols, values), "column_name", "v", QUARTILES)
+        quart = exact_quantiles(df, {c: values(c) for c in cols}, QUARTILES)
         wide = quart.groupBy("column_name").agg(
             *[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
               for q, name in zip(QUARTILES, ("p25", "p50", "p75"))])
@@ -129,17 +124,6 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
     return moments.join(wide, "column_name", "left").select(*DESCRIBE_COLUMNS)
 
 
-def micros_to_clock(micros) -> F.Column:
-    """A ``timestamp_ntz`` clock time from microseconds since the epoch, zone-free."""
-    day = F.floor(micros / F.lit(86_400_000_000))
-    rem = micros - day * F.lit(86_400_000_000)
-    d = F.date_from_unix_date(day.cast("int"))
-    secs = ((rem % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(16,6)")
-    return F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d),
-                                F.floor(rem / F.lit(3_600_000_000)).cast("int"),
-                                F.floor((rem % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"), secs)
-
-
 def timestamp_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, min, quartiles and max of zone-less timestamp columns.
 
@@ -156,14 +140,14 @@ def timestamp_stats(df: DataFrame, columns: list[str]) -> DataFrame:
         raise TypeError(f"{c} is not a timestamp column")
 
     moments = _moments(df, columns, values, exact_mean=True)
-    quart = exact_quantiles(_unpivot_values(df, columns, values), "column_name", "v", QUARTILES)
+    quart = exact_quantiles(df, {c: values(c) for c in columns}, QUARTILES)
     wide = quart.groupBy("column_name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(name)
           for q, name in zip(QUARTILES, ("p25", "p50", "p75"))])
     joined = moments.join(wide, "column_name", "left")
 
     def as_ts(c):
-        return micros_to_clock(F.round(F.col(c)).cast("bigint"))
+        return clock_time(F.round(F.col(c)).cast("bigint"))
 
     return joined.select("column_name", "count", as_ts("mean").alias("mean"), as_ts("min").alias("min"),
                          as_ts("p25").alias("p25"), as_ts("p50").alias("p50"), as_ts("p75").alias("p75"),

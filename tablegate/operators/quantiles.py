@@ -1,112 +1,136 @@
-"""Exact quantiles with linear interpolation, computed without a global sort.
+"""Exact quantiles with linear interpolation, without sorting or shuffling the values.
 
-Input is a long frame of ``(group, value)`` pairs, NULLs removed. For each
-group and each ``q`` the result is the value at 0-based rank
+For each column and each ``q`` the result is the value at 0-based rank
 ``q * (n - 1)``, interpolated linearly between the two neighbouring order
 statistics (the definition pandas and SQL ``quantile_cont`` use).
 
-Plan, all distributed:
-
-1. Count each distinct value per group (partial aggregation: a value held by
-   a third of all rows becomes one row early).
-2. Cut each group's distinct values into about ``buckets`` ranges at
-   approximate split points (a bounded ``percentile_approx`` sketch; only the
-   split points reach the driver) and assign values to ranges with a
-   broadcast range join against that small table.
-3. Per (group, bucket) totals give each bucket's rank offset; a running sum
-   inside each bucket then gives every distinct value its rank interval.
-   Windows run per (group, bucket), so no task holds a whole group.
-4. Keep only values whose interval covers a wanted rank, and interpolate.
+A sketch first brackets each wanted rank between two values. Then the rows
+below the bracket are counted, exactly, and only the values inside it are
+ranked. If too many lie inside, the bracket is narrowed by a sketch of those
+alone; each such pass leaves about a hundredth of them. If a sketch was wrong,
+the counts show it and the bracket is widened. Every pass is one aggregate with
+partial sums, and the driver holds a few numbers per quantile.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from tablegate.sources.workspace import checkpoint_dir
+import math
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-DEFAULT_BUCKETS = 128
-# Distinct values a ranking window should see at most.
-VALUES_PER_BUCKET = 1_000_000
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+#: Values kept per level of a sketch, and the share of ranks by which a bracket reaches to either side.
+SKETCH_VALUES = 1000
+MARGIN = 0.005
+#: Values inside a bracket that are ranked in one window.
+MOST_INSIDE = 1_000_000
 
-def bucket_count(distinct_values: int, minimum: int = DEFAULT_BUCKETS) -> int:
-    """Buckets so that each holds about ``VALUES_PER_BUCKET`` distinct values."""
-    wanted = -(-distinct_values // VALUES_PER_BUCKET)
-    return max(minimum, wanted)
 
+@dataclass
+class _Bracket:
+    """Values that enclose the order statistics ``first`` and ``last`` (0-based ranks).
 
-def _bucket_ranges(counts: DataFrame, group: str, buckets: int) -> DataFrame:
-    """Per group, about ``buckets`` value ranges ``[lo, hi)`` cut at sketched split points.
+    The quantile lies ``part`` of the way from one to the other.
+    """
 
-    The number of ranges grows with the largest group's distinct values (see
-    :func:`bucket_count`), so no ranking window receives more than about
-    ``VALUES_PER_BUCKET`` values. The split points come from one
-    ``percentile_approx`` aggregate over the distinct values; the result has
-    at most groups x buckets rows.
+    column: str
+    q: float
+    first: int
+    last: int
+    part: float
+    low: float
+    high: float
+    below: int = 0
+    settled: bool = False
+
+
+def _margins(rank: float, count: int) -> list[float]:
+    """Shares of ``count`` a little below and above the share of ``rank``."""
+    share = rank / max(count - 1, 1)
+    return [max(share - MARGIN - 1 / count, 0.0), min(share + MARGIN + 1 / count, 1.0)]
+
+
+def _begin(df: DataFrame, values: dict[str, Column], qs: list[float]) -> tuple[list[_Bracket], dict[str, tuple[float, float]]]:
+    """First brackets from one sketch per column, and each column's least and greatest value."""
+    shares = [0.0, 1.0, *(max(q - MARGIN, 0.0) for q in qs), *(min(q + MARGIN, 1.0) for q in qs)]
+    sketches = df.agg(*(a for k, v in enumerate(values.values()) for a in (
+        F.count(v).alias(f"n{k}"), F.kll_sketch_agg_double(v, F.lit(SKETCH_VALUES)).alias(f"s{k}"))))
+    row = sketches.select(*(c for k in range(len(values)) for c in (f"n{k}", F.when(
+        F.col(f"n{k}") > 0, F.kll_sketch_get_quantile_double(f"s{k}", F.array(*map(F.lit, shares)))).alias(f"v{k}")))).first()
+    brackets, ends = [], {}
+    for k, column in enumerate(values):
+        count, cuts = row[f"n{k}"], row[f"v{k}"]
+        if count:
+            ends[column] = cuts[0], cuts[1]
+            for i, q in enumerate(qs):
+                at = q * (count - 1)
+                brackets.append(_Bracket(column, q, math.floor(at), math.ceil(at), at % 1, cuts[2 + i], cuts[2 + len(qs) + i]))
+    return brackets, ends
+
+
+def _narrow(df: DataFrame, values: dict[str, Column], brackets: list[_Bracket], ends: dict, most_inside: int) -> None:
+    """Count what lies below and inside each open bracket; settle it, or move its ends."""
+    def inside(b: _Bracket) -> Column:
+        return F.when(values[b.column].between(b.low, b.high), values[b.column])
+
+    counts = df.agg(*(a for k, b in enumerate(brackets) for a in (
+        F.count_if(values[b.column] < b.low).alias(f"b{k}"), F.count(inside(b)).alias(f"n{k}")))).first()
+    wide = []
+    for k, b in enumerate(brackets):
+        b.below, count = counts[f"b{k}"], counts[f"n{k}"]
+        if b.first < b.below:
+            b.low = ends[b.column][0]
+        if b.last >= b.below + count:
+            b.high = ends[b.column][1]
+        if b.below <= b.first and b.last < b.below + count:
+            b.settled = count <= most_inside or b.low == b.high
+            if not b.settled:
+                wide.append((b, count))
+    if not wide:
+        return
+    sketches = df.agg(*(F.kll_sketch_agg_double(inside(b), F.lit(SKETCH_VALUES)).alias(f"s{k}") for k, (b, _) in enumerate(wide)))
+    cuts = sketches.select(*(F.kll_sketch_get_quantile_double(f"s{k}", F.array(
+        F.lit(_margins(b.first - b.below, count)[0]), F.lit(_margins(b.last - b.below, count)[1]))).alias(f"v{k}")
+        for k, (b, count) in enumerate(wide))).first()
+    for k, (b, _) in enumerate(wide):
+        # A bracket that no longer narrows holds few different values, however many rows.
+        b.settled = (b.low, b.high) == tuple(cuts[f"v{k}"])
+        b.low, b.high = cuts[f"v{k}"]
+
+
+def exact_quantiles(df: DataFrame, values: dict[str, Column], qs: list[float], most_inside: int = MOST_INSIDE) -> DataFrame:
+    """``column_name, q, quantile`` for every column of ``values`` (name -> numeric expression) with at least one value.
+
+    NULLs are left out; the expressions may not yield NaN.
     """
-    spark = counts.sparkSession
-    largest = counts.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    buckets = bucket_count(largest, buckets)
-    probs = [i / buckets for i in range(1, buckets)]
-    rows = counts.groupBy(group).agg(F.percentile_approx("v", probs, 10 * buckets).alias("splits")).collect()
-    ranges = []
-    for r in rows:
-        points = sorted(set(float(p) for p in (r["splits"] or [])))
-        edges = [None] + points + [None]
-        for b in range(len(edges) - 1):
-            ranges.append((r[group], b, edges[b], edges[b + 1]))
-    schema = f"`{group}` {counts.schema[group].dataType.simpleString()}, b int, lo double, hi double"
-    return spark.createDataFrame(ranges, schema)
-
-
-def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """``group, q, quantile`` for every group with at least one value."""
-    counts = (long.select(F.col(group), F.col(value).cast("double").alias("v"))
-              .filter(F.col("v").isNotNull())
-              .groupBy(group, "v").agg(F.count(F.lit(1)).alias("n")))
-    if checkpoint_dir(counts.sparkSession):
-        # Split points and ranking both read the value counts; checkpointing
-        # them in the shared folder saves a second scan of the input.
-        counts = counts.checkpoint(eager=True)
-    ranges = F.broadcast(_bucket_ranges(counts, group, buckets))
-    in_range = ((counts[group] == ranges[group])
-                & (ranges["lo"].isNull() | (counts["v"] >= ranges["lo"]))
-                & (ranges["hi"].isNull() | (counts["v"] < ranges["hi"])))
-    bucketed = counts.join(ranges, in_range, "inner").select(counts[group], "v", "n", "b")
-
-    per_bucket = bucketed.groupBy(group, "b").agg(F.sum("n").alias("bn"))
-    w_groups = Window.partitionBy(group).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = (per_bucket
-               .withColumn("end_b", F.sum("bn").over(w_groups))
-               .withColumn("total", F.sum("bn").over(Window.partitionBy(group)))
-               .select(group, "b", (F.col("end_b") - F.col("bn")).alias("offset"), "total"))
-
-    w_in_bucket = Window.partitionBy(group, "b").orderBy("v").rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)
-    ranked = (bucketed.join(F.broadcast(offsets), [group, "b"])
-              .withColumn("end", F.col("offset") + F.sum("n").over(w_in_bucket))
-              .withColumn("start", F.col("end") - F.col("n")))
-
-    covers = []
-    picks = []
-    for i, q in enumerate(qs):
-        pos = F.lit(q) * (F.col("total") - 1)
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        in_lo = (F.col("start") <= lo) & (lo < F.col("end"))
-        in_hi = (F.col("start") <= hi) & (hi < F.col("end"))
-        covers.append(in_lo | in_hi)
-        picks += [F.max(F.when(in_lo, F.col("v"))).alias(f"lo{i}"),
-                  F.max(F.when(in_hi, F.col("v"))).alias(f"hi{i}"),
-                  F.max(pos - lo).alias(f"frac{i}")]
-    cover_any = covers[0]
-    for c in covers[1:]:
-        cover_any = cover_any | c
-    chosen = ranked.filter(cover_any).groupBy(group).agg(*picks)
-    entries = [F.struct(F.lit(q).alias("q"),
-                        (F.col(f"lo{i}") + F.col(f"frac{i}") * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias("quantile"))
-               for i, q in enumerate(qs)]
-    return chosen.select(group, F.inline(F.array(*entries)))
+    values = {name: value.cast("double") for name, value in values.items()}
+    brackets, ends = _begin(df, values, qs)
+    while open_ := [b for b in brackets if not b.settled]:
+        _narrow(df, values, open_, ends, most_inside)
+    # A bracket around a single value needs no ranks. Frequent values, which most rows hold, usually end up so.
+    single = df.sparkSession.createDataFrame([(b.column, b.q, b.low) for b in brackets if b.low == b.high],
+                                             "column_name string, q double, quantile double")
+    brackets = [b for b in brackets if b.low != b.high]
+    if not brackets:
+        return single
+
+    own = F.array(*(F.when(values[b.column].between(b.low, b.high), F.struct(F.lit(k).alias("bracket"), values[b.column].alias("value")))
+                    for k, b in enumerate(brackets)))
+    anywhere = reduce(or_, (values[b.column].between(b.low, b.high) for b in brackets))
+    counted = (df.where(anywhere).select(F.explode(F.filter(own, lambda x: x.isNotNull())).alias("own")).groupBy("own.bracket", "own.value")
+               .agg(F.count("*").alias("rows")))
+    wanted = df.sparkSession.createDataFrame(
+        [(k, b.column, b.q, b.first, b.last, b.part, b.below) for k, b in enumerate(brackets)],
+        "bracket int, column_name string, q double, first long, last long, part double, below long")
+    end = F.sum("rows").over(Window.partitionBy("bracket").orderBy("value"))
+    ranked = counted.withColumn("end", end).join(F.broadcast(wanted), "bracket").withColumn("end", F.col("end") + F.col("below"))
+
+    def at(rank: str) -> Column:
+        return F.max(F.when((F.col("end") - F.col("rows") <= F.col(rank)) & (F.col(rank) < F.col("end")), F.col("value")))
+
+    low, high = F.col("low"), F.col("high")
+    return (ranked.groupBy("column_name", "q").agg(at("first").alias("low"), at("last").alias("high"), F.max("part").alias("part"))
+            .select("column_name", "q", (low + F.col("part") * (high - low)).alias("quantile")).union(single))

@@ -35,7 +35,7 @@ def stretches(cells: DataFrame) -> DataFrame:
     found = numbered.groupBy("vendor_id", "stretch").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("reports").alias("report_count"))
     after = F.lead("first").over(Window.partitionBy("vendor_id").orderBy("stretch"))
-    return found.select("vendor_id", clock_time("first").alias("active_from"), clock_time("last").alias("active_to"), "report_count",
+    return found.select("vendor_id", clock_time(F.col("first")).alias("active_from"), clock_time(F.col("last")).alias("active_to"), "report_count",
                         ((after - F.col("last")) / 60_000_000).alias("silent_minutes")).orderBy("vendor_id", "active_from")
 
 

@@ -74,24 +74,27 @@ def test_distinct_rows_matches_distinct(spark):
     assert sorted(map(repr, distinct_rows(df).collect())) == sorted(map(repr, df.distinct().collect()))
 
 
-def test_quantile_buckets_grow_with_distinct_values():
-    from tablegate.operators.quantiles import bucket_count
-    assert bucket_count(10) == 128
-    assert bucket_count(500_000_000) == 500
-    assert bucket_count(10 ** 12) == 1_000_000
-
-
-def test_exact_quantiles_match_brute_force_with_few_buckets(spark):
+@pytest.mark.parametrize("most_inside", [3, 1_000_000])
+def test_exact_quantiles_match_brute_force(spark, most_inside, monkeypatch):
+    import random
     import statistics
 
-    from tablegate.operators.quantiles import exact_quantiles
-    values = [float((i * 37) % 101) for i in range(1000)] + [5.0] * 300
-    df = spark.createDataFrame([("g", v) for v in values] + [("h", 1.0)], "g string, v double")
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], buckets=4).collect()}
-    cuts = statistics.quantiles(values, n=4, method="inclusive")
-    for q, expected in zip([0.25, 0.5, 0.75], cuts):
-        assert got[("g", q)] == pytest.approx(expected)
-    assert got[("h", 0.5)] == 1.0
+    from pyspark.sql import functions as F
+
+    from tablegate.operators import quantiles
+    monkeypatch.setattr(quantiles, "SKETCH_VALUES", 30)  # coarse, so that brackets miss and must be widened
+    own = random.Random(3)
+    columns = {"ties": [float((i * 37) % 101) for i in range(1000)] + [5.0] * 3000, "spread": [own.gauss(0, 1e6) for _ in range(4000)],
+               "one": [1.0] + [None] * 3999, "none": [None] * 4000, "two": [0.0, 9.0] * 2000}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"{c} double" for c in columns))
+    found = quantiles.exact_quantiles(df, {c: F.col(c) for c in columns}, [0.25, 0.5, 0.75], most_inside)
+    got = {(r.column_name, r.q): r.quantile for r in found.collect()}
+    assert {c for c, _ in got} == columns.keys() - {"none"} and got["one", 0.5] == 1.0
+    for c in ("ties", "spread", "two"):
+        for q, expected in zip([0.25, 0.5, 0.75], statistics.quantiles(columns[c], n=4, method="inclusive")):
+            assert got[c, q] == pytest.approx(expected, rel=1e-12)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
 def test_file_statistics_skips_missing_paths(spark, sf_small, scratch_dir):
