@@ -45,17 +45,21 @@ def _fare_features(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df.withColumns(cols), list(cols)
 
 
+#: Predicted for every trip when there is no earlier fare to learn from.
+DEFAULT_FARE = 15.0
+
+
 def fare_estimate(valid: DataFrame, split_date: dt.date, end_date: dt.date) -> DataFrame:
     """Fit on valid trips before ``split_date``; predict trips from then to ``end_date``.
 
-    Without any known fare to learn from, predictions are NULL.
+    Predictions are never NULL: without any known fare to learn from, each is DEFAULT_FARE.
     """
     featured, names = _fare_features(valid)
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(featured)
     train = assembled.filter(F.col("pickup_date") < F.lit(split_date)).filter("fare_amount IS NOT NULL AND NOT isnan(fare_amount)")
     test = assembled.filter(F.col("pickup_date").between(F.lit(split_date), F.lit(end_date)))
     if train.isEmpty():
-        return test.withColumn("predicted_fare", F.lit(None).cast("double")).select(*FARE_OUTPUT)
+        return test.withColumn("predicted_fare", F.lit(DEFAULT_FARE)).select(*FARE_OUTPUT)
     model = LinearRegression(featuresCol="features", labelCol="fare_amount", predictionCol="predicted_fare",
                              solver="normal", fitIntercept=False, regParam=1e-6).fit(train)
     return model.transform(test).select(*FARE_OUTPUT)

@@ -89,4 +89,4 @@ def test_fares_are_estimated_despite_nan_and_without_training_data(spark, sf_sma
     split, end = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
     assert models.fare_estimate(some, split, end).filter("isnan(predicted_fare)").count() == 0
     later = trips.filter(F.col("pickup_date") >= F.lit(split))
-    assert models.fare_estimate(later, split, end).filter("predicted_fare IS NOT NULL").count() == 0
+    assert {r[0] for r in models.fare_estimate(later, split, end).select("predicted_fare").distinct().collect()} == {models.DEFAULT_FARE}
