@@ -24,8 +24,9 @@ def odd_rows():
 @pytest.fixture(scope="session")
 def odd(spark, odd_rows):
     """The odd rows with extra columns named like the operators' own."""
-    extra = "score double, size long, shard int, _id string, _dropped int, _doc_id int, _text_id long, root long, words int"
-    return spark.createDataFrame([(*row, 0.5, 1, 2, "k", 3, 4, 5, 6, 7) for row in odd_rows],
+    extra = ("score double, size long, shard int, key string, part int, range int, id long, root long, words int, "
+             "_id string, _dropped int, _doc_id int, _text_id long")
+    return spark.createDataFrame([(*row, 0.5, 1, 2, "k", 3, 4, 5, 6, 7, "i", 8, 9, 10) for row in odd_rows],
                                  f"doc_id long, text string, {extra}")
 
 
