@@ -1,12 +1,17 @@
-"""Live trip reports: which version of each trip held at which time."""
+"""Live trip reports: which version of each trip held at which time, and what was known when."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablegate.functions.columns import round_half_up
+from tablegate.plans import trips
 from tablegate.plans.inputs import read
-from tablegate.sources.tables import read_table, write_table
+from tablegate.sources.compaction import compact, read_live
+from tablegate.sources.tables import read_table, write_by_day, write_table
 from tablegate.sources.workspace import run_folder
 
 TRIP_FEED = "trip_feed"
@@ -51,3 +56,71 @@ SELECT trip_id, revision, received_at AS valid_from,
        lead(received_at) OVER (PARTITION BY trip_id ORDER BY received_at) IS NULL AS is_current
 FROM held
 """
+
+
+# --------------------------------------------------------------------------- figures as they were known
+
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup day as known at the end of each day on which the feed ran.
+
+    A version of a trip counts at the end of the days from its receipt up to
+    the receipt of the next one. Versions are summed up by pickup day and by
+    those two days first, so what is spread over the calendar are sums, not trips.
+    """
+    reports = read(spark, folder, TRIP_FEED)
+    held = versions(reports).withColumns({"since": F.to_date("valid_from"), "until": F.to_date("valid_to")})
+    spans = (trips.valid(trips.to_silver(held, lineage=False, keep=("since", "until"))).groupBy("pickup_date", "since", "until")
+             .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")))
+    last = reports.agg(F.max(F.to_date("received_at")).alias("last"))  # one row
+    until = F.coalesce(F.date_sub("until", 1), "last")
+    known = spans.crossJoin(last).where(F.col("since") <= until).withColumn("as_of_date", F.explode(F.sequence("since", until)))
+    return (known.groupBy("as_of_date", "pickup_date")
+            .agg(F.sum("trips").alias("trip_count"), round_half_up(F.sum("revenue")).alias("total_revenue"))
+            .orderBy("as_of_date", "pickup_date"))
+
+
+# The order in which a trip's reports count: the first one is current.
+CURRENT_FIRST_SQL = """revision DESC, received_at, VendorID NULLS FIRST, tpep_pickup_datetime NULLS FIRST,
+  tpep_dropoff_datetime NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST, RatecodeID NULLS FIRST,
+  store_and_fwd_flag NULLS FIRST, PULocationID NULLS FIRST, DOLocationID NULLS FIRST, payment_type NULLS FIRST,
+  fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST,
+  improvement_surcharge NULLS FIRST, total_amount NULLS FIRST, congestion_surcharge NULLS FIRST, Airport_fee NULLS FIRST"""
+
+REVENUE_AS_KNOWN_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(received_at) AS DATE), CAST(max(received_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS as_of_date
+  FROM trip_feed
+), known AS (
+  SELECT * FROM days JOIN trip_feed ON CAST(received_at AS DATE) <= as_of_date
+  QUALIFY row_number() OVER (PARTITION BY as_of_date, trip_id ORDER BY {CURRENT_FIRST_SQL}) = 1
+), {trips.silver_sql("known", keep="as_of_date")}
+SELECT as_of_date, pickup_date, CAST(count(*) AS BIGINT) AS trip_count, {trips.round_sql("sum(total_amount)")} AS total_revenue
+FROM valid GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+# --------------------------------------------------------------------------- small files
+
+def append_as_received(spark: SparkSession, reports: DataFrame, path: str) -> None:
+    """Append the valid trips among the reports to a table stored by pickup day, one batch per day of receipt."""
+    received = F.to_date("received_at")
+    for (day,) in sorted(reports.select(received).distinct().collect()):  # one row for each day of the calendar
+        batch = reports.where((F.col("received_at") >= F.lit(day)) & (F.col("received_at") < F.lit(day + dt.timedelta(days=1))))
+        write_by_day(trips.valid(trips.to_silver(batch, lineage=False)), path, F.col("pickup_date"), mode="append")
+
+
+def compact_streamed_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver filled batch by batch, then compacted: rows per pickup day and its files before and after."""
+    path = f"{run_folder(spark, 'compact_streamed_silver')}/trips_clean"
+    reports = read(spark, folder, TRIP_FEED)
+    schema = trips.to_silver(reports, lineage=False).schema
+    append_as_received(spark, reports, path)
+
+    def stored(when: str) -> DataFrame:
+        files = read_live(spark, path, schema).select("pickup_date", F.input_file_name().alias("file")).groupBy("pickup_date", "file").count()
+        return files.groupBy("pickup_date").agg(F.sum("count").alias("row_count"), F.count("*").alias(when))
+
+    before = stored("files_before")
+    compact(spark, path)
+    return stored("files_after").join(before.drop("row_count"), "pickup_date").select(
+        "pickup_date", "row_count", "files_before", "files_after").orderBy("pickup_date")

@@ -40,8 +40,11 @@ def republish_month(spark: SparkSession, source: str, year: int, month: int, lay
 
     bronze = read_table(spark, layout.bronze, layout.fmt, days=days)
     replace_silver(trips.tagged(trips.to_silver(bronze)), layout, days)
+    refresh_gold_days(read_table(spark, layout.silver_valid, layout.fmt, days=days), layout, days)
 
-    valid = read_table(spark, layout.silver_valid, layout.fmt, days=days)
+
+def refresh_gold_days(valid: DataFrame, layout: Layout, days: list[dt.date | None]) -> None:
+    """Replace ``days`` in the three gold tables by the figures of their valid trips, ``valid``."""
     tables = gold.gold_from_partials(gold.hourly_partials(valid))
     run_concurrently(*[lambda name=name, table=table: replace_days(
         table, layout.gold(name), F.col("pickup_date"), days, layout.fmt) for name, table in tables.items()])

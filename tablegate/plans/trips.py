@@ -105,16 +105,17 @@ def derive(df: DataFrame, zone: str = CLOCK_ZONE) -> DataFrame:
     })
 
 
-def to_silver(raw: DataFrame, lineage: bool = True, zone: str = CLOCK_ZONE) -> DataFrame:
+def to_silver(raw: DataFrame, lineage: bool = True, zone: str = CLOCK_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conform raw (or bronze) trips and derive metrics: the 19 silver columns.
 
     With ``lineage=False`` the two lineage columns are left out (17 columns).
-    No row is removed and nothing is rounded.
+    Columns named in ``keep`` come first, as they are. No row is removed and
+    nothing is rounded.
     """
-    keep = LINEAGE_COLUMNS if lineage else ()
-    silver = derive(conform(raw, SILVER_FIELDS, keep=keep, zone=zone), zone)
+    carried = (*keep, *LINEAGE_COLUMNS) if lineage else keep
+    silver = derive(conform(raw, SILVER_FIELDS, keep=carried, zone=zone), zone)
     order = SILVER_COLUMNS if lineage else SILVER_COLUMNS_NO_LINEAGE
-    return silver.select(*order)
+    return silver.select(*keep, *order)
 
 
 def raw_pickup_day(raw: DataFrame, zone: str = CLOCK_ZONE) -> Column:
@@ -147,9 +148,9 @@ def _rule_sql_or() -> str:
 # flag, ``valid`` the rows that break no rule. Clock times are read as UTC
 # (DuckDB timestamps are zone-less), and ``date_diff('second', ...)`` counts
 # whole-second boundaries like the silver duration does.
-def silver_sql(source: str = "trip_records", lineage: bool = False, prefix: str = "") -> str:
-    """CTEs ``{prefix}silver`` and ``{prefix}valid`` over the raw view ``source``."""
-    lineage_cols = "ingest_timestamp, source_file," if lineage else ""
+def silver_sql(source: str = "trip_records", lineage: bool = False, prefix: str = "", keep: str = "") -> str:
+    """CTEs ``{prefix}silver`` and ``{prefix}valid`` over the raw view ``source``, with its column ``keep`` if named."""
+    lineage_cols = ("ingest_timestamp, source_file," if lineage else "") + (keep and f"{keep},")
     p = prefix
     return f"""
 {p}conformed AS (

@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,20 +175,32 @@ def merge_batch(spark: SparkSession, layout: Layout, stage_root: str, batch: Dat
 
     Stored rows from the first delivery whose key is in the batch are
     removed; batch rows not already stored are inserted once. Only the batch's
-    pickup days are read and written if the layout is by day. The result is
-    staged and then copied over the stored rows. A replayed batch finds its
-    staged result and only copies it again, so a stop in the middle of the
-    copies loses nothing; the next batch takes that result's place.
+    pickup days are read and written if the layout is by day.
+    """
+    def merge():
+        days = pickup_days(batch) if layout.by_day else None
+        return _merged(spark, layout, batch, days), days
+    replace_once(spark, layout, stage_root, batch_id, merge)
+
+
+def replace_once(spark: SparkSession, layout: Layout, stage_root: str, batch_id: int,
+                 merge: Callable[[], tuple[DataFrame, list[dt.date | None] | None]]) -> list[dt.date | None] | None:
+    """Put what ``merge`` returns, tagged silver rows and their days, in the place of the stored ones; returns the days.
+
+    The result is staged and then copied over the stored rows. A replayed batch
+    finds its staged result and only copies it again, so a stop in the middle of
+    the copies loses nothing; the next batch takes that result's place.
     """
     stage, marker = f"{stage_root}/merged", f"{stage_root}/state.json"
     state = read_json_marker(spark, marker)
     if not state or state["batch"] != batch_id:
-        days = pickup_days(batch) if layout.by_day else None
-        write_table(_merged(spark, layout, batch, days), stage, layout.fmt)
+        merged, days = merge()
+        write_table(merged, stage, layout.fmt)
         state = {"batch": batch_id, "days": days and [d and d.isoformat() for d in days]}
         write_json_marker(spark, marker, state)
     days = state["days"] and [d and dt.date.fromisoformat(d) for d in state["days"]]
     replace_silver(read_table(spark, stage, layout.fmt), layout, days)
+    return days
 
 
 def _merged(spark: SparkSession, layout: Layout, batch: DataFrame, days: list[dt.date | None] | None) -> DataFrame:
