@@ -12,6 +12,8 @@ many of them share a scope.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,10 +36,39 @@ WEAK = [
 #: Code points within which the parts of one credential lie.
 SCOPE = 200
 
+#: Spans gathered before they are added to those of the text.
+CHUNK = 256
+
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 _KINDS = [kind for kind, *_ in STRONG + WEAK]
 
 
+def _scan(items: Column, advance: Callable[[Column, Column], Column], emit: Callable[[Column, Column], Column]) -> Column:
+    """The spans that ``emit(at, item)`` returns for the items in order, with ``at`` moved on by ``advance(at, item)``.
+
+    Growing an array copies it. So spans are gathered in short chunks, which
+    keeps the time in proportion to the number of items.
+    """
+    def step(done: Column, own: Column) -> Column:
+        return F.struct(advance(done["at"], own).alias("at"), F.concat(done["spans"], emit(done["at"], own)).alias("spans"))
+
+    def chunk(done: Column, own: Column) -> Column:
+        return F.aggregate(own, F.struct(done["at"].alias("at"), _none().alias("spans")), step, lambda chunk: F.struct(
+            chunk["at"].alias("at"), F.concat(done["chunks"], F.array(chunk["spans"])).alias("chunks")))
+
+    def scan(items: Column) -> Column:
+        chunks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)),
+                             lambda first: F.slice(items, first, F.lit(CHUNK)))
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("chunks"))
+        return F.aggregate(chunks, start, chunk, lambda done: F.flatten(done["chunks"]))
+
+    return F.get(F.transform(F.array(items), scan), F.lit(0))  # the items are computed once, not once a chunk
+
+
+def _none() -> Column:
+    return F.array().cast(_SPANS)
+
+
 def _spans(text: str, pattern: str, group: int, least: int, kind: int) -> Column:
     """Sorted spans of the pattern's matches whose ``group`` has ``least`` characters, in code points.
 
@@ -45,20 +76,25 @@ def _spans(text: str, pattern: str, group: int, least: int, kind: int) -> Column
     """
     found = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(group))
-    between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    steps = F.zip_with(between, F.zip_with(found, values, lambda m, v: F.struct(
-        F.length(m).alias("length"), F.length(v).alias("value"))), lambda b, m: F.struct(
-            F.length(b).alias("gap"), m["length"].alias("length"), m["value"].alias("value")))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    between = F.split(text, pattern, -1)
+    steps = F.filter(F.arrays_zip(
+        F.transform(found, F.length).alias("length"), F.transform(values, F.length).alias("value"),
+        F.transform(between, F.length).alias("gap")), lambda own: own["length"].isNotNull())
+
+    def emit(at: Column, own: Column) -> Column:
+        start = at + own["gap"]
+        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + own["length"]).alias("end"))
+        return F.when(own["value"] >= least, F.array(span).cast(_SPANS)).otherwise(_none())
+
+    return F.when(F.col(text).rlike(pattern), _scan(steps, lambda at, own: at + own["gap"] + own["length"], emit)).otherwise(_none())
 
-    def step(done: Column, own: Column) -> Column:
-        at = done["at"] + own["gap"]
-        span = F.struct(at.alias("start"), F.lit(kind).alias("kind"), (at + own["length"]).alias("end"))
-        return F.struct((at + own["length"]).alias("at"), F.when(
-            own["value"] >= least, F.concat(done["spans"], F.array(span).cast(_SPANS))).otherwise(done["spans"]).alias("spans"))
 
-    return F.when(F.col(text).rlike(pattern), F.aggregate(steps, start, step, lambda done: done["spans"])).otherwise(
-        F.array().cast(_SPANS))
+def _outside(spans: str, others: str) -> Column:
+    """The ``spans`` that lie in none of the ``others``, which are of an earlier kind and don't overlap each other."""
+    other = _KINDS.index(others)
+    return _scan(F.array_sort(F.concat(others, spans)),
+                 lambda end, own: F.when(own["kind"] == other, own["end"]).otherwise(end),
+                 lambda end, own: F.when((own["kind"] != other) & (own["end"] > end), F.array(own)).otherwise(_none()))
 
 
 def _listed(spans: Column) -> Column:
@@ -98,9 +134,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     columns = {kind: _spans("text", pattern, group, least, k)
                for k, (kind, _, pattern, group, least) in enumerate(STRONG + WEAK)}
     found = text.withColumns(columns)
-    inside = F.filter("mixed", lambda m: ~F.exists("assign", lambda a: (a["start"] <= m["start"]) & (m["end"] <= a["end"])))
-    parts = F.concat("assign", "access", "account", inside, "endpoint")
-    weak = F.size("account") + F.size(inside) + F.size("endpoint") > 0
+    both = (F.size("mixed") > 0) & (F.size("assign") > 0)
+    found = found.withColumn("mixed", F.when(both, _outside("mixed", "assign")).otherwise(F.col("mixed")))
+    parts = F.concat("assign", "access", "account", "mixed", "endpoint")
+    weak = F.size("account") + F.size("mixed") + F.size("endpoint") > 0
     # Texts with parts that could be linked are known by their digest; the others get an id of their own that matches nothing.
     found = stored(found.select(
         "doc_id", *(kind for kind, *_ in STRONG),
