@@ -18,9 +18,6 @@ from tablegate.llm.corpus import documents, stored
 #: Shorter lines go only if they repeat exactly: one other word makes a different line of them.
 LEAST_WORDS = 8
 
-#: Bits of a word's hash: sums of them over a line of millions of words still fit a long.
-_WORD_BITS = (1 << 40) - 1
-
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line that is not blank: its text, hash, words and place (doc_id, text_id, line)."""
@@ -45,28 +42,38 @@ def _variants(lines: DataFrame) -> DataFrame:
     """(key, at, line_id, place): the hashed neighbourhood of each of ``lines`` (line_id, place, own).
 
     Hashes of the words before a place count from the line's start and those
-    behind it from its end, so each is a running sum and long lines cost no
+    behind it from its end, so each is a running XOR and long lines cost no
     more per word than short ones.
     """
     # Counted before the words are dealt out, or each word would split its whole line again.
     words = (lines.select("line_id", "place", "own", F.size(F.split("own", " ", -1)).alias("words"))
              .select("line_id", "place", "words", F.posexplode(F.split("own", " ", -1)).alias("at", "word")))
     words = words.select("line_id", "place", "at", "words",
-                         F.xxhash64("word", "at").bitwiseAND(_WORD_BITS).alias("head"),
-                         F.xxhash64("word", F.col("words") - F.col("at")).bitwiseAND(_WORD_BITS).alias("tail"))
+                         F.xxhash64("word", "at").alias("head"),
+                         F.xxhash64("word", F.col("words") - F.col("at")).alias("tail"))
     line = Window.partitionBy("line_id")
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    words = words.select("line_id", "place", "at", "words", "head", "tail", F.sum("head").over(so_far).alias("heads"),
-                         (F.sum("tail").over(line) - F.sum("tail").over(so_far)).alias("tails"))
-    before = F.col("heads") - F.col("head")
+    words = words.select("line_id", "place", "at", "words", "head", "tail", F.bit_xor("head").over(so_far).alias("heads"),
+                         F.bit_xor("tail").over(line).bitwiseXOR(F.bit_xor("tail").over(so_far)).alias("tails"))
+    before = F.col("heads").bitwiseXOR(F.col("head"))
     without = F.struct("at", before.alias("before"), F.col("tails").alias("behind"))
-    gap = F.struct("at", before.alias("before"), (F.col("tails") + F.col("tail")).alias("behind"))
+    gap = F.struct("at", before.alias("before"), F.col("tails").bitwiseXOR(F.col("tail")).alias("behind"))
     end = F.struct((F.col("at") + 1).alias("at"), F.col("heads").alias("before"), F.lit(0).cast("long").alias("behind"))
     own = F.when(F.col("at") + 1 == F.col("words"), F.array(without, gap, end)).otherwise(F.array(without, gap))
     return (words.select("line_id", "place", F.explode(own).alias("variant"))
             .select(F.xxhash64("variant").alias("key"), F.col("variant.at").alias("at"), "line_id", "place"))
 
 
+def _but_for_one_word(own: Column, other: Column, at: Column) -> Column:
+    """True where two lines' words agree but for one at ``at``; lines of any lengths may be asked about, as hashes can coincide."""
+    behind = F.greatest(F.size(own), F.size(other), at + 1) - at - 1
+
+    def rest(words: Column) -> Column:
+        return F.slice(words, F.greatest(F.size(words) - behind + 1, F.lit(1)), behind)
+    return ((F.abs(F.size(own) - F.size(other)) <= 1) & (rest(own) == rest(other))
+            & (F.slice(own, F.lit(1), at) == F.slice(other, F.lit(1), at)))
+
+
 def _with_partner(lines: DataFrame) -> DataFrame:
     """line_id of the lines that agree with another one up to, or from, the middle."""
     halves = lines.select("line_id", F.explode("halves").alias("half"))
@@ -97,13 +104,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = (variants.join(first, "key").where(F.col("first.place") < F.col("place"))
             .groupBy("line_id").agg(F.min(F.struct("first", "at")).alias("near"))
             .select("line_id", F.col("near.first.place").alias("earlier"), F.col("near.first.line_id").alias("earlier_id"), "near.at"))
-    own, other = F.split("own", " ", -1), F.split("other", " ", -1)
-    behind = F.greatest(F.size(own), F.size(other)) - F.col("at") - 1
-    same = (F.slice(own, F.lit(1), F.col("at")) == F.slice(other, F.lit(1), F.col("at"))) & (
-        F.slice(own, F.size(own) - behind + 1, behind) == F.slice(other, F.size(other) - behind + 1, behind))
     near = (near.join(texts.select("line_id", "own"), "line_id")
             .join(texts.select(F.col("line_id").alias("earlier_id"), F.col("own").alias("other")), "earlier_id")
-            .where(same).select("line_id", "earlier"))
+            .where(_but_for_one_word(F.split("own", " ", -1), F.split("other", " ", -1), F.col("at"))).select("line_id", "earlier"))
 
     kept = (lines.select("line_id", "rows", F.col("place").alias("first")).join(near, "line_id", "left")
             .where(F.col("earlier").isNotNull() | (F.col("rows") > 1)).drop("rows"))

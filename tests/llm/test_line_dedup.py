@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tablegate.llm import line_dedup
 from tests.llm.conftest import prose
 
@@ -52,3 +54,25 @@ def test_what_is_left_of_a_near_copy_goes_with_it(spark):
     left = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs, 0.2).collect()}
     assert left == {1: "\n".join(lines), 3: prose(98, 12)}
     assert {r["doc_id"] for r in line_dedup.without_repeated_lines(docs).collect()} == {1, 2, 3}
+
+
+def test_lines_whose_word_hashes_add_up_to_the_same_stay(spark):
+    # Found by search: the low 40 bits of the words' hashes, counted from the line's end, have the same sum in both lines.
+    one = "kador sedor midor vofel vofel lonus seban lofel"
+    two = "sepax vodor runus tirit kafel voban vosol migim kador lofel"
+    # Only lines that share a half with another one are compared at all.
+    halves = [f"kador sedor midor vofel {prose(1, 4)}", f"sepax vodor runus tirit kafel {prose(2, 5)}"]
+    docs = spark.createDataFrame(list(enumerate([one, two, *halves])), "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 0
+
+
+def test_words_are_compared_whatever_the_lengths_of_two_lines(spark):
+    words = [prose(1, n).split() for n in (1, 2, 5, 8, 9, 10, 14)] + [["x"] * n for n in (8, 9, 10)] + [prose(1, 7).split() + ["y"]]
+    rows = [(a, b, at) for a in words for b in words for at in range(max(len(a), len(b)) + 1)]
+    found = (spark.createDataFrame(rows, "own array<string>, other array<string>, at int")
+             .select("*", line_dedup._but_for_one_word(F.col("own"), F.col("other"), F.col("at")).alias("same")).collect())
+    for own, other, at, same in found:
+        short, long = sorted((own, other), key=len)
+        want = (own[:at] == other[:at] and own[at + 1:] == other[at + 1:] if len(own) == len(other)
+                else long[:at] + long[at + 1:] == short and at < len(long))
+        assert same == want, (own, other, at)
