@@ -136,13 +136,16 @@ def silver_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 def write_partitioned_valid(spark: SparkSession, source: str, path: str) -> None:
     """Store valid silver partitioned by pickup_date, replacing the table.
 
+    Rows are brought together by date first, so that a task sorts a bounded
+    part of them and a date has few files; busy dates are split over tasks.
+
     Spark writes no file at all for an empty partitioned write, which would
     leave a folder that cannot be read back. When no partition folder
     landed, the (empty) valid rows are written unpartitioned instead, so the
     table still reads back empty with its full schema.
     """
     valid = trips.valid(trips.to_silver(read_with_lineage(spark, source)))
-    write_table(valid, path, partition_by=["pickup_date"])
+    write_table(valid.hint("rebalance", "pickup_date"), path, partition_by=["pickup_date"])
     if not has_partition_folders(spark, path, "pickup_date"):
         write_table(valid, path)
 

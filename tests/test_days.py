@@ -9,10 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate.plans import gold, refresh, republish, resends, trips
+from tablegate.plans import gold, layers, refresh, republish, resends, trips
 from tablegate.sources.tables import DAY, read_table, stored_format
 from tablegate.streaming import trips as streaming
 from tests.oracle import assert_same_rows, duck
+from tests.test_rules_edge_cases import RAW_SCHEMA, T0, trip
 
 
 def files(root: str, but: set[str] = frozenset()) -> dict[str, int]:
@@ -115,3 +116,21 @@ def test_trips_without_a_pickup_time_have_a_day_of_their_own(spark, sf_small, sc
     assert 0 < missing == read_table(spark, layout.bronze).where("tpep_pickup_datetime IS NULL").count()
     assert read_table(spark, layout.bronze, days=[dt.date(1999, 1, 1)]).count() == 0
     assert trips.to_silver(read_table(spark, layout.bronze)).count() == 50
+
+
+def test_a_date_is_stored_in_one_file_however_its_trips_are_spread(spark, scratch_dir):
+    source, path = f"{scratch_dir}/trip_records.parquet", f"{scratch_dir}/by_date"
+    rows = [trip(tpep_pickup_datetime=T0 + dt.timedelta(days=k % 2), tpep_dropoff_datetime=T0 + dt.timedelta(days=k % 2, minutes=20 + k))
+            for k in range(24)]
+    columns = [c.split()[0] for c in RAW_SCHEMA.split(", ")]
+    (spark.createDataFrame([tuple(row[c] for c in columns) for row in rows], RAW_SCHEMA)
+     .drop("ingest_timestamp", "source_file").repartition(6).write.parquet(source))
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))  # one task per file
+    try:
+        layers.write_partitioned_valid(spark, source, path)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", open_cost)
+    stored = read_table(spark, path)
+    assert sorted(map(tuple, stored.groupBy("pickup_date").count().collect())) == [(dt.date(2024, 2, 14), 12), (dt.date(2024, 2, 15), 12)]
+    assert [len(list(folder.glob("part-*"))) for folder in Path(path).glob("pickup_date=*")] == [1, 1]
