@@ -20,7 +20,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField,
                                StructType)
@@ -66,12 +66,14 @@ class Layout:
     """Where each stored table lives under one root folder, and how.
 
     With ``by_day`` the trip and gold tables have a folder per pickup day, so
-    that merges and republished months write only the days they change.
+    that merges and republished months write only the days they change. Merges
+    leave bronze alone: without ``bronze_by_day`` it is stored as delivered.
     """
 
     root: str
     fmt: str = DEFAULT_FORMAT
     by_day: bool = False
+    bronze_by_day: bool = True
 
     def _p(self, rel: str) -> str:
         return f"{self.root.rstrip('/')}/{rel}"
@@ -123,12 +125,27 @@ def _finish(spark: SparkSession, layout: Layout, stage: str, run_id: str, counts
     write_json_marker(spark, layout.state(stage), {"run": run_id, "state": "done", "counts": counts})
 
 
-def store(df: DataFrame, path: str, layout: Layout, day: Column | None = None, mode: str = "overwrite") -> None:
-    """Write a trip or gold table as the layout says; ``day`` is the row's pickup day, by default ``pickup_date``."""
+def store(df: DataFrame, path: str, layout: Layout, gathered: bool = False) -> None:
+    """Write a silver or gold table as the layout says; ``gathered`` rows are together by day already."""
     if layout.by_day:
-        write_by_day(df, path, F.col("pickup_date") if day is None else day, layout.fmt, mode)
+        write_by_day(df, path, F.col("pickup_date"), layout.fmt, gathered=gathered)
     else:
-        write_table(df, path, layout.fmt, mode=mode)
+        write_table(df, path, layout.fmt)
+
+
+def store_bronze(bronze: DataFrame, layout: Layout, mode: str = "overwrite") -> None:
+    """Write raw trips with lineage to bronze as the layout says."""
+    if layout.by_day and layout.bronze_by_day:
+        write_by_day(bronze, layout.bronze, trips.raw_pickup_day(bronze), layout.fmt, mode)
+    else:
+        write_table(bronze, layout.bronze, layout.fmt, mode=mode)
+
+
+def by_day(silver: DataFrame, layout: Layout) -> DataFrame:
+    """Silver trips brought together by pickup day if the layout asks for it; in order of time, which compresses best."""
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", "pickup_date").sortWithinPartitions("pickup_date", "pickup_ts")
+    return trips.moved(silver, gathered) if layout.by_day else silver
 
 
 def _observed_count(obs: Observation, name: str = "rows") -> int:
@@ -142,7 +159,7 @@ def bronze_stage(spark: SparkSession, source: str, layout: Layout, run_id: str)
     _start(spark, layout, "bronze", run_id)
     obs = Observation("bronze")
     bronze = read_with_lineage(spark, source).observe(obs, F.count(F.lit(1)).alias("rows"))
-    store(bronze, layout.bronze, layout, trips.raw_pickup_day(bronze))
+    store_bronze(bronze, layout)
     counts = {"bronze": _observed_count(obs)}
     _finish(spark, layout, "bronze", run_id, counts)
     return counts
@@ -160,8 +177,8 @@ def silver_stage(spark: SparkSession, layout: Layout, run_id: str) -> dict:
     obs = Observation("silver")
     observed = silver.observe(obs, F.count_if(~broken).alias("valid"), F.count_if(broken).alias("rejected"))
     run_concurrently(
-        lambda: store(observed.filter(~broken), layout.silver_valid, layout),
-        lambda: store(tag(silver.filter(broken), trips.RULES), layout.silver_rejected, layout))
+        lambda: store(by_day(observed.filter(~broken), layout), layout.silver_valid, layout, gathered=True),
+        lambda: store(by_day(tag(silver.filter(broken), trips.RULES), layout), layout.silver_rejected, layout, gathered=True))
     counts = {"silver_valid": _observed_count(obs, "valid"), "silver_rejected": _observed_count(obs, "rejected")}
     _finish(spark, layout, "silver", run_id, counts)
     return counts

@@ -31,7 +31,7 @@ def republish_month(spark: SparkSession, source: str, year: int, month: int, lay
     matched by name, ignoring case. Its trips of other months are left out, and
     days of the month without trips are empty afterwards.
     """
-    if not layout.by_day:
+    if not (layout.by_day and layout.bronze_by_day):
         raise ValueError("a month can only be replaced in tables that are stored by day")
     days = [dt.date(year, month, day + 1) for day in range(calendar.monthrange(year, month)[1])]
     published = match_by_name(read_with_lineage(spark, source), read_table(spark, layout.bronze, layout.fmt).schema)

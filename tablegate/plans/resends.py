@@ -16,8 +16,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegate.operators.conform import match_by_name
@@ -28,11 +29,14 @@ from tablegate.plans.layers import new_layout
 from tablegate.plans.refresh import Layout
 from tablegate.plans.trips import SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY, silver_sql
 from tablegate.sources.files import with_lineage
-from tablegate.sources.tables import (read_json_marker, read_table, replace_days, run_concurrently,
+from tablegate.sources.tables import (among, read_json_marker, read_table, replace_days, run_concurrently,
                                       write_json_marker, write_table)
 
 SOURCE_TABLE = "source_table"
 
+#: Flags of rows staged for a merge: ``_arrives`` if the row's key replaces stored rows, ``_stays`` if nothing replaces the row itself.
+ARRIVES, STAYS = "_arrives", "_stays"
+
 
 def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str], prefix: str) -> Column:
     cond = None
@@ -129,8 +133,7 @@ def append_to_bronze(spark: SparkSession, source: str, layout: Layout, run_id: s
         appended = read_table(spark, missing, layout.fmt)
     write_json_marker(spark, marker, {"run": run_id, "state": "started"})
     obs = Observation(f"append-{name}")
-    refresh.store(appended.observe(obs, F.count(F.lit(1)).alias("rows")), layout.bronze, layout,
-                  trips.raw_pickup_day(appended), mode="append")
+    refresh.store_bronze(appended.observe(obs, F.count(F.lit(1)).alias("rows")), layout, mode="append")
     n = int(obs.get.get("rows") or 0)
     write_json_marker(spark, marker, {"run": run_id, "state": "done", "rows": n, "bronze_run": bronze_run})
     return n
@@ -154,19 +157,19 @@ def _with_source(df: DataFrame) -> DataFrame:
     return df.withColumn(SOURCE_TABLE, name)
 
 
-def merge_resends(existing: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Key-based upsert of tagged silver rows.
+def merged(staged: DataFrame, own: Column) -> DataFrame:
+    """Rows of one silver table, those in ``own``, once staged rows are merged by key.
 
-    Returns ``(merged, removed, inserted)``: existing rows whose key occurs
-    in the delivery are removed, distinct delivered rows are inserted, all
-    other existing rows (repeats included) stay.
+    Rows are dealt out by pickup time, which is part of the key. That brings
+    together equal keys and days alike, so trips are shuffled once for both the
+    merge and the table by day.
     """
-    right = delivered_keys(delivered)
-    match = _null_safe_match(existing, right, SILVER_TRIP_KEY, "_k_")
-    kept = existing.join(right, match, "left_anti")
-    removed = existing.join(right, match, "left_semi")
-    inserted = delivered.dropDuplicates([c for c in delivered.columns if c not in ("ingest_timestamp", "source_file")])
-    return kept.unionByName(inserted), removed, inserted
+    def arrived(rows: DataFrame) -> DataFrame:
+        key = Window.partitionBy("pickup_date", *SILVER_TRIP_KEY)
+        together = rows.repartitionByRange("pickup_date", "pickup_ts")
+        return together.withColumn("_replaced", F.max(ARRIVES).over(key)).filter(own & (F.col(STAYS) | ~F.col("_replaced")))
+    rows = staged.filter(own | F.col(ARRIVES))
+    return trips.moved(rows, arrived).drop(STAYS, ARRIVES)
 
 
 def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str | None = None) -> dict:
@@ -174,12 +177,12 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
 
     The pickup time is part of the key, so only the pickup days that occur in
     the delivery can change. Where the layout is by day, no other day is read or
-    written. The merged rows are staged under the root first and then copied
-    over the stored ones, so nothing is overwritten while it is being read. The
-    pickup days of removed and inserted valid rows are stored as well, for
-    the incremental gold refresh. A merge that stopped while copying is
-    finished from its staged result before anything else; the next merge
-    takes the place of that result.
+    written. Their stored and delivered rows are staged under the root first and
+    then merged over the stored ones, so nothing is overwritten while it is being
+    read. The pickup days of removed and inserted valid rows are stored as well,
+    for the incremental gold refresh. A merge that stopped while writing is
+    finished from its staged rows before anything else; the next merge takes
+    their place.
     """
     run_id = run_id or uuid.uuid4().hex
     silver_run = (read_json_marker(spark, layout.state("silver")) or {}).get("run")
@@ -189,13 +192,14 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
         if last["source"] == source:
             return {"stage": last["stage"]}
     delivered = trips.tagged(trips.to_silver(with_lineage(spark.read.parquet(source)), lineage=True))
+    inserted = delivered.dropDuplicates([c for c in delivered.columns if c not in ("ingest_timestamp", "source_file")])
     days = pickup_days(delivered) if layout.by_day else None
     existing = refresh.stored_silver_with_reason(spark, layout, days)
-    merged, removed, inserted = merge_resends(existing, delivered)
+    staged = (existing.select("*", F.lit(False).alias(ARRIVES), F.lit(False).alias(STAYS))
+              .unionByName(inserted.select("*", F.lit(True).alias(ARRIVES), F.lit(True).alias(STAYS))))
     stage = layout.work("merge")
-    touched = (removed.unionByName(inserted).filter(F.col(REASON_COLUMN) == "")
-               .select("pickup_date").distinct())
-    run_concurrently(lambda: write_table(merged, f"{stage}/silver", layout.fmt),
+    touched = spark.createDataFrame([(day,) for day in touched_days(spark, layout, delivered)], "pickup_date date")
+    run_concurrently(lambda: write_table(staged, f"{stage}/silver", layout.fmt),
                      lambda: write_table(touched, f"{stage}/touched_days", layout.fmt))
     merge = {"run": run_id, "state": "staged", "stage": stage, "source": source, "silver_run": silver_run,
              "days": days and [d and d.isoformat() for d in days]}
@@ -209,26 +213,51 @@ def pickup_days(delivered: DataFrame) -> list[dt.date | None]:
     return [row[0] for row in delivered.select("pickup_date").distinct().collect()]
 
 
-def replace_silver(merged: DataFrame, layout: Layout, days: list[dt.date | None] | None) -> None:
+def touched_days(spark: SparkSession, layout: Layout, delivered: DataFrame) -> list[dt.date | None]:
+    """Pickup days of the valid rows that a delivery inserts or removes.
+
+    Stored trips are only looked at for days to which no valid row comes.
+    """
+    valid = F.col(REASON_COLUMN) == ""
+    came = delivered.groupBy("pickup_date").agg(F.max(valid)).collect()  # one row for each day of the calendar
+    touched, rest = ([day for day, any_valid in came if any_valid is found] for found in (True, False))
+    if rest:
+        stored = read_table(spark, layout.silver_valid, layout.fmt, days=rest if layout.by_day else None)
+        touched += pickup_days(sharing_a_key(stored.filter(among(F.col("pickup_date"), rest)), delivered))
+    return touched
+
+
+def replace_silver(rows: DataFrame, layout: Layout, days: list[dt.date | None] | None) -> None:
     """Put tagged rows in the place of all stored silver rows, or of those of ``days``."""
-    tables = ((merged.filter(F.col(REASON_COLUMN) == "").drop(REASON_COLUMN), layout.silver_valid),
-              (merged.filter(F.col(REASON_COLUMN) != ""), layout.silver_rejected))
+    _replace_tables(rows.filter, layout, days)
+
+
+def store_merge(staged: DataFrame, layout: Layout, days: list[dt.date | None] | None) -> None:
+    """Merge staged rows by key and put them in the place of all stored silver rows, or of those of ``days``."""
+    _replace_tables(lambda own: merged(staged, own), layout, days, gathered=True)
+
+
+def _replace_tables(rows: Callable[[Column], DataFrame], layout: Layout, days: list[dt.date | None] | None,
+                    gathered: bool = False) -> None:
+    """Write the ``rows`` of either silver table, told by their reason, as all of it or as its ``days``."""
+    reason = F.col(REASON_COLUMN)
+    tables = ((rows(reason == "").drop(REASON_COLUMN), layout.silver_valid), (rows(reason != ""), layout.silver_rejected))
     run_concurrently(*[
-        (lambda rows=rows, path=path: refresh.store(rows, path, layout)) if days is None else
-        (lambda rows=rows, path=path: replace_days(rows, path, F.col("pickup_date"), days, layout.fmt))
-        for rows, path in tables])
+        (lambda own=own, path=path: refresh.store(own, path, layout, gathered)) if days is None else
+        (lambda own=own, path=path: replace_days(own, path, F.col("pickup_date"), days, layout.fmt, gathered))
+        for own, path in tables])
 
 
 def _store_merged(spark: SparkSession, layout: Layout, merge: dict) -> None:
-    """Copy a staged merge over the stored silver tables and record that it is done."""
+    """Store a staged merge in the silver tables and record that it is done."""
     days = merge["days"] and [d and dt.date.fromisoformat(d) for d in merge["days"]]
-    replace_silver(read_table(spark, f"{merge['stage']}/silver", layout.fmt), layout, days)
+    store_merge(read_table(spark, f"{merge['stage']}/silver", layout.fmt), layout, days)
     write_json_marker(spark, layout.state("merge"), merge | {"state": "done"})
 
 
 def silver_upsert_resends(spark: SparkSession, folder: str) -> DataFrame:
     """Silver from trip_records, then the later delivery merged by key; both stored tables."""
-    layout = new_layout(spark, "silver_upsert_resends", by_day=True)
+    layout = new_layout(spark, "silver_upsert_resends", by_day=True, bronze_by_day=False)
     refresh.bronze_stage(spark, table_path(folder, TRIP_RECORDS), layout, "upsert")
     refresh.silver_stage(spark, layout, "upsert")
     upsert_silver(spark, table_path(folder, TRIP_RESENDS), layout)

@@ -6,6 +6,8 @@ know nothing about taxis.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,14 +99,28 @@ def derive(df: DataFrame, zone: str = CLOCK_ZONE) -> DataFrame:
     with_time = df.withColumns({
         "pickup_date": local_date("pickup_ts", zone),
         "pickup_hour": local_hour("pickup_ts", zone),
-        "trip_duration_minutes": whole_second_minutes("pickup_ts", "dropoff_ts"),
     })
-    return with_time.withColumns({
+    return measured(with_time)
+
+
+def measured(df: DataFrame) -> DataFrame:
+    """Add duration and the two guarded ratios to conformed trips."""
+    return df.withColumn("trip_duration_minutes", whole_second_minutes("pickup_ts", "dropoff_ts")).withColumns({
         "avg_speed_mph": positive_ratio(F.col("trip_distance"), F.col("trip_duration_minutes") / 60),
         "fare_per_mile": positive_ratio("fare_amount", "trip_distance"),
     })
 
 
+def moved(silver: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Silver trips after ``move`` has dealt them out anew.
+
+    Duration and ratios are long fractions that hardly compress, a third of
+    what a shuffle would carry. They stay behind and are worked out again.
+    """
+    narrow = silver.drop("trip_duration_minutes", "avg_speed_mph", "fare_per_mile")
+    return measured(move(narrow)).select(silver.columns)
+
+
 def to_silver(raw: DataFrame, lineage: bool = True, zone: str = CLOCK_ZONE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Conform raw (or bronze) trips and derive metrics: the 19 silver columns.
 

@@ -76,30 +76,41 @@ def among(day: Column, days: Sequence[dt.date | None]) -> Column:
     return F.coalesce(day.isin(known), F.lit(None in days)) if known else day.isNull() & F.lit(None in days)
 
 
-def write_by_day(df: DataFrame, path: str, day: Column, fmt: str = DEFAULT_FORMAT, mode: str = "overwrite") -> None:
+def write_by_day(df: DataFrame, path: str, day: Column, fmt: str = DEFAULT_FORMAT, mode: str = "overwrite",
+                 gathered: bool = False) -> None:
     """Write ``df`` to ``path`` with one folder per ``day``.
 
     Rows are brought together by day first, so that a day has few files; busy
-    days are split over several tasks.
+    days are split over several tasks. Rows that are ``gathered`` by day already
+    are written where they are.
     """
-    write_table(df.withColumn(DAY, day).hint("rebalance", DAY), path, fmt, partition_by=[DAY], mode=mode)
+    rows = df.withColumn(DAY, day)
+    write_table(rows if gathered else rows.hint("rebalance", DAY), path, fmt, partition_by=[DAY], mode=mode)
+
+
+def _file_names(spark: SparkSession, folder: str) -> set[str]:
+    fs, p = _fs(spark, folder)
+    return {status.getPath().getName() for status in fs.listStatus(p)} if fs.exists(p) else set()
 
 
-def replace_days(df: DataFrame, path: str, day: Column, days: Sequence[dt.date | None], fmt: str = DEFAULT_FORMAT) -> None:
+def replace_days(df: DataFrame, path: str, day: Column, days: Sequence[dt.date | None], fmt: str = DEFAULT_FORMAT,
+                 gathered: bool = False) -> None:
     """Replace the rows of ``days`` in a table stored by day with those of ``df``, which holds no other days.
 
     Files of other days are neither read nor written. Days for which ``df`` has
     no rows are left with an empty file. ``df`` may not read the same days of
-    this table.
+    this table. ``gathered`` is as in :func:`write_by_day`.
     """
     spark = df.sparkSession
+    folders = [f"{path.rstrip('/')}/{DAY}={d or '__HIVE_DEFAULT_PARTITION__'}" for d in days]
+    before = {folder: _file_names(spark, folder) for folder in folders}
     rows = df.withColumn(DAY, day)
-    filled = {row[0] for row in rows.select(DAY).distinct().collect()}  # at most one row per day replaced
-    (rows.hint("rebalance", DAY).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).save(path))
-    emptied = [f"{path.rstrip('/')}/{DAY}={d or '__HIVE_DEFAULT_PARTITION__'}" for d in days if d not in filled]
+    ((rows if gathered else rows.hint("rebalance", DAY)).write.format(fmt).mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).save(path))
+    # File names are never used twice, so a day that still has its old ones got no rows.
+    emptied = [folder for folder, names in before.items() if names and _file_names(spark, folder) == names]
     nothing = spark.createDataFrame([], df.schema)
-    run_concurrently(*[lambda p=p: write_table(nothing, p, fmt) for p in emptied if path_exists(spark, p)])
+    run_concurrently(*[lambda p=p: write_table(nothing, p, fmt) for p in emptied])
 
 
 def stored_format(spark: SparkSession, path: str) -> str:

@@ -72,6 +72,26 @@ def test_a_merge_and_the_gold_refresh_write_only_the_delivered_days(spark, sf_sm
                      gold.daily_revenue(read_table(spark, lake.silver_valid)).collect(), abs_tol=0)
 
 
+def test_a_merge_shuffles_stored_trips_once(spark):
+    """Repeats of a key that doesn't arrive stay, NULL equals NULL in keys, and one exchange serves both the merge and the days."""
+    start = dt.datetime(2024, 2, 14, 9)
+    trip = {"vendor_id": 1, "pickup_ts": start, "dropoff_ts": start + dt.timedelta(minutes=30), "trip_distance": 5.0,
+            "fare_amount": 20.0, "pickup_location_id": 7, "dropoff_location_id": 8, "rejection_reason": ""}
+    rows = [(trip | {"trip_distance": 1.0}, False, False), (trip | {"trip_distance": 2.0}, False, False), (trip, True, True),
+            *[(trip | {"vendor_id": 2}, False, False)] * 2,
+            (trip | {"dropoff_location_id": None, "trip_distance": 3.0}, False, False),
+            (trip | {"dropoff_location_id": None, "rejection_reason": "late"}, True, True),
+            (trip | {"vendor_id": 3, "trip_distance": 4.0}, False, True), (trip | {"vendor_id": 3}, True, False)]
+    schema = ("vendor_id int, pickup_ts timestamp, dropoff_ts timestamp, trip_distance double, fare_amount double, pickup_location_id int, "
+              "dropoff_location_id int, rejection_reason string, _arrives boolean, _stays boolean")
+    staged = trips.derive(spark.createDataFrame([(*row.values(), *flags) for row, *flags in rows], schema))
+    valid = resends.merged(staged, F.col("rejection_reason") == "")
+    assert sorted((r["vendor_id"], r["trip_distance"], r["avg_speed_mph"]) for r in valid.collect()) == [
+        (1, 5.0, 10.0), (2, 5.0, 10.0), (2, 5.0, 10.0), (3, 4.0, 8.0)]
+    assert [r["dropoff_location_id"] for r in resends.merged(staged, F.col("rejection_reason") != "").collect()] == [None]
+    assert resends.merged(staged, F.lit(True))._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_a_rebuilt_silver_takes_the_streamed_delivery_again(spark, sf_small, scratch_dir):
     layout = refresh.Layout(os.path.join(scratch_dir, "again"), by_day=True)
     refresh.bronze_stage(spark, f"{sf_small}/trip_records.parquet", layout, "one")
