@@ -284,7 +284,7 @@ def refresh_daily_revenue(spark: SparkSession, layout: Layout, touched_days: Dat
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Full refresh, resend merge, then only the touched days of daily revenue; the stored table."""
-    layout = new_layout(spark, "gold_incremental_refresh", by_day=True)
+    layout = new_layout(spark, "gold_incremental_refresh", by_day=True, bronze_by_day=False)
     refresh.full_refresh(spark, table_path(folder, TRIP_RECORDS), layout, run_id="base")
     info = upsert_silver(spark, table_path(folder, TRIP_RESENDS), layout)
     touched = read_table(spark, f"{info['stage']}/touched_days", layout.fmt)
