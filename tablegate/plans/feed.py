@@ -101,12 +101,24 @@ FROM valid GROUP BY 1, 2 ORDER BY 1, 2
 
 # --------------------------------------------------------------------------- small files
 
-def append_as_received(spark: SparkSession, reports: DataFrame, path: str) -> None:
-    """Append the valid trips among the reports to a table stored by pickup day, one batch per day of receipt."""
-    received = F.to_date("received_at")
-    for (day,) in sorted(reports.select(received).distinct().collect()):  # one row for each day of the calendar
+#: Reports of one day of receipt that one task writes, about.
+ROWS_PER_TASK = 100_000
+
+
+def append_as_received(spark: SparkSession, reports: DataFrame, path: str, rows_per_task: int = ROWS_PER_TASK) -> None:
+    """Append the valid trips among the reports to a table stored by pickup day, one batch per day of receipt.
+
+    Most trips are reported on their own day, so brought together by day they
+    would nearly all be written by one task. Large batches are cut by pickup
+    time instead, into parts of like size.
+    """
+    received = reports.groupBy(F.to_date("received_at")).count()
+    for day, rows in sorted(received.collect()):  # one row for each day of the calendar
         batch = reports.where((F.col("received_at") >= F.lit(day)) & (F.col("received_at") < F.lit(day + dt.timedelta(days=1))))
-        write_by_day(trips.valid(trips.to_silver(batch, lineage=False)), path, F.col("pickup_date"), mode="append")
+        valid, tasks = trips.valid(trips.to_silver(batch, lineage=False)), -(-rows // rows_per_task)
+        if tasks > 1:
+            valid = valid.repartitionByRange(tasks, "pickup_date", "pickup_ts", "dropoff_ts")
+        write_by_day(valid, path, F.col("pickup_date"), mode="append", gathered=tasks > 1)
 
 
 def compact_streamed_silver(spark: SparkSession, folder: str) -> DataFrame:

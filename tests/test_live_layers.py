@@ -128,6 +128,23 @@ def test_streamed_silver_is_compacted(spark, sf_small):
     assert [(r["pickup_date"], r["row_count"]) for r in found] == content(reports.groupBy("pickup_date").count())
 
 
+def test_a_busy_day_is_appended_by_several_tasks(spark, sf_small, scratch_dir):
+    # Made-up reports: 1,000 of one day, received on that day.
+    trip = feed.trips.valid(read(spark, sf_small, "trip_feed").transform(
+        lambda r: feed.trips.to_silver(r, lineage=False, keep=("trip_id", "revision")))).select("trip_id", "revision").limit(1)
+    reports = (read(spark, sf_small, "trip_feed").join(trip, ["trip_id", "revision"]).limit(1).crossJoin(spark.range(1000))
+               .withColumn("tpep_pickup_datetime", F.expr("timestamp_ntz'2024-03-05 08:00:00' + make_dt_interval(0, 0, 0, id)"))
+               .withColumn("tpep_dropoff_datetime", F.expr("tpep_pickup_datetime + INTERVAL 10 MINUTES"))
+               .withColumn("received_at", F.lit("2024-03-05 12:00:00").cast(read(spark, sf_small, "trip_feed").schema["received_at"].dataType))
+               .drop("id").localCheckpoint())
+    path = os.path.join(scratch_dir, "trips")
+    feed.append_as_received(spark, reports, path, rows_per_task=250)
+    sizes = [r["count"] for r in read_table(spark, path).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 500
+    expected = feed.trips.valid(feed.trips.to_silver(reports, lineage=False))
+    assert sum(sizes) == expected.count() and read_table(spark, path).exceptAll(expected).isEmpty()
+
+
 def test_an_empty_feed_leaves_empty_tables(spark, sf_small, scratch_dir):
     read(spark, sf_small, "trip_feed").limit(0).write.parquet(os.path.join(scratch_dir, "trip_feed.parquet"))
     for job in (live.live_feed_refresh, feed.revenue_as_known, feed.compact_streamed_silver):
