Merged silver: source tables are named without a pattern search per trip

Symptom: in silver_upsert_resends the last step, reading both merged tables back with the delivery of each trip, took a third of all CPU time.
Evidence: on 4.0 million trips that step took 14 CPU seconds. A regular expression that tries every position of the source path ran again for each trip.
Fix: the name is cut out by plain text search. The pattern is left for paths without a name ending in .parquet, so all names stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1717 -> 1358 s, shuffle 4.40 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 6.58 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 9604 -> 7178 s, shuffle 26.32 -> 26.31 GB, spill 0.00 -> 0.00 GB, read 40.03 -> 36.98 GB, longest task 47 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1993 -> 1583 s, shuffle 4.40 -> 4.40 GB, spill 0.00 -> 0.00 GB, read 7.14 -> 6.59 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -153,8 +153,10 @@ def bronze_append_resends(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_source(df: DataFrame) -> DataFrame:
     # A table is a file or a folder of part files; either way the first name ending in .parquet is the table's.
-    name = F.regexp_extract(F.col("source_file"), r"([^/]+?)(\.parquet(/.*)?)?$", 1)
-    return df.withColumn(SOURCE_TABLE, name)
+    # Finding it as plain text takes a small part of the time that the pattern takes, which is left for paths without one.
+    name = F.substring_index(F.substring_index(F.concat("source_file", F.lit("/")), ".parquet/", 1), "/", -1)
+    other = F.regexp_extract("source_file", r"([^/]+?)(\.parquet(/.*)?)?$", 1)
+    return df.withColumn(SOURCE_TABLE, F.when(name != "", name).otherwise(other))
 
 
 def merged(staged: DataFrame, own: Column) -> DataFrame:

@@ -66,3 +66,24 @@ def test_incremental_gold_equals_full_recompute(spark, sf_small):
     merged = resends.silver_upsert_resends(spark, sf_small).filter("rejection_reason = ''")
     from tablegate.plans.gold import daily_revenue
     assert_same_rows(got, daily_revenue(merged).collect(), ordered=True)
+
+
+def test_source_tables_are_named_by_the_first_parquet_name_of_a_path(spark):
+    # Made-up paths: files, folders of part files, nested and odd names.
+    names = {
+        "file:/data/trip_records.parquet": "trip_records",
+        "file:///data/trip_records.parquet/part-0.snappy.parquet": "trip_records",
+        "trips.parquet": "trips",
+        "s3://lake/a.parquet/b.parquet/part-0": "a",
+        "file:/data/a.parquet.parquet": "a.parquet",
+        "file:/data/old.parquet_2023/trips.parquet": "trips",
+        "file:/data/.parquet/trips.parquet": "trips",
+        "file:/data/trips.parquet.gz": "trips.parquet.gz",
+        "file:/data/trips": "trips",
+        "file:/data/trips/": "",
+        "": "",
+        None: None,
+    }
+    rows = resends._with_source(spark.createDataFrame([(path,) for path in names], "source_file string")).collect()
+    assert {row["source_file"]: row[resends.SOURCE_TABLE] for row in rows} == names
+    assert rows[0].__fields__ == ["source_file", "source_table"]
