@@ -27,7 +27,7 @@ from tablegate.plans import gold, refresh, trips
 from tablegate.plans.inputs import TRIP_RECORDS, TRIP_RESENDS, silver_trips, table_path
 from tablegate.plans.layers import new_layout
 from tablegate.plans.refresh import Layout
-from tablegate.plans.trips import SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY, silver_sql
+from tablegate.plans.trips import SILVER_COLUMNS, SILVER_COLUMNS_NO_LINEAGE, SILVER_TRIP_KEY, silver_sql
 from tablegate.sources.files import with_lineage
 from tablegate.sources.tables import (among, read_json_marker, read_table, replace_days, run_concurrently,
                                       write_json_marker, write_table)
@@ -201,7 +201,8 @@ def upsert_silver(spark: SparkSession, source: str, layout: Layout, run_id: str
               .unionByName(inserted.select("*", F.lit(True).alias(ARRIVES), F.lit(True).alias(STAYS))))
     stage = layout.work("merge")
     touched = spark.createDataFrame([(day,) for day in touched_days(spark, layout, delivered)], "pickup_date date")
-    run_concurrently(lambda: write_table(staged, f"{stage}/silver", layout.fmt),
+    # The merge works out duration and ratios anew, so they are not staged.
+    run_concurrently(lambda: write_table(staged.drop(*trips.MEASURED_COLUMNS), f"{stage}/silver", layout.fmt),
                      lambda: write_table(touched, f"{stage}/touched_days", layout.fmt))
     merge = {"run": run_id, "state": "staged", "stage": stage, "source": source, "silver_run": silver_run,
              "days": days and [d and d.isoformat() for d in days]}
@@ -253,7 +254,8 @@ def _replace_tables(rows: Callable[[Column], DataFrame], layout: Layout, days: l
 def _store_merged(spark: SparkSession, layout: Layout, merge: dict) -> None:
     """Store a staged merge in the silver tables and record that it is done."""
     days = merge["days"] and [d and dt.date.fromisoformat(d) for d in merge["days"]]
-    store_merge(read_table(spark, f"{merge['stage']}/silver", layout.fmt), layout, days)
+    staged = trips.measured(read_table(spark, f"{merge['stage']}/silver", layout.fmt))
+    store_merge(staged.select(*SILVER_COLUMNS, REASON_COLUMN, ARRIVES, STAYS), layout, days)
     write_json_marker(spark, layout.state("merge"), merge | {"state": "done"})
 
 

@@ -42,6 +42,9 @@ REQUIRED_RAW_COLUMNS = [f.source for f in SILVER_FIELDS]
 
 DERIVED_COLUMNS = ["pickup_date", "pickup_hour", "trip_duration_minutes", "avg_speed_mph", "fare_per_mile"]
 
+# Those of them that are worked out from other silver columns: long fractions that hardly compress.
+MEASURED_COLUMNS = ["trip_duration_minutes", "avg_speed_mph", "fare_per_mile"]
+
 SILVER_COLUMNS = [f.name for f in SILVER_FIELDS] + list(LINEAGE_COLUMNS) + DERIVED_COLUMNS
 SILVER_COLUMNS_NO_LINEAGE = [f.name for f in SILVER_FIELDS] + DERIVED_COLUMNS
 
@@ -117,7 +120,7 @@ def moved(silver: DataFrame, move: Callable[[DataFrame], DataFrame]) -> DataFram
     Duration and ratios are long fractions that hardly compress, a third of
     what a shuffle would carry. They stay behind and are worked out again.
     """
-    narrow = silver.drop("trip_duration_minutes", "avg_speed_mph", "fare_per_mile")
+    narrow = silver.drop(*MEASURED_COLUMNS)
     return measured(move(narrow)).select(silver.columns)
 
 

@@ -51,6 +51,16 @@ def test_a_merge_that_stopped_while_copying_is_finished(spark, sf_small, scratch
     assert refresh.stored_silver_with_reason(spark, layout).count() == want
 
 
+def test_a_merge_stages_no_columns_that_it_works_out_again(spark, sf_small, scratch_dir):
+    layout = refresh.Layout(os.path.join(scratch_dir, "merge"), by_day=True, bronze_by_day=False)
+    refresh.bronze_stage(spark, f"{sf_small}/trip_records.parquet", layout, "one")
+    refresh.silver_stage(spark, layout, "one")
+    before = [read_table(spark, path).columns for path in (layout.silver_valid, layout.silver_rejected)]
+    stage = resends.upsert_silver(spark, f"{sf_small}/trip_resends.parquet", layout)["stage"]
+    assert not set(refresh.trips.MEASURED_COLUMNS) & set(read_table(spark, f"{stage}/silver").columns)
+    assert [read_table(spark, path).columns for path in (layout.silver_valid, layout.silver_rejected)] == before
+
+
 def test_a_failed_gate_still_holds_when_the_refresh_is_resumed(spark, sf_small, scratch_dir):
     layout = refresh.Layout(os.path.join(scratch_dir, "gate"))
     source = os.path.join(scratch_dir, "trip.parquet")
